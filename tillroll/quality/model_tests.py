@@ -1,0 +1,101 @@
+"""The declared tests of the warehouse's staged models, and audits of the sources behind them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.errors import DataQualityError
+from tillroll.functions.money import round_money
+from tillroll.functions.text import strip_space
+from tillroll.operators import rules
+from tillroll.operators.rules import Rule
+from tillroll.plans.staging import load_key
+
+# The accepted ranges, both ends included.
+COUNTRY_LENGTH = (2, 50)
+REVENUE_RANGE = (0, 1_000_000)
+RANK_RANGE = (1, 5)
+MONETARY_RANGE = (0, 10_000_000)
+FREQUENCY_RANGE = (1, 10_000)
+
+
+def product_rules(rank: str = "product_rank") -> list[Rule]:
+    """The null, length and range rules for ranked products."""
+    return [
+        rules.not_null("country"),
+        rules.length_between("country", *COUNTRY_LENGTH, text=strip_space("country")),
+        rules.not_null("total_revenue"),
+        rules.between("total_revenue", *REVENUE_RANGE),
+        rules.not_null(rank),
+        rules.between(rank, *RANK_RANGE),
+    ]
+
+
+def customer_rules() -> list[Rule]:
+    """The null, uniqueness and range rules for customers."""
+    return [
+        rules.not_null("customer_id"),
+        rules.unique("customer_id"),
+        rules.not_null("country"),
+        rules.not_null("monetary"),
+        rules.between("monetary", *MONETARY_RANGE),
+        rules.not_null("frequency"),
+        rules.between("frequency", *FREQUENCY_RANGE),
+    ]
+
+
+def model_test_results(products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The verdicts of all 15 tests on staged products and customers, for every load of either."""
+    load = load_key(products)
+    loads = products.select(*load).union(customers.select(*load)).distinct() if load else None
+    ranking_rules = [rules.not_negative("total_revenue"), rules.at_most("product_rank", RANK_RANGE[1])]
+
+    def results(model: str, frame: DataFrame, tests: list[Rule]) -> DataFrame:
+        counted = rules.count_failures(frame, tests, load, loads)
+        return counted.select(*load, F.lit(model).alias("model_name"), *counted.columns[len(load) :])
+
+    return results("products", products, product_rules() + ranking_rules).union(
+        results("customers", customers, customer_rules())
+    )
+
+
+def assert_models_pass(products: DataFrame, customers: DataFrame) -> None:
+    """Run all 15 tests on staged products and customers, then fail naming every test that did not pass."""
+    failed = (
+        model_test_results(products, customers)
+        .where("NOT passed")
+        .groupBy("model_name", "column_name", "test_name")
+        .agg(F.sum("failures"))
+        .collect()
+    )
+    if failed:
+        details = ", ".join(f"{model}.{column} {test} ({rows})" for model, column, test, rows in sorted(failed))
+        raise DataQualityError(f"Failed data tests: {details}")
+
+
+def source_failures(product_loads: DataFrame, customer_loads: DataFrame) -> DataFrame:
+    """One row per source row and rule that it breaks, found before staging can drop or tidy the row."""
+    products = product_loads.withColumn("total_revenue", round_money("total_revenue"))
+    customers = customer_loads.withColumn("monetary", round_money("monetary"))
+    of_products = rules.list_failures(products, product_rules("revenue_rank"))
+    of_customers = rules.list_failures(customers, customer_rules())
+    finding = ("column_name", "test_name", "bad_value")
+    return of_products.selectExpr(
+        "'product_loads' AS table_name", "load_date", "country", "NULL AS customer_id", "stock_code", *finding
+    ).union(of_customers.selectExpr("'customer_loads'", "load_date", "country", "customer_id", "NULL", *finding))
+
+
+def duplicate_customer_keys(customer_loads: DataFrame) -> DataFrame:
+    """The customers that a load repeats, and the spend that keeping only their best row discards."""
+    known = customer_loads.where("customer_id IS NOT NULL")
+    different_rows = known.groupBy(*known.columns).agg(F.count("*").alias("copies"))
+    return (
+        different_rows.groupBy("load_date", "customer_id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("country").alias("country_count"),
+            F.max("monetary").alias("kept_monetary"),
+            F.expr("sum(monetary) - max(monetary) AS dropped_monetary"),
+        )
+        .where("row_count > 1")
+    )

@@ -6,57 +6,54 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import frequent_itemsets, frequent_pairs
+from tillroll.operators.baskets import Baskets
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.graphs import pagerank
 from tillroll.operators.joins import Lookup
-from tillroll.session import side_by_side
-from tillroll.workspace import materialize
 
 
 def product_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
-    contents = _basket_contents(lines)
-    pairs, popularity, baskets = side_by_side(
-        lines.sparkSession,
-        lambda: frequent_pairs(contents, min_baskets).toDF("code_a", "code_b", "baskets_both"),
-        lambda: Lookup(contents.groupBy("item").count()),
-        lambda: _count_baskets(contents),
+    baskets = _baskets(lines)
+    pairs, products = baskets.frequent_pairs(min_baskets), Lookup(baskets.item_counts())
+    for side in ("id", "other"):
+        described = products.select(f"id AS {side}", f"struct(item, baskets) AS {side}_product")
+        pairs = described.attach(pairs, [side], "inner")
+    in_code_order = pairs.selectExpr(
+        "least(id_product, other_product) AS a", "greatest(id_product, other_product) AS b", "baskets"
     )
-    for side in "ab":
-        pairs = popularity.attach(pairs, [f"code_{side}"], rename={"item": f"code_{side}", "count": f"baskets_{side}"})
-    return pairs.selectExpr(
-        "*",
-        "baskets_both / baskets_a AS confidence_ab",
-        "baskets_both / baskets_b AS confidence_ba",
-        f"baskets_both * {baskets}D / (double(baskets_a) * baskets_b) AS lift",
+    return in_code_order.selectExpr(
+        "a.item AS code_a",
+        "b.item AS code_b",
+        "baskets AS baskets_both",
+        "a.baskets AS baskets_a",
+        "b.baskets AS baskets_b",
+        "baskets / a.baskets AS confidence_ab",
+        "baskets / b.baskets AS confidence_ba",
+        f"baskets * {baskets.count}D / (double(a.baskets) * b.baskets) AS lift",
     )
 
 
 def product_centrality(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Every product's PageRank in the network of products bought together, weighted by shared baskets."""
-    links = frequent_pairs(_basket_contents(lines), min_baskets).toDF("source", "target", "weight")
-    return pagerank(links).toDF("stock_code", "neighbour_count", "strength", "score")
+    baskets = _baskets(lines)
+    ranks = pagerank(baskets.frequent_pairs(min_baskets).toDF("source", "target", "weight"))
+    return baskets.with_names(ranks, "node").toDF("stock_code", "neighbour_count", "strength", "score")
 
 
 def frequent_bundles(
     lines: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(2, 1000)
 ) -> DataFrame:
     """The sets of products, of any size, that lie in ``min_baskets`` baskets and ``min_support`` of all."""
-    contents = _basket_contents(lines)
-    baskets = _count_baskets(contents)
-    return frequent_itemsets(contents, max(min_baskets, math.ceil(min_support * baskets))).selectExpr(
+    baskets = _baskets(lines)
+    return baskets.frequent_sets(max(min_baskets, math.ceil(min_support * baskets.count))).selectExpr(
         "array_join(items, '|') AS stock_codes",
         "size(items) AS set_size",
         "baskets AS basket_count",
-        f"baskets / {baskets} AS support",
+        f"baskets / {baskets.count} AS support",
     )
 
 
-def _basket_contents(lines: DataFrame) -> DataFrame:
+def _baskets(lines: DataFrame) -> Baskets:
     sales = clean_strict(lines, "invoice_no", "stock_code")
-    return materialize(sales.selectExpr("invoice_no AS basket", "stock_code AS item").distinct())
-
-
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("basket").distinct().count()
+    return Baskets(sales.selectExpr("invoice_no AS basket", "stock_code AS item"))

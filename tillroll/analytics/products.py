@@ -87,12 +87,13 @@ def product_families(lines: DataFrame) -> DataFrame:
     names = materialize(_product_names(lines).select("stock_code", "description", "revenue"))
     shared = names.groupBy("description").agg(F.min("stock_code").alias("target"), F.count("*").alias("codes"))
     links = Lookup(shared.where("codes > 1")).attach(names, ["description"], "inner")
-    components = Lookup(connected_components(links.selectExpr("stock_code AS source", "target")))
-    codes = components.attach(
-        names.groupBy("stock_code").agg(F.sum("revenue").alias("revenue")),
-        ["stock_code"],
-        rename={"node": "stock_code"},
-    ).selectExpr("stock_code", "coalesce(component, stock_code) AS family_code", "revenue")
+    components = connected_components(links.selectExpr("stock_code AS source", "target"))
+    codes = materialize(
+        names.groupBy("stock_code")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(components, F.expr("stock_code = node"), "left")
+        .selectExpr("stock_code", "coalesce(component, stock_code) AS family_code", "revenue")
+    )
     families = codes.groupBy("family_code").agg(
         F.count("*").alias("family_size"), F.sum("revenue").alias("family_revenue")
     )

@@ -4,10 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import baskets, customers, prices, products, returns, revenue, sampling, sketches
+from tillroll.analytics import (
+    baskets,
+    channels,
+    customers,
+    prices,
+    products,
+    returns,
+    revenue,
+    sampling,
+    sketches,
+)
 from tillroll.functions.money import reported
-from tillroll.sources.tables import read_table
-from tillroll.workspace import new_output
+from tillroll.operators import metrics
+from tillroll.operators.cleaning import clean_strict
+from tillroll.sources.nanoseconds import read_at_microseconds
+from tillroll.sources.order_records import parse_records, read_records, well_formed_lines
+from tillroll.sources.tables import read_table, table_path
+from tillroll.workspace import materialize, new_output
 
 # The day from which recency is counted: the first after the trading year.
 REPORT_DATE = date(2025, 1, 1)
@@ -48,6 +62,14 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(customers.invoice_totals(_lines(spark, data_dir)))
 
 
+def customer_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend on the web, on the marketplace, in the old archive and in the stores."""
+    marketplace = well_formed_lines(materialize(parse_records(read_records(spark, table_path(data_dir, "order_csv")))))
+    archive = read_at_microseconds(spark, table_path(data_dir, "legacy_lines"))
+    stores = read_table(spark, data_dir, "customer_loads")
+    return reported(channels.customer_channels(_lines(spark, data_dir), marketplace, archive, stores))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and exact customer counts by country, tier and region, with a grand total."""
     tiers = read_table(spark, data_dir, "country_tiers")
@@ -59,6 +81,16 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(revenue.rolling_revenue(_lines(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price and changes of the range."""
+    return reported(revenue.revenue_bridge(_lines(spark, data_dir)))
+
+
+def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded revenue and number of sales of every product in every country, before any ranking."""
+    return reported(metrics.product_revenue(clean_strict(_lines(spark, data_dir)), rounded=True))
+
+
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five best products per month, and where they stood the month before."""
     return reported(products.monthly_top_products(_lines(spark, data_dir)))

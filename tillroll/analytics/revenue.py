@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import sum_or_zero
 from tillroll.functions.text import clean_text
+from tillroll.functions.times import month_start
 from tillroll.operators.calendar import fill_missing_days
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.countries import attach_tiers
@@ -46,6 +48,40 @@ def rolling_revenue(lines: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("country").orderBy("sale_date")
     reaches = {"revenue_7d": -6, "revenue_28d": -27, "revenue_to_date": Window.unboundedPreceding}
-    return fill_missing_days(daily, ["country"], "sale_date", "revenue").withColumns(
+    return fill_missing_days(daily, ["country"], "sale_date").withColumns(
         {name: F.sum("revenue").over(in_order.rowsBetween(start, 0)) for name, start in reaches.items()}
     )
+
+
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Split each month's change in revenue into volume, price, newly sold and no longer sold products.
+
+    The volume effect values a product's change in units at its earlier mean price; the price effect is the
+    rest of its change. The four effects add up exactly to the difference between the two months.
+    """
+    products = (
+        clean_strict(lines, "invoice_date")
+        .groupBy("stock_code", month_start("invoice_date").alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("amount"))
+        .selectExpr(
+            "stock_code",
+            """stack(2, month, 0L, NULL, units, amount, add_months(month, 1), units, amount, 0L, NULL)
+               AS (sale_month, old_units, old, new_units, new)""",
+        )
+        .groupBy("stock_code", "sale_month")
+        .agg(*(sum_or_zero(name).alias(name) for name in ("old_units", "old", "new_units", "new")))
+    )
+    continuing = F.expr("old_units > 0 AND new_units > 0")
+    volume = F.expr("(old * 10000 * (new_units - old_units) DIV nullif(old_units, 0)) * 0.0001")
+    months = products.groupBy("sale_month").agg(
+        F.sum("old").alias("previous_revenue"),
+        sum_or_zero(volume, continuing).alias("volume_effect"),
+        sum_or_zero(F.col("new") - F.col("old") - volume, continuing).alias("price_effect"),
+        sum_or_zero("new", F.expr("old_units = 0")).alias("entering_products"),
+        sum_or_zero(-F.col("old"), F.expr("new_units = 0")).alias("leaving_products"),
+        F.sum("new").alias("revenue"),
+    )
+    # The first month has nothing to be compared with, and the month after the last has not happened.
+    in_order = Window.orderBy("sale_month")
+    is_inner = F.lag("sale_month").over(in_order).isNotNull() & F.lead("sale_month").over(in_order).isNotNull()
+    return months.withColumn("is_inner", is_inner).where("is_inner").drop("is_inner")

@@ -16,6 +16,9 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
+# Stands for the separating commas while a record is unquoted. ISO-8859-1 text cannot hold this character.
+_FIELD_MARK = "\N{SYMBOL FOR UNIT SEPARATOR}"
+
 
 def has_sound_quoting(record: ColumnOrName) -> Column:
     """Whether every quote in a record opens a field, closes it or is doubled inside it."""
@@ -33,19 +36,18 @@ def can_close_record(line: ColumnOrName) -> Column:
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """A record's fields as written, quotes included; null if its quoting is broken."""
+    """The unquoted fields of an ISO-8859-1 record; null if its quoting is broken."""
     text = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(has_sound_quoting(text), quoted)
-
-
-def unquote(field: Column) -> Column:
-    """The text of one field from :func:`split_fields`."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    marked = F.regexp_replace(
+        F.concat(F.lit(","), text), rf',(?:"({_INSIDE_QUOTES})"|([^",]*+))', f"{_FIELD_MARK}$1$2"
+    )
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(
+        has_sound_quoting(text), F.split(unquoted, _FIELD_MARK)
+    )
 
 
 def field_value(field: Column) -> Column:
-    """The text of one field from :func:`split_fields`, or null if it is a null token."""
-    spellings = ", ".join(f"'{token}', '\"{token}\"'" for token in NULL_TOKENS)
-    return F.when(~F.array_contains(F.expr(f"array({spellings})"), field), unquote(field))
+    """One field from :func:`split_fields`, or null if it is a null token."""
+    tokens = F.expr("array({})".format(", ".join(f"'{token}'" for token in NULL_TOKENS)))
+    return F.when(~F.array_contains(tokens, field), field)

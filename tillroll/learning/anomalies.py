@@ -31,14 +31,13 @@ _MIN_VARIANCE = 0.01
 def unusual_invoices(lines: DataFrame) -> DataFrame:
     """Every invoice with its traits, ranked for review from 1 by ``score``, the largest excess among them.
 
-    ``reason`` names that trait and ``expected`` gives its usual value. Only excess counts, since an invoice
+    An invoice is judged apart for each country that it ships to. ``reason`` names that trait and ``expected`` gives its usual value. Only excess counts, since an invoice
     that is too small distorts no ranking.
     """
     invoices, overall = materialize_measured(
         clean_strict(lines, "invoice_no")
-        .groupBy("customer_id", "invoice_no")
+        .groupBy("customer_id", "invoice_no", clean_text("country").alias("country"))
         .agg(
-            F.min(clean_text("country")).alias("country"),
             F.sum("total_price").alias("invoice_total"),
             F.count("*").alias("line_count"),
             F.max("quantity").alias("largest_quantity"),
@@ -60,7 +59,7 @@ def unusual_invoices(lines: DataFrame) -> DataFrame:
     scored = compared.withColumn("worst", F.expr(f"greatest({', '.join(excesses)})")).selectExpr(
         *invoices.columns, "round(worst.score, 6) AS score", "worst.reason", "worst.expected"
     )
-    ranked = running_sums(scored, [], [-F.col("score"), "customer_id", "invoice_no"], review_rank=F.lit(1))
+    ranked = running_sums(scored, [], [-F.col("score"), "customer_id", "invoice_no", "country"], review_rank=F.lit(1))
     return ranked.selectExpr("review_rank", *scored.columns, f"score >= {UNUSUAL_SCORE} AS is_unusual")
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_strict
-from tillroll.operators.joins import Lookup, repeat_rows
+from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import best_first, top_n_per_group
 from tillroll.operators.scans import running_sums
+from tillroll.operators.skew import repeat_rows
 from tillroll.workspace import materialize
 
 # The part of each group's taste that is overall popularity, so that no product is impossible in any group.
@@ -41,9 +42,10 @@ def product_offers(lines: DataFrame, cutoff: date, offers: int = 10, groups: int
     members = _members(purchases, f"pmod(max(struct(sales, xxhash64(stock_code) AS draw)).draw, {groups})")
     for _ in range(passes):
         weights, shares = _tastes(members.attach(purchases, ["customer_id"], "inner"), groups)
-        fits = ", ".join(f"sum(bigint({_PRECISION} * ln({share})))" for share in shares)
-        best_fit = f"array_position(array({fits}), greatest({fits})) - 1"
-        members = _members(weights.attach(purchases, ["stock_code"], "inner"), best_fit)
+        logs = [f"bigint({_PRECISION} * ln({share})) AS fit_{group}" for group, share in enumerate(shares)]
+        fitted = weights.select("stock_code", *logs).attach(purchases, ["stock_code"], "inner")
+        fits = "array({})".format(", ".join(f"sum(fit_{group})" for group in range(groups)))
+        members = _members(fitted, f"array_position({fits}, array_max({fits})) - 1")
 
     scores = weights.frame.selectExpr("stock_code", f"posexplode(array({', '.join(shares)})) AS (taste, score)")
     lists = running_sums(scores, ["taste"], [-F.col("score"), "stock_code"], place=F.lit(1)).drop("place_total")

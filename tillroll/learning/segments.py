@@ -47,10 +47,10 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
 def _fill_empty_segments(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
     """Order the centres by spend, moving any that k-means left without customers to the worst-served one."""
     while True:
-        centres = sorted(centres, key=lambda centre: centre[::-1])
         placed = points.select("point", _nearest(centres).alias("nearest")).select("point", "nearest.*")
-        occupied = placed.groupBy("segment").agg(F.max(F.struct("distance", "point")).alias("furthest")).collect()
+        occupied = placed.groupBy("segment").agg(F.expr("max(struct(distance, point)) AS furthest")).collect()
+        centres = sorted((centres[row.segment] for row in occupied), key=lambda centre: centre[::-1])
         distance, point = max(row.furthest for row in occupied)
-        if len(occupied) == segments or distance == 0:
+        if len(centres) == segments or distance == 0:
             return centres
-        centres = [centres[row.segment] for row in occupied] + [point]
+        centres.append(point)

@@ -5,117 +5,170 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, shuffle_partitions
+from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import best_first, top_n_per_group
-from tillroll.workspace import materialize
+from tillroll.operators.skew import PARTS_PER_TASK, shuffle_partitions, spread_by
+from tillroll.session import side_by_side
+from tillroll.workspace import materialize, materialize_measured
 
-# The most items that are ever paired in one row. Larger baskets are handled another way, with the same result.
+# The most items that are paired within one row. Larger baskets take another way to the same result.
 BLOCK_ITEMS = 1000
 
+_LATER_IDS = "slice(ids, place + 2, size(ids))"
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, counted in ``baskets``.
 
-    ``contents`` holds each ``basket, item`` once and is read more than once. Ordinary baskets are counted in
-    place, with partial sums ahead of the shuffle. Oversized ones are mostly never paired at all: every item
-    sits out its ``min_baskets - 1`` largest. A frequent pair still meets in the smallest basket it shares,
-    and the baskets that it sat out are then looked up for it.
-    """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = Lookup(sizes.where(F.col("size") > block_items))
-    ordinary = oversized.attach(contents, ["basket"], "anti")
-    meetings = _pairs_within(_gather(ordinary, "basket"))
-    if not oversized.rows:
-        return _count(meetings).where(F.col("baskets") >= min_baskets)
-
-    large = materialize(oversized.attach(contents, ["basket"], "inner"))
-    sat_out = top_n_per_group(large, ["item"], best_first("-size", "basket"), min_baskets - 1, "place")
-    taking_part = large.join(sat_out.select("basket", "item"), ["basket", "item"], "anti")
-    candidates = materialize(_count(meetings.union(_pairs_by_block(taking_part, block_items))))
-    missed = _missed_meetings(candidates, large, sat_out)
-    totals = candidates.union(_count(missed)).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-    return totals.where(F.col("baskets") >= min_baskets)
-
-
-def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Every set of two or more ``items``, sorted, that lies in at least ``min_baskets`` ``baskets``.
-
-    Sets grow by one item per pass, and only the occurrences of frequent sets are extended (the Apriori
-    principle of Agrawal and Srikant, 1994). Every pass is a partial count ahead of one shuffle, so a popular
-    item's baskets never gather in one task, as they do in a conditional FP-tree. A basket is gathered only
-    after its rare items are gone; with a relative support, the mean basket size bounds how many are left.
-    """
-    common = Lookup(contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item"))
-    baskets = _gather(common.attach(contents, ["item"], "semi"), "basket")
-    occurrences = _each_item(baskets).selectExpr("array(item) AS stem", f"{_LATER_ITEMS} AS items")
-    found = []
-    while True:
-        extended = _each_item(occurrences)
-        counts = extended.groupBy("stem", "item").agg(F.count("*").alias("baskets"))
-        frequent = Lookup(counts.where(F.col("baskets") >= min_baskets))
-        found.append(frequent.frame.selectExpr("array_append(stem, item) AS items", "baskets"))
-        # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-        if frequent.rows < len(found) + 2:
-            return reduce(DataFrame.union, found)
-        survivors = frequent.attach(extended.where("place + 1 < size(items)"), ["stem", "item"], "semi")
-        occurrences = materialize(
-            survivors.selectExpr("array_append(stem, item) AS stem", f"{_LATER_ITEMS} AS items")
-        )
+class Baskets:
+    """Baskets prepared for counting, from ``basket, item`` rows that may repeat.
 
+    Items get numbers that rise with their popularity. An item is only ever combined with later ones, so the
+    best sellers, which are in the most baskets, have the least to do in each.
+    """
 
-_LATER_ITEMS = "slice(items, place + 2, size(items))"
+    def __init__(self, contents: DataFrame, block_items: int = BLOCK_ITEMS):
+        self._block_items = block_items
+        lines = F.count("*").alias("lines")
+        items = contents.groupBy("item").agg(lines).orderBy("lines", "item")
+        self._items, (sizes, measured) = side_by_side(
+            contents.sparkSession,
+            lambda: Lookup(items.withColumn("id", F.monotonically_increasing_id()), lines=F.sum("lines")),
+            lambda: materialize_measured(
+                contents.groupBy("basket").agg(lines), count=F.count("*"), largest=F.max("lines")
+            ),
+        )
+        self.count: int = measured["count"]
+        numbered = self._items.select("item", "id").attach(contents, ["item"], "inner").drop("item")
+        self._oversized: DataFrame | None = None
+        if self.count and measured["largest"] > block_items:
+            oversized = Lookup(sizes.where(F.col("lines") > block_items))
+            self._oversized = materialize(oversized.attach(numbered, ["basket"], "inner").distinct())
+            numbered = oversized.attach(numbered, ["basket"], "anti")
+        self._ordinary = materialize(_gather(numbered, "basket").select("ids"))
+
+    def with_names(self, frame: DataFrame, column: str) -> DataFrame:
+        """Replace the item numbers in a column by the items."""
+        named = self._items.select(f"id AS {column}", "item AS _item").attach(frame, [column], "inner")
+        return named.withColumn(column, F.col("_item")).drop("_item")
+
+    def item_counts(self) -> DataFrame:
+        """Every ``item`` with its ``id`` and the number of ``baskets`` that hold it."""
+        ids = self._ordinary.selectExpr("explode(ids) AS id")
+        if self._oversized is not None:
+            ids = ids.union(self._oversized.select("id"))
+        counts = ids.groupBy("id").agg(F.count("*").alias("baskets"))
+        return self.with_names(counts.withColumn("item", F.col("id")), "item")
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The item numbers ``id < other`` that share at least ``min_baskets`` baskets, counted in ``baskets``.
+
+        Ordinary baskets are counted as stripes (Lin and Dyer, 2010): an item's partners travel together to
+        one task and are counted there, so rare pairs are never shuffled or stored. A popular item's stripes
+        are split over several tasks.
+
+        Oversized baskets are mostly not paired at all, as every item sits out its ``min_baskets - 1``
+        largest. A frequent pair still meets in the smallest basket that it shares, and the baskets that it
+        sat out are then looked up for it.
+        """
+        counts = self._count_stripes()
+        if self._oversized is None:
+            counts = counts.where(f"parts > 1 OR baskets >= {min_baskets}")
+        else:
+            largest_first = best_first("-lines", "basket")
+            sat_out = top_n_per_group(self._oversized, ["id"], largest_first, min_baskets - 1, "place")
+            taking_part = self._oversized.join(sat_out.select("basket", "id"), ["basket", "id"], "anti")
+            met = counts.drop("parts").union(_pairs_by_block(materialize(taking_part), self._block_items))
+            candidates = materialize(_add_up(met))
+            counts = candidates.union(_missed_meetings(candidates, self._oversized, sat_out))
+        return _add_up(counts).where(F.col("baskets") >= min_baskets)
+
+    def frequent_sets(self, min_baskets: int) -> DataFrame:
+        """Every set of two or more ``items``, sorted, that lies in at least ``min_baskets`` ``baskets``.
+
+        Sets grow by one item per pass, and only the occurrences of frequent sets are extended (Agrawal and
+        Srikant, 1994). Every pass is a partial count ahead of one shuffle, so a popular item's baskets never
+        gather in one task as they do in a conditional FP-tree. Oversized baskets first lose their rare items;
+        for a support of ``s``, at most the mean basket size divided by ``s`` are left.
+        """
+        first_common = self._items.frame.where(F.col("lines") >= min_baskets).agg(F.min("id")).first()[0]
+        is_common, baskets = F.col("id") >= F.lit(first_common), self._ordinary
+        if self._oversized is not None:
+            baskets = baskets.union(_gather(self._oversized.where(is_common), "basket").select("ids"))
+        occurrences = _each_item(baskets).where(is_common).selectExpr("id AS stem", f"{_LATER_IDS} AS ids")
+        stems, levels = self._items.select("id AS stem", "array(id) AS members"), []
+        while True:
+            extended = _each_item(occurrences)
+            counts = extended.groupBy("stem", "id").agg(F.count("*").alias("baskets"))
+            frequent = Lookup(
+                stems.attach(counts.where(F.col("baskets") >= min_baskets), ["stem"], "inner").withColumns(
+                    {"members": F.array_append("members", F.col("id")), "set_id": F.monotonically_increasing_id()}
+                )
+            )
+            levels.append(frequent.frame)
+            # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
+            if frequent.rows < len(levels) + 2:
+                break
+            survivors = frequent.select("stem", "id", "set_id").attach(
+                extended.where("place + 1 < size(ids)"), ["stem", "id"], "inner"
+            )
+            occurrences = materialize(survivors.selectExpr("set_id AS stem", f"{_LATER_IDS} AS ids"))
+            stems = frequent.select("set_id AS stem", "members")
+        members = reduce(DataFrame.union, levels).selectExpr("members", "baskets", "explode(members) AS item")
+        named = self.with_names(members, "item").groupBy("members", "baskets")
+        return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
+
+    def _count_stripes(self) -> DataFrame:
+        all_parts = PARTS_PER_TASK * shuffle_partitions(self._ordinary.sparkSession)
+        parts = self._items.select("id", f"ceil(lines * {all_parts} / {self._items.measured['lines'] or 1}) AS parts")
+        stripes = _each_item(self._ordinary).where("place + 1 < size(ids)").selectExpr("id", f"{_LATER_IDS} AS ids")
+        stripes = parts.attach(stripes, ["id"], "inner").withColumn(
+            "part", F.expr("IF(parts > 1, pmod(xxhash64(spark_partition_id(), ids), parts), 0)")
+        )
+        # Sorting brings an item's counters together, which keeps the aggregation within the processor's cache.
+        return (
+            spread_by(stripes, "id", "part")
+            .sortWithinPartitions("id")
+            .withColumn("other", F.explode("ids"))
+            .groupBy("id", "other", "parts", "part")
+            .agg(F.count("*").alias("baskets"))
+            .drop("part")
+        )
 
 
-def _gather(contents: DataFrame, *keys: str) -> DataFrame:
-    # The explicit task count keeps adaptive execution from merging partitions that are about to grow.
-    spread = contents.repartition(shuffle_partitions(contents.sparkSession), *keys)
-    return spread.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _gather(numbered: DataFrame, *keys: str) -> DataFrame:
+    return spread_by(numbered, *keys).groupBy(*keys).agg(F.sort_array(F.collect_set("id")).alias("ids"))
 
 
 def _each_item(gathered: DataFrame) -> DataFrame:
-    return gathered.selectExpr("*", "posexplode(items) AS (place, item)")
-
-
-def _pairs_within(gathered: DataFrame) -> DataFrame:
-    return _each_item(gathered).selectExpr("item AS item_a", f"explode({_LATER_ITEMS}) AS item_b")
+    return gathered.selectExpr("*", "posexplode(ids) AS (place, id)")
 
 
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id", "other").agg(F.sum("baskets").alias("baskets"))
 
 
-def _pairs_by_block(large: DataFrame, block_items: int) -> DataFrame:
+def _pairs_by_block(numbered: DataFrame, block_items: int) -> DataFrame:
     """Hash what is left of each oversized basket into blocks, and spread the pairs of blocks over tasks."""
-    numbered = large.withColumn("blocks", F.ceil(F.col("size") / block_items))
-    numbered = numbered.withColumn("block", F.expr("pmod(xxhash64(item), blocks)"))
-    blocks = materialize(_gather(numbered, "basket", "blocks", "block"))
-    lower = blocks.where("block + 1 < blocks").selectExpr(
-        "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "items AS low_items"
+    sizes = Lookup(numbered.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks")))
+    hashed = sizes.attach(numbered, ["basket"], "inner").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    blocks, every_block = _gather(hashed, "basket", "blocks", "block"), "explode(sequence(0, blocks - 1))"
+    rows = blocks.selectExpr("basket", "block AS tile_row", f"{every_block} AS tile_column", "ids")
+    columns = blocks.selectExpr("basket", f"{every_block} AS tile_row", "block AS tile_column", "ids AS others")
+    tile = ["basket", "tile_row", "tile_column"]
+    return (
+        spread_by(rows, *tile)
+        .join(columns.hint("merge"), tile)
+        .selectExpr("explode(ids) AS id", "others")
+        .selectExpr("id", "explode(others) AS other", "1L AS baskets")
+        .where("id < other")
     )
-    higher = blocks.where("block > 0").selectExpr(
-        "basket", "explode(sequence(0, block - 1)) AS low", "block AS high", "items AS high_items"
-    )
-    tile = ["basket", "low", "high"]
-    across = (
-        lower.repartition(shuffle_partitions(large.sparkSession), *tile)
-        .join(higher.hint("merge"), tile)
-        .selectExpr("explode(low_items) AS one", "high_items")
-        .selectExpr("one", "explode(high_items) AS other")
-        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
-    )
-    return _pairs_within(blocks).union(across)
 
 
-def _missed_meetings(candidates: DataFrame, large: DataFrame, sat_out: DataFrame) -> DataFrame:
+def _missed_meetings(candidates: DataFrame, oversized: DataFrame, sat_out: DataFrame) -> DataFrame:
     """One row per candidate pair and basket that holds both items but that at least one of them sat out."""
-    skipped = Lookup(sat_out.groupBy("item").agg(F.collect_list("basket").alias("skipped")))
-    members = Lookup(large.select("basket", "item"))
-    probes = candidates
-    for item in ("item_a", "item_b"):
-        probes = skipped.attach(probes, [item], "inner", rename={"item": item, "skipped": f"{item}_skipped"})
-    probes = probes.selectExpr(
-        "item_a", "item_b", "explode(array_union(item_a_skipped, item_b_skipped)) AS basket"
-    )
-    for item in ("item_a", "item_b"):
-        probes = members.attach(probes, ["basket", item], "semi", rename={"item": item})
-    return probes
+    skipped = Lookup(sat_out.groupBy("id").agg(F.collect_list("basket").alias("skipped")))
+    contents, probes = Lookup(oversized), candidates
+    for side in ("id", "other"):
+        probes = skipped.select(f"id AS {side}", f"skipped AS {side}_skipped").attach(probes, [side], "inner")
+    probes = probes.selectExpr("id", "other", "explode(array_union(id_skipped, other_skipped)) AS basket")
+    for side in ("id", "other"):
+        probes = contents.select("basket", f"id AS {side}").attach(probes, ["basket", side], "semi")
+    return probes.selectExpr("id", "other", "1L AS baskets")

@@ -11,11 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.errors import DataQualityError
+
 
 def load_dates(*loads: DataFrame) -> list[date]:
     """The different ``load_date`` values of one or more tables, in order."""
     dates = reduce(DataFrame.union, (frame.select("load_date") for frame in loads)).distinct()
-    return sorted(row.load_date for row in dates.collect())
+    found = [row.load_date for row in dates.collect()]
+    if None in found:
+        raise DataQualityError("Some rows have no load_date")
+    return sorted(found)
 
 
 def date_array(dates: Sequence[date]) -> Column:
@@ -23,10 +28,8 @@ def date_array(dates: Sequence[date]) -> Column:
     return F.expr("array({})".format(", ".join(f"DATE'{day}'" for day in dates))).cast("array<date>")
 
 
-def fill_missing_days(
-    daily: DataFrame, keys: Sequence[str], day: str, measure: str, until: Column | None = None
-) -> DataFrame:
-    """Give each group a row, with a measure of 0, for every day that is missing after its first.
+def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str, until: Column | None = None) -> DataFrame:
+    """Give each group a row, with 0 in all other columns, for every day that is missing after its first.
 
     The series ends on the group's own last day, or on ``until`` if that is given.
     """
@@ -38,5 +41,5 @@ def fill_missing_days(
     return spread.select(
         *keys,
         F.date_add(day, "_offset").alias(day),
-        F.expr(f"IF(_offset = 0, `{measure}`, 0)").alias(measure),
+        *(F.expr(f"IF(_offset = 0, `{name}`, 0)").alias(name) for name in daily.drop(*keys, day).columns),
     )

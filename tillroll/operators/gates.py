@@ -36,12 +36,12 @@ def check_row_count(rows: int, stage: str, expected: int = 1) -> None:
         logger.warning("%s: only %d rows, expected at least %d", stage, rows, expected)
 
 
-def line_gate_counts(among: Column) -> dict[str, Column]:
+def line_gate_counts(among: Column) -> list[Column]:
     """The aggregates that the line gate judges, over the lines for which ``among`` holds."""
     faults = {f"null_{name}": f"{name} IS NULL" for name in GATED_COLUMNS}
     faults |= {"bad_quantity": "quantity <= 0", "bad_price": "unit_price <= 0"}
-    counts = {name: F.count_if(among & F.expr(fault)) for name, fault in faults.items()}
-    return {"row_count": F.count_if(among), **counts}
+    counts = [F.count_if(among & F.expr(fault)).alias(name) for name, fault in faults.items()]
+    return [F.count_if(among).alias("row_count"), *counts]
 
 
 def enforce_line_gate(counts: Mapping[str, int], stage: str) -> None:

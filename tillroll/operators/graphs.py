@@ -7,9 +7,11 @@ at most. Only counts and sums leave the executors.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import SALT, Lookup, salt_count, with_every_salt, with_salt
-from tillroll.workspace import materialize, materialize_measured
+from tillroll.operators.joins import Lookup
+from tillroll.operators.skew import SALT, salt_count, spread_by, with_salt
+from tillroll.workspace import materialize
 
+_HOPS_PER_JOB = 3
 _MAX_ITERATIONS = 200
 
 
@@ -17,19 +19,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node of its ``component`` for every ``node`` that is not that smallest node itself.
 
     Each pass points every node at its smallest neighbour, follows the pointers to their roots and contracts
-    the trees into single nodes. Two passes at least halve the nodes, so chains of any length take a
-    logarithmic number of steps.
+    the trees into single nodes. Two passes at least halve the nodes, and following pointers multiplies their
+    reach, so chains of any length take few steps.
     """
-    pending = Lookup(_downward(links))
-    members = pending.frame.selectExpr("source AS node", "target AS component").limit(0)
+    pending, passes = Lookup(_downward(links)), []
     while pending.rows:
         pointers = pending.frame.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("component"))
         roots = _follow_to_roots(Lookup(pointers))
-        members = _redirect(members, "component", roots).union(roots.frame)
         pending = Lookup(_downward(_redirect(_redirect(pending.frame, "source", roots), "target", roots)))
-        if pending.rows:
-            members = materialize(members)
-    return members
+        passes.append(roots)
+    # Unwinding from the last, smallest pass looks at every node only once.
+    members = passes.pop() if passes else pending.select("source AS node", "target AS component")
+    for roots in reversed(passes):
+        members = Lookup(_redirect(roots.frame, "component", members).union(members.frame))
+    return members.frame
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -38,16 +41,18 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _redirect(frame: DataFrame, column: str, pointers: Lookup) -> DataFrame:
-    followed = pointers.attach(frame, [column], rename={"node": column, "component": "_next"})
+    followed = pointers.select(f"node AS {column}", "component AS _next").attach(frame, [column])
     return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def _follow_to_roots(pointers: Lookup) -> Lookup:
     while True:
-        jumped = _redirect(pointers.frame.withColumn("_before", F.col("component")), "component", pointers)
-        pointers = Lookup(jumped, ["node", "component"], moved=F.expr("count_if(component != _before)"))
+        jumped = pointers.frame
+        for _ in range(_HOPS_PER_JOB):
+            jumped = _redirect(jumped.withColumn("before", F.col("component")), "component", pointers)
+        pointers = Lookup(jumped, moved=F.expr("count_if(component != before)"))
         if not pointers.measured["moved"]:
-            return pointers
+            return pointers.select("node", "component")
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -59,68 +64,55 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         strength(a) * level(a) - damping * sum(weight(a, b) * level(b)) = 1 - damping
 
     which conjugate gradients solve in far fewer passes over the links than power iteration needs. The form
-    of Chronopoulos and Gear (1989) is used because it takes one Spark job per pass. The iteration stops when
-    the residuals prove every score to be within ``tolerance`` of its true value, relatively.
+    of Chronopoulos and Gear (1989) is used because it needs only one action per pass. The iteration stops
+    when the residuals prove every score to be within ``tolerance`` of its true value, relatively.
     """
-    arcs = materialize(links).selectExpr(
-        "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))",
-        "weight",
-    )
+    arcs = materialize(links).selectExpr("stack(2, source, target, target, source) AS (node, other)", "weight")
+    nodes = Lookup(arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    if nodes.is_small:
+        return _solve(nodes.frame, arcs, None, damping, tolerance)
+    # The arcs are laid out once, with hubs split, so that each pass shuffles only per-node values.
     salts = salt_count(arcs, ["node"])
-    # Laid out once, with hubs split, so that each pass shuffles only per-node values.
-    laid_out = with_salt(arcs, salts).repartition("node", SALT).sortWithinPartitions("node", SALT).persist()
+    laid_out = spread_by(with_salt(arcs, salts), "node", SALT).sortWithinPartitions("node", SALT).persist()
     try:
-        nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-        solved = _conjugate_gradients(materialize(nodes), laid_out, salts, damping, tolerance)
+        return _solve(nodes.frame, laid_out, salts, damping, tolerance)
     finally:
         laid_out.unpersist()
-    return solved.selectExpr("node", "degree", "strength", "strength * level AS score")
 
 
-def _conjugate_gradients(
-    nodes: DataFrame, arcs: DataFrame, salts: Column, damping: float, tolerance: float
-) -> DataFrame:
-    zero = F.lit(0.0)
-    state = nodes.withColumns(
-        {"level": zero, "residual": F.lit(1 - damping), "direction": zero, "direction_image": zero}
-    )
-    previous_norm, step = float("inf"), 1.0
+def _solve(nodes: DataFrame, arcs: DataFrame, salts: Column | None, damping: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients. An ``image`` is the system's left-hand side applied to a vector of levels."""
+    constants = ("node", "degree", "strength")
+    start = ("0D AS level", f"{1 - damping!r}D AS residual", "0D AS image", "0D AS course", "0D AS course_image")
+    state = Lookup(nodes.selectExpr(*constants, *start))
+    norm, momentum, step = None, 0.0, 0.0
     for _ in range(_MAX_ITERATIONS):
-        state, sums = materialize_measured(
-            _with_residual_image(state, arcs, salts, damping),
+        course = f"(residual / strength + {momentum!r}D * course)"
+        course_image = f"(image + {momentum!r}D * course_image)"
+        moved = state.select(
+            *constants,
+            f"level + {step!r}D * {course} AS level",
+            f"residual - {step!r}D * {course_image} AS residual",
+            f"{course} AS course",
+            f"{course_image} AS course_image",
+        )
+        inflow = (
+            moved.select("node", "residual / strength AS share")
+            .attach(arcs, ["node"], "inner", salts=salts)
+            .groupBy(F.col("other").alias("node"))
+            .agg(F.expr("sum(weight * share) AS inflow"))
+        )
+        state = Lookup(
+            moved.frame.join(inflow, "node").selectExpr("* EXCEPT (inflow)", f"residual - {damping!r}D * inflow AS image"),
             norm=F.expr("sum(residual * residual / strength)"),
-            curvature=F.expr("sum(residual_image * residual / strength)"),
+            curvature=F.expr("sum(image * residual / strength)"),
             worst=F.expr("coalesce(max(abs(residual)), 0D)"),
         )
-        if sums["worst"] <= tolerance * (1 - damping):
-            return state
-        momentum = sums["norm"] / previous_norm
-        step = sums["norm"] / (sums["curvature"] - momentum * sums["norm"] / step)
-        previous_norm = sums["norm"]
-        state = state.selectExpr(
-            "node",
-            "degree",
-            "strength",
-            f"residual / strength + {momentum!r}D * direction AS direction",
-            f"residual_image + {momentum!r}D * direction_image AS direction_image",
-            "level",
-            "residual",
-        ).withColumns(
-            {
-                "level": F.expr(f"level + {step!r}D * direction"),
-                "residual": F.expr(f"residual - {step!r}D * direction_image"),
-            }
-        )
+        if state.measured["worst"] <= tolerance * (1 - damping):
+            return state.frame.selectExpr(*constants, "strength * level AS score")
+        previous_norm, norm, curvature = norm, state.measured["norm"], state.measured["curvature"]
+        if previous_norm is not None:
+            momentum = norm / previous_norm
+            curvature -= momentum * norm / step
+        step = norm / curvature
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_ITERATIONS} iterations")
-
-
-def _with_residual_image(state: DataFrame, arcs: DataFrame, salts: Column, damping: float) -> DataFrame:
-    """Apply the system's left-hand side to ``residual / strength``: the one pass over the links."""
-    shares = with_every_salt(state.selectExpr("node", "residual / strength AS share"), salts)
-    inflow = (
-        arcs.join(shares, ["node", SALT])
-        .groupBy(F.col("other").alias("node"))
-        .agg(F.expr("sum(weight * share) AS inflow"))
-    )
-    image = F.expr(f"residual - {damping!r}D * inflow")
-    return state.join(inflow, "node").withColumn("residual_image", image).drop("inflow")

@@ -4,41 +4,45 @@ The lookup is stored and measured first. A small one is broadcast, so the large
 large one is joined by shuffle, with the rows of each hot key salted over many tasks.
 """
 
-import math
-import operator
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import copy
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillroll.workspace import materialize, observed
+from tillroll.operators.skew import SALT, salt_count, with_every_salt, with_salt
+from tillroll.workspace import materialize_measured
 
-BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-SALT = "_salt"
+# Spark applies its broadcast threshold to compressed files, whereas lookups are measured uncompressed.
+_COMPRESSION = 4
 
-# Any key that is not among the 100 commonest holds under 1% of the rows; adaptive execution splits those.
-_SALTED_KEYS = 100
 _BYTES_PER_FIELD = 16
 
 
 class Lookup:
     """A table with few rows per key, stored once so that it can be attached to facts any number of times.
 
-    ``columns`` narrows what is stored. ``metrics`` are further aggregates over ``frame`` to evaluate in the
-    same pass; ``measured`` holds their values.
+    ``metrics`` are further whole-table aggregates to evaluate while it is stored; ``measured`` holds them.
     """
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str] = ("*",), **metrics: Column):
-        size = F.sum(_row_bytes(frame.schema))
-        frame, observation = observed(frame, rows=F.count("*"), size=size, **metrics)
-        self.frame = materialize(frame.select(*columns))
-        self.measured = observation.get
+    def __init__(self, frame: DataFrame, **metrics: Column):
+        self.frame, self.measured = materialize_measured(
+            frame, rows=F.count("*"), variable_bytes=_variable_bytes(frame.schema), **metrics
+        )
         self.rows: int = self.measured["rows"]
-        limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.is_small: bool = (self.measured["size"] or 0) <= limit
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast under ``spark.sql.autoBroadcastJoinThreshold``."""
+        size = self.rows * len(self.frame.columns) * _BYTES_PER_FIELD + self.measured["variable_bytes"]
+        return size <= max(0, _COMPRESSION * self.frame.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+    def select(self, *expressions: str) -> "Lookup":
+        """The same stored rows with fewer, renamed or derived numeric columns, given in SQL."""
+        narrowed = copy.copy(self)
+        narrowed.frame = self.frame.selectExpr(*expressions)
+        return narrowed
 
     def attach(
         self,
@@ -46,82 +50,37 @@ class Lookup:
         keys: Sequence[str],
         how: str = "left",
         *,
-        rename: Mapping[str, str] | None = None,
         condition: Column | None = None,
         nulls_match: bool = False,
+        salts: Column | None = None,
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equal ``keys`` and an optional further ``condition``.
 
-        ``how`` is inner, left, semi or anti. ``rename`` is applied to the lookup's columns first.
+        ``how`` is inner, left, semi or anti. Pass ``salts`` if the facts have been salted with it already.
         """
-        lookup = self.frame.toDF(*((rename or {}).get(name, name) for name in self.frame.columns))
-        if not self.is_small:
-            salts = salt_count(facts, keys)
-            facts, lookup, keys = with_salt(facts, salts), with_every_salt(lookup, salts), [*keys, SALT]
+        lookup, is_small = self.frame, self.is_small
+        if not is_small:
+            if salts is None:
+                salts = salt_count(facts, keys)
+                facts = with_salt(facts, salts)
+            lookup, keys = with_every_salt(lookup, salts), [*keys, SALT]
         theirs = {key: f"_lookup_{key}" for key in keys}
         lookup = lookup.withColumnsRenamed(theirs)
         equals = "<=>" if nulls_match else "="
         matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in theirs.items()))
         joined = facts.join(
-            F.broadcast(lookup) if self.is_small else lookup,
+            F.broadcast(lookup) if is_small else lookup.hint("merge"),
             matches if condition is None else matches & condition,
             how,
         )
         return joined.drop(SALT, *theirs.values())
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a row's key must be split so that no part outweighs an average task.
-
-    One pass with a fixed-size sketch finds the commonest keys. They enter the expression as literals, so
-    both sides of a join agree on them whatever is retried.
-    """
-    key_hash = F.xxhash64(*keys)
-    commonest = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
-    total, counted = facts.agg(F.count("*"), commonest).first()
-    parts_per_row = 4 * shuffle_partitions(facts.sparkSession) / max(total, 1)
-    parts = {item: math.ceil(count * parts_per_row) for item, count in counted}
-    hot = [F.lit(number).cast("bigint") for pair in parts.items() if pair[1] > 1 for number in pair]
-    return F.coalesce(F.try_element_at(F.create_map(*hot), key_hash), F.lit(1)) if hot else F.lit(1)
-
-
-def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
-    """Send every row to one of its key's parts.
-
-    The salt depends on the row and its partition but not on row order, so a retried task repeats it, and
-    identical rows from different partitions are still spread.
-    """
-    return facts.withColumn(SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
-
-
-def with_every_salt(lookup: DataFrame, salts: Column) -> DataFrame:
-    """Copy every row to each of its key's parts."""
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
-
-
-def repeat_rows(frame: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says, which then numbers the copies from 1.
-
-    A large count is spread over tasks before it is expanded.
-    """
-    shares = frame.withColumn("_first", F.expr(f"explode(sequence(1L, `{copies}`, {per_task}L))"))
-    return (
-        shares.repartition(shuffle_partitions(frame.sparkSession), *shares.columns)
-        .withColumn(copies, F.expr(f"explode(sequence(_first, least(`{copies}`, _first + {per_task - 1})))"))
-        .drop("_first")
-    )
-
-
-def _row_bytes(schema: StructType) -> Column:
-    sizes = [F.lit(_BYTES_PER_FIELD * len(schema))]
+def _variable_bytes(schema: StructType) -> Column:
+    sizes = ["0L"]
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(F.expr(f"coalesce(octet_length(`{field.name}`), 0)"))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            sizes.append(F.expr(f"coalesce(4 * octet_length(to_json(`{field.name}`)), 0)"))
-    return reduce(operator.add, sizes)
+            sizes.append(f"coalesce(4 * octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")

@@ -20,7 +20,7 @@ from tillroll.sources.order_records import (
     well_formed_lines,
     with_decoded_escapes,
 )
-from tillroll.workspace import materialize_measured, observed
+from tillroll.workspace import materialize, observed
 
 logger = logging.getLogger(__name__)
 
@@ -41,13 +41,13 @@ def ingest_basic(spark: SparkSession, source: str, output: str, quarantine: str)
     Records that cannot be typed replace the content of ``quarantine``.
     """
     require_apart(spark, source, output, quarantine)
-    parsed, counts = _parse(spark, source, is_basic_line())
-    stored, _ = side_by_side(
+    parsed = materialize(parse_records(read_records(spark, source)))
+    counts, stored = side_by_side(
         spark,
+        lambda: _quarantine_and_count(parsed, quarantine, is_basic_line()),
         lambda: replace_parquet(clean_basic(well_formed_lines(parsed)), output),
-        lambda: replace_parquet(rejected_records(parsed), quarantine),
     )
-    return _report(stored, counts)
+    return Ingested(stored, counts["records"], counts["rejected"], counts["row_count"])
 
 
 def ingest_strict(spark: SparkSession, source: str, output: str, quarantine: str) -> Ingested:
@@ -57,18 +57,20 @@ def ingest_strict(spark: SparkSession, source: str, output: str, quarantine: str
     usually explains the failure.
     """
     require_apart(spark, source, output, quarantine)
-    parsed, counts = _parse(spark, source, is_sale())
-    replace_parquet(rejected_records(parsed), quarantine)
+    parsed = materialize(parse_records(read_records(spark, source)))
+    counts = _quarantine_and_count(parsed, quarantine, is_sale())
     sales = with_decoded_escapes(clean_strict(well_formed_lines(parsed)))
     require_columns(sales, GATED_COLUMNS, "cleaned lines")
     enforce_line_gate(counts, "cleaned lines")
-    return _report(replace_parquet(sales, output), counts)
+    return Ingested(replace_parquet(sales, output), counts["records"], counts["rejected"], counts["row_count"])
 
 
 def quarantine_rejects(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Replace the content of ``quarantine`` with the records that cannot be typed, and return them."""
     require_apart(spark, source, quarantine)
-    parsed, observation = observed(parse_records(read_records(spark, source)), **_record_counts())
+    parsed, observation = observed(
+        parse_records(read_records(spark, source)), records=F.count("*"), rejected=F.count("reason")
+    )
     stored = replace_parquet(rejected_records(parsed), quarantine)
     logger.info("Read %(records)d records and quarantined %(rejected)d", observation.get)
     return stored
@@ -81,16 +83,16 @@ def repair_timestamps(spark: SparkSession, source: str, output: str) -> DataFram
         return replace_parquet(read_at_microseconds(spark, source), output)
 
 
-def _record_counts() -> dict[str, Column]:
-    return {"records": F.count("*"), "rejected": F.count("reason")}
-
-
-def _parse(spark: SparkSession, source: str, keep: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Parse every record once, and count on the way all that the gate and the report need."""
-    parsed = parse_records(read_records(spark, source)).withColumn("total_price", line_total())
-    return materialize_measured(parsed, **_record_counts(), **line_gate_counts(F.isnull("reason") & keep))
-
-
-def _report(stored: DataFrame, counts: dict[str, int]) -> Ingested:
+def _quarantine_and_count(parsed: DataFrame, quarantine: str, keep: Column) -> dict[str, int]:
+    """Write the rejects, and count in one pass all that the gate and the report need."""
+    gate_counts = line_gate_counts(F.isnull("reason") & keep)
+    summary = parsed.withColumn("total_price", line_total()).agg(
+        F.count("*").alias("records"), F.count("reason").alias("rejected"), *gate_counts
+    )
+    counts, _ = side_by_side(
+        parsed.sparkSession,
+        lambda: summary.first().asDict(),
+        lambda: replace_parquet(rejected_records(parsed), quarantine),
+    )
     logger.info("Read %(records)d records, quarantined %(rejected)d and kept %(row_count)d", counts)
-    return Ingested(stored, counts["records"], counts["rejected"], counts["row_count"])
+    return counts

@@ -141,6 +141,12 @@ def stg_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(Warehouse.temporary(spark).publish(staging.STAGED_CUSTOMERS, staged))
 
 
+def country_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's customer count, mean spend and mean frequency for every country, with a top product or not."""
+    customers = staging.stage_customers(read_table(spark, data_dir, "customer_loads"))
+    return reported(marts.country_customer_metrics(customers))
+
+
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's top product and customer metrics per country, under both ways of matching countries."""
     mart = _under_both_matches(partial(_performance, spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total, sum_or_zero
-from tillroll.functions.text import clean_text, strip_space
+from tillroll.functions.text import clean_text
 from tillroll.functions.times import month_start
 from tillroll.operators.calendar import fill_missing_days
 from tillroll.operators.cleaning import clean_basic, clean_strict, is_basic_line, is_sale, positive, present
@@ -17,54 +17,11 @@ from tillroll.workspace import materialize_measured
 SPARSE_BASELINE = 10
 
 
-def column_profile(frame: DataFrame) -> DataFrame:
-    """Per column, the rows, nulls and exact distinct values; for text also the blanks and extreme lengths.
-
-    One scan serves all columns: each cell becomes a row that holds its value in a slot of the right type,
-    and equal cells are counted before the shuffle.
-    """
-    slots = {kind: f"value_{at}" for at, kind in enumerate(dict.fromkeys(["string", *dict(frame.dtypes).values()]))}
-    cells = ", ".join(
-        ", ".join([str(at), *(f"`{name}`" if slot == kind else f"CAST(NULL AS {slot})" for slot in slots)])
-        for at, (name, kind) in enumerate(frame.dtypes)
-    )
-    values = (
-        frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (at, {', '.join(slots.values())})")
-        .groupBy("at", *slots.values())
-        .agg(F.count("*").alias("cells"))
-    )
-    text, is_null = slots["string"], F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    profiles = values.groupBy("at").agg(
-        F.sum("cells").alias("row_count"),
-        sum_or_zero("cells", is_null).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        sum_or_zero("cells", strip_space(text) == "").alias("blank_count"),
-        F.min(F.length(text)).alias("min_length"),
-        F.max(F.length(text)).alias("max_length"),
-    )
-    columns = frame.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([list(column) for column in frame.dtypes])).alias("at", "column")
-    )
-    return columns.join(profiles, "at", "left").selectExpr(
-        "column[0] AS column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_count", "distinct_count")),
-        "IF(column[1] = 'string', coalesce(blank_count, 0), NULL) AS blank_count",
-        "min_length",
-        "max_length",
-    )
-
-
 def gate_report(lines: DataFrame) -> DataFrame:
     """The line gate's counts and verdict for the raw, basic and strict stage, from a single scan."""
     require_columns(lines, ("customer_id", "description", "invoice_date", "quantity", "unit_price"), "raw lines")
     stages = {"raw": F.lit(True), "basic": is_basic_line(), "strict": is_sale()}
-    reports = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            *(count.alias(name) for name, count in line_gate_counts(keeps).items()),
-        )
-        for stage, keeps in stages.items()
-    ]
+    reports = [F.struct(F.lit(name).alias("stage"), *line_gate_counts(keep)) for name, keep in stages.items()]
     counts = lines.withColumn("total_price", line_total()).agg(F.array(*reports).alias("stages"))
     nulls = " + ".join(f"null_{name}" for name in GATED_COLUMNS)
     return counts.select(F.inline("stages")).selectExpr(
@@ -149,7 +106,7 @@ def volume_anomalies(lines: DataFrame) -> DataFrame:
     )
     daily, span = materialize_measured(daily, last_date=F.max("sale_date").cast("string"))
     until = F.lit(span["last_date"]).cast("date")
-    series = fill_missing_days(daily, ["country"], "sale_date", "line_count", until)
+    series = fill_missing_days(daily, ["country"], "sale_date", until)
     in_order = Window.partitionBy("country").orderBy("sale_date")
     same_weekday = F.array(*(F.lag("line_count", days).over(in_order) for days in (7, 14, 21, 28)))
     compared = (
@@ -164,3 +121,19 @@ def volume_anomalies(lines: DataFrame) -> DataFrame:
                  WHEN line_count > baseline * 2 THEN 'high'
                  ELSE 'ok' END AS status""",
     )
+
+
+def delivery_timeliness(lines: DataFrame) -> DataFrame:
+    """For every calendar day from the first delivery to the last, what landed and whether it was fresh.
+
+    A day is ``missing`` if nothing landed, and ``stale`` if nothing that landed was sold that day or the day
+    before: the feed ran, but the nightly jobs saw no new trade.
+    """
+    days = lines.groupBy(F.to_date("landed_at").alias("landing_date")).agg(
+        F.count_distinct("source_file").alias("file_count"),
+        F.count("*").alias("line_count"),
+        F.expr("count_if(datediff(date(landed_at), date(invoice_date)) <= 1) AS fresh_lines"),
+    )
+    return fill_missing_days(days, [], "landing_date").selectExpr(
+        "*", "CASE WHEN line_count = 0 THEN 'missing' WHEN fresh_lines = 0 THEN 'stale' ELSE 'ok' END AS status"
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import reported
 from tillroll.plans.staging import stage_customers, stage_products
-from tillroll.quality import files, lines, model_tests
+from tillroll.quality import files, lines, model_tests, profiles
 from tillroll.sources.order_records import read_records
-from tillroll.sources.tables import read_parquet, read_table, table_path
+from tillroll.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +38,14 @@ def csv_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.detect_schemas(read_records(spark, table_path(data_dir, "order_csv")))
 
 
+def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, incomplete rows and columns of each of the retailer's tables."""
+    return profiles.table_summary({name: read_parquet(spark, table_path(data_dir, name)) for name in SCHEMAS})
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values, blanks and lengths of every column of the raw order lines."""
-    return lines.column_profile(read_table(spark, data_dir, "order_lines"))
+    return profiles.column_profile(read_table(spark, data_dir, "order_lines"))
 
 
 def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +72,8 @@ def tier_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily line count, judged against its recent level for that weekday."""
     return lines.volume_anomalies(read_table(spark, data_dir, "order_lines"))
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, whether order files landed and whether they brought fresh sales."""
+    return lines.delivery_timeliness(read_table(spark, data_dir, "order_lines"))

@@ -3,35 +3,47 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import best_first, keep_best_row
 from tillroll.sinks.versioned import VersionedTable
 
 
 class KeyedTable(VersionedTable):
-    """Stores each batch's changed rows beside the earlier ones, and reads the latest row of every key.
+    """Stores each batch's changes beside the earlier rows, and reads the latest row of every key.
 
     An update therefore costs what it changes. Once ``max_folders`` have piled up they are merged into one.
+    ``partition_by`` may name some of the keys; a filter on those then skips the other partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        max_folders: int = 16,
+    ):
         super().__init__(spark, path)
         self.keys = keys
+        self.partition_by = partition_by
         self.max_folders = max_folders
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Replace the rows of the keys that ``rows`` holds, once each. Batch numbers must rise."""
-        changes = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+    def upsert(self, rows: DataFrame, batch: int, removed: DataFrame | None = None) -> None:
+        """Remove the keys in ``removed``, then set those in ``rows``, once each. Batch numbers must rise."""
+        changes = rows.selectExpr("*", f"{batch}L AS _batch", "false AS _removed")
+        if removed is not None:
+            marks = removed.selectExpr(*self.keys, f"{batch}L AS _batch", "true AS _removed")
+            changes = changes.unionByName(marks, allowMissingColumns=True)
         if len(self.version.folders) < self.max_folders:
-            self.append(changes, batch=batch)
+            self.append(changes, self.partition_by, batch=batch)
         else:
-            self.replace(self._latest(changes.union(super().read())), batch=batch)
+            self.replace(self._latest(changes.union(super().read())), self.partition_by, batch=batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         rows = super().read()
-        return (self._latest(rows) if len(self.version.folders) > 1 else rows).drop("_batch")
+        current = self._latest(rows) if len(self.version.folders) > 1 else rows.where("NOT _removed")
+        return current.drop("_batch", "_removed")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_best_row(rows, self.keys, best_first("-_batch"))
+        return keep_best_row(rows, self.keys, best_first("-_batch", "_removed")).where("NOT _removed")

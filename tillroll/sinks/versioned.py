@@ -64,9 +64,9 @@ class VersionedTable:
         """The rows that the latest :meth:`append` added."""
         return self.read_folders(self.version.folders[-1:], self.version.schema)
 
-    def replace(self, frame: DataFrame, **notes: Any) -> None:
+    def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Replace the rows and schema. ``frame`` may itself be computed from this table."""
-        self.commit([self.stage(frame)], frame.schema, **notes)
+        self.commit([self.stage(frame, partition_by)], frame.schema, **notes)
 
     def append(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Add rows without rewriting the earlier ones."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_fields import field_value, split_fields
 from tillroll.functions.text import decode_escapes
 from tillroll.functions.times import parse_timestamp
+from tillroll.operators.skew import use_all_cores
 from tillroll.sources.csv_files import ENCODING, holds_parquet, read_csv_records
 from tillroll.sources.tables import LINE_TYPES, SCHEMAS
 
@@ -32,7 +33,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` is null for a well-formed record. Otherwise it is ``fields`` for broken quoting or a wrong
     number of fields, or else names the first field that lacks its form, and ``record_text`` is kept.
     """
-    split = records.where("record_no > 0").withColumn("fields", split_fields("record_text"))
+    split = use_all_cores(records.where("record_no > 0")).withColumn("fields", split_fields("record_text"))
     texts = split.withColumns({name: field_value(F.get("fields", at)) for at, name in enumerate(LINE_TYPES)})
     parsers = {
         "quantity": _whole_number,

@@ -31,7 +31,7 @@ def pass_distinct_lines(landing: Landing, output: str) -> DataFrame:
             seen = stored.where(in_months(months_of(rows, F.col("sale_month"))))
             same_line = F.expr(" AND ".join(f"landed.{name} <=> seen.{name}" for name in LINE_TYPES))
             unseen = unseen.alias("landed").join(seen.alias("seen"), same_line, "anti")
-        table.append(unseen.hint("rebalance", "sale_month"), ["sale_month"], batch=batch)
+        table.append(unseen, ["sale_month"], batch=batch)
 
     landing.feed(landing.lines().select(*LINE_TYPES, month_start("invoice_date").alias("sale_month")), table, append_unseen)
     return table.read().drop("sale_month")

@@ -31,7 +31,7 @@ def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each country's five best products, with the country's tier."""
     tiers = read_table(spark, data_dir, "country_tiers")
-    return reported(totals.keep_product_board(_landing(spark, data_dir), tiers, new_output(spark)))
+    return reported(totals.keep_product_board(_landing(spark, data_dir), new_output(spark), tiers))
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

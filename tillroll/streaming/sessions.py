@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import month_start, slot_start, time_slot
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
+from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.streaming.landing import Landing, has_batch, in_months, months_of
 
@@ -23,35 +24,29 @@ _SLOT_KEY = ["customer_id", "slot"]
 def keep_customer_sessions(landing: Landing, output: str) -> DataFrame:
     """Keep every customer's sessions with their totals, and return them.
 
-    A batch redoes only the sessions that it starts, extends or joins together.
+    A batch reads only the months that it can affect, and writes only the sessions that it starts, extends or
+    joins together.
     """
-    sessions = VersionedTable(landing.spark, output)
-    activity = VersionedTable(landing.spark, f"{output}/activity")
+    spark = landing.spark
+    sessions = KeyedTable(spark, output, ["customer_id", "session_start", "end_month"], ["end_month"])
+    activity = VersionedTable(spark, f"{output}/activity")
 
     def merge(sales: DataFrame, batch: int) -> None:
         if not has_batch(activity, batch):
             activity.append(_activity(sales), ["sale_month"], batch=batch)
-        stored, past = sessions.read_if_present(), activity.read()
-        touched = Lookup(_slots_of_touched_sessions(activity.read_last_append(), stored))
-        if stored is not None:
-            past = past.where(in_months(months_of(touched.frame, month_start(slot_start("slot", GAP_SECONDS)))))
-        redone = (
-            touched.attach(past, _SLOT_KEY, "inner")
-            .groupBy("customer_id", "session_start")
-            .agg(
-                F.max("last_sale").alias("last_sale"),
-                F.sum("line_count").alias("line_count"),
-                F.count_distinct("invoice_no").alias("invoice_count"),
-                F.sum("revenue").alias("revenue"),
-            )
-        )
-        if stored is not None:
-            untouched = touched.attach(stored.withColumn("slot", _slot("session_start")), _SLOT_KEY, "anti")
-            redone = redone.union(untouched.drop("slot"))
-        sessions.replace(redone, batch=batch)
+        fresh, stored = activity.read_last_append(), sessions.read_if_present()
+        if stored is None:
+            sessions.upsert(_totals(fresh, _slots_of_touched_sessions(fresh, None)), batch)
+            return
+        earliest_reach = fresh.agg(month_start(slot_start(F.min("slot") - 1, GAP_SECONDS))).first()[0]
+        within_reach = stored.where(F.col("end_month") >= F.lit(earliest_reach))
+        touched = _slots_of_touched_sessions(fresh, within_reach)
+        months = months_of(touched.frame, month_start(slot_start("slot", GAP_SECONDS)))
+        superseded = touched.attach(within_reach.withColumn("slot", _slot("session_start")), _SLOT_KEY, "semi")
+        sessions.upsert(_totals(activity.read().where(in_months(months)), touched), batch, removed=superseded)
 
     landing.feed(clean_strict(landing.lines(), "invoice_date"), sessions, merge)
-    return sessions.read()
+    return sessions.read().drop("end_month")
 
 
 def _slot(time: str) -> Column:
@@ -70,7 +65,7 @@ def _activity(sales: DataFrame) -> DataFrame:
     )
 
 
-def _slots_of_touched_sessions(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _slots_of_touched_sessions(fresh: DataFrame, stored: DataFrame | None) -> Lookup:
     """Every slot of the sessions that hold fresh activity, with the start of its session."""
     spans = fresh.groupBy(*_SLOT_KEY).agg(
         F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")
@@ -90,4 +85,19 @@ def _slots_of_touched_sessions(fresh: DataFrame, stored: DataFrame | None) -> Da
         .where("is_fresh")
     )
     slots = F.explode(F.sequence(_slot("session_start"), _slot("last_sale")))
-    return touched.select("customer_id", slots.alias("slot"), "session_start")
+    return Lookup(touched.select("customer_id", slots.alias("slot"), "session_start"))
+
+
+def _totals(activity: DataFrame, slots: Lookup) -> DataFrame:
+    """Sum the activity in the given slots into sessions."""
+    return (
+        slots.attach(activity, _SLOT_KEY, "inner")
+        .groupBy("customer_id", "session_start")
+        .agg(
+            F.max("last_sale").alias("last_sale"),
+            F.sum("line_count").alias("line_count"),
+            F.count_distinct("invoice_no").alias("invoice_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .withColumn("end_month", month_start("last_sale"))
+    )

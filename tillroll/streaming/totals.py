@@ -62,7 +62,7 @@ def keep_file_verdicts(landing: Landing, output: str) -> DataFrame:
     return _keep_current(landing, files.withColumn("status", F.expr(status)), ["source_file"], output)
 
 
-def keep_product_board(landing: Landing, tiers: DataFrame, output: str) -> DataFrame:
+def keep_product_board(landing: Landing, output: str, tiers: DataFrame) -> DataFrame:
     """Keep each country's five best products, with the country's tier.
 
     Revenue only grows, so a product that is neither on the board nor sold in a batch cannot enter it. The

@@ -11,13 +11,14 @@ from tests.support import line, write_tables
 
 NBSP = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
+SWAPPED_IN_UTF_16 = "\N{FULLWIDTH TILDE}\N{TEACUP WITHOUT HANDLE}"
 
 COUNTRIES = [
     *["United Kingdom"] * 4,
     *["united kingdom\t", "Germany", f"{NBSP}GERMANY{WIDE_SPACE}", "France", "USA", "usa", "Türkiye"],
     *["X", "", " ", "L" * 50, "L" * 51, None],
 ]
-CODES = [*["A"] * 5, "a ", "B", "B", "C", "D|E", "F", "G", "\N{FULLWIDTH TILDE}", "\N{TEACUP WITHOUT HANDLE}", " ", None]
+CODES = [*["A"] * 5, "a ", "B", "B", "C", "D|E", "F", "G", *SWAPPED_IN_UTF_16, " ", None]
 NAMES = [*["MUG"] * 4, f"mug{NBSP}", 'Tin, 7"', "café\\n", "木製\nspoon", "", "\t", None]
 PRICES = [*["2.5"] * 6, "0.005", "1.005", "0.25", "0.2501", "25", "24.9999", "0", "-1.005", None]
 QUANTITIES = [1, 1, 1, 2, 2, 2, 3, 40_000_000_000, -1, -1, -2, -7, 0, None]
@@ -134,7 +135,8 @@ def _customer_loads(draw):
         for day in LOAD_DATES:
             for _ in range(30 if customer == 7 else draw.choice([0, 1, 1, 1, 2, 3])):
                 if values is None or draw.random() < 0.6:
-                    frequency, last_purchase = draw.choice([1, 2, 0, 10_000, 10_001, None]), draw.choice([*MOMENTS, None])
+                    frequency = draw.choice([1, 2, 0, 10_000, 10_001, None])
+                    last_purchase = draw.choice([*MOMENTS, None])
                     values = (draw.choice(COUNTRIES), draw.choice(TOTALS), frequency, last_purchase)
                 rows.append((day, customer, *values))
     return [*rows, ("2024-04-01", 1, "France", "5", 1, None)]

@@ -75,7 +75,8 @@ def test_frequent_products(spark, tables):
 
 
 def test_frequent_products_in_a_catalogue_far_larger_than_the_sketch(spark):
-    codes = spark.range(400_000, numPartitions=2).selectExpr("string(IF(id % 3 = 0, -int(sqrt(id % 9973)), id)) AS code")
+    mostly_unique = "string(IF(id % 3 = 0, -int(sqrt(id % 9973)), id)) AS code"
+    codes = spark.range(400_000, numPartitions=2).selectExpr(mostly_unique)
     ordinary = frame(spark, "order_lines", [line()]).first().asDict()
     lines = codes.withColumns({name: F.lit(value) for name, value in ordinary.items()} | {"stock_code": codes.code})
     counts = dict(codes.groupBy("code").count().collect())

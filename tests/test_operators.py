@@ -76,12 +76,19 @@ def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
 
 
 def test_salting_splits_a_hot_key_even_if_its_rows_are_identical(spark):
-    facts = spark.range(60_000, numPartitions=20).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    parts = skew.with_salt(facts, skew.salt_count(facts, ["key"])).groupBy("key", skew.SALT).count()
-    assert parts.agg(F.max("count")).first()[0] <= 6_000
+    facts = spark.range(60_000, numPartitions=3).selectExpr("IF(id < 20000, -1, id) AS key")
+    parts = skew.Salting(facts, ["key"]).split(facts).groupBy("key", skew.SALT).count()
+    assert parts.agg(F.max("count")).first()[0] <= 2_500
     assert parts.where(f"key >= 0 AND {skew.SALT} != 0").count() == 0
 
 
+def test_salting_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = skewed_rows() * 2
+    first_try, retry = (frame(spark, "key string, at int, value int", rows[::step]).coalesce(1) for step in (1, -1))
+    salting = skew.Salting(first_try, ["key"])
+    assert rows_of(salting.split(first_try).repartition(skew.SALT)) == rows_of(salting.split(retry))
+
+
 def test_rows_are_repeated_and_numbered(spark):
     repeated = skew.repeat_rows(frame(spark, "key string, n bigint", [("a", 1), ("b", 6), ("c", 7)]), "n", 3)
     assert rows_of(repeated) == [(key, n) for key, last in zip("abc", (1, 6, 7)) for n in range(1, last + 1)]

@@ -36,7 +36,7 @@ def monthly_top_products(lines: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     )
     returning = Lookup(leaders.attach(before, [*market, "stock_code"], "semi", nulls_match=True))
     rivals = before.withColumnsRenamed({"stock_code": "rival", "previous_revenue": "rival_revenue"})
-    not_behind = F.expr("rival_revenue > previous_revenue OR (rival_revenue = previous_revenue AND rival <= stock_code)")
+    not_behind = F.expr("IF(rival_revenue = previous_revenue, rival <= stock_code, rival_revenue > previous_revenue)")
     ranks = (
         returning.attach(rivals, market, "inner", condition=not_behind, nulls_match=True)
         .groupBy(*market, "stock_code", "previous_revenue")

@@ -8,6 +8,7 @@ from tillroll.operators.cleaning import positive, present
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import best_first, keep_best_row
 from tillroll.operators.scans import last_before, running_sums
+from tillroll.operators.skew import repeat_rows
 from tillroll.workspace import materialize
 
 _HOLDING = ["customer_id", "stock_code"]
@@ -34,17 +35,18 @@ def net_revenue(lines: DataFrame) -> DataFrame:
 
 def match_returns(lines: DataFrame) -> DataFrame:
     """Every returned line with the customer's latest purchase of that product up to then, if there is one."""
-    movements = materialize(_movements_with_returns(lines))
+    movements = _movements_with_returns(lines)
+    counted = materialize(movements.groupBy(*movements.columns).agg(F.count("*").alias("copies")))
     purchases = keep_best_row(
-        movements.where("quantity > 0"), [*_HOLDING, "invoice_date"], best_first("invoice_no", "-quantity")
+        counted.where("quantity > 0"), [*_HOLDING, "invoice_date"], best_first("invoice_no", "-quantity")
     )
     traced = last_before(
-        purchases.union(movements.where("quantity < 0")),
+        purchases.union(counted.where("quantity < 0")),
         _HOLDING,
         ["invoice_date", F.expr("quantity < 0")],
         purchase=F.expr("IF(quantity > 0, struct(invoice_no, invoice_date, quantity), NULL)"),
     )
-    return traced.where("quantity < 0").selectExpr(
+    return repeat_rows(traced.where("quantity < 0"), "copies").selectExpr(
         *_HOLDING,
         "invoice_no AS return_invoice",
         "invoice_date AS returned_at",

@@ -30,7 +30,7 @@ def sum_or_zero(column: ColumnOrName, where: Column | None = None) -> Column:
 def rounded_mean(column: ColumnOrName) -> Column:
     """The exact mean of whole numbers or cents, rounded to two places.
 
-    ``round(avg(x), 2)`` rounds twice, which tips a large group's mean that lies just under a half. Cutting
+    ``round(avg(x), 2)`` is rounded twice, which tips a large group's mean that lies just under a half. Cutting
     the quotient off after three places first cannot do that.
     """
     thousandths = (F.sum(as_column(column).cast("decimal(34,2)")) * 1000).cast("decimal(38,0)")

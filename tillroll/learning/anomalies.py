@@ -31,8 +31,8 @@ _MIN_VARIANCE = 0.01
 def unusual_invoices(lines: DataFrame) -> DataFrame:
     """Every invoice with its traits, ranked for review from 1 by ``score``, the largest excess among them.
 
-    An invoice is judged apart for each country that it ships to. ``reason`` names that trait and ``expected`` gives its usual value. Only excess counts, since an invoice
-    that is too small distorts no ranking.
+    ``reason`` names that trait and ``expected`` gives its usual value. Only excess counts, since an invoice
+    that is too small distorts no ranking. An invoice that ships to several countries has a row for each.
     """
     invoices, overall = materialize_measured(
         clean_strict(lines, "invoice_no")

@@ -26,7 +26,9 @@ def demand_forecast(lines: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
     """Each earlier product's ``forecast_units`` for the weeks from ``cutoff``, beside last and actual units."""
     week = F.expr(f"int(floor(datediff(date(invoice_date), DATE'{cutoff}') / 7)) AS week")
     weekly = materialize(
-        clean_strict(lines, "invoice_date", "stock_code").groupBy("stock_code", week).agg(F.sum("quantity").alias("units"))
+        clean_strict(lines, "invoice_date", "stock_code")
+        .groupBy("stock_code", week)
+        .agg(F.sum("quantity").alias("units"))
     )
     weights = blend_weights(_error_products(weekly.where("week < 0"), weeks))
     forecast = " + ".join(f"{weight!r}D * {_units(-span, 0)} / {span}" for weight, span in zip(weights, SPANS))

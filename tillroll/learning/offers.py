@@ -59,7 +59,8 @@ def product_offers(lines: DataFrame, cutoff: date, offers: int = 10, groups: int
 
 def _members(purchases: DataFrame, taste: str) -> Lookup:
     """Each customer's number of products, and the group that the aggregate ``taste`` chooses."""
-    return Lookup(purchases.groupBy("customer_id").agg(F.count("*").alias("products"), F.expr(f"int({taste}) AS taste")))
+    chosen = F.expr(taste).cast("int").alias("taste")
+    return Lookup(purchases.groupBy("customer_id").agg(F.count("*").alias("products"), chosen))
 
 
 def _tastes(purchases: DataFrame, groups: int) -> tuple[Lookup, list[str]]:

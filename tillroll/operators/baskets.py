@@ -36,12 +36,11 @@ class Baskets:
             ),
         )
         self.count: int = measured["count"]
+        self._lines: int = self._items.measured["lines"] or 1
         numbered = self._items.select("item", "id").attach(contents, ["item"], "inner").drop("item")
         self._oversized: DataFrame | None = None
         if self.count and measured["largest"] > block_items:
-            oversized = Lookup(sizes.where(F.col("lines") > block_items))
-            self._oversized = materialize(oversized.attach(numbered, ["basket"], "inner").distinct())
-            numbered = oversized.attach(numbered, ["basket"], "anti")
+            numbered, self._oversized = _split_off_oversized(numbered, sizes, block_items)
         self._ordinary = materialize(_gather(numbered, "basket").select("ids"))
 
     def with_names(self, frame: DataFrame, column: str) -> DataFrame:
@@ -68,15 +67,11 @@ class Baskets:
         largest. A frequent pair still meets in the smallest basket that it shares, and the baskets that it
         sat out are then looked up for it.
         """
-        counts = self._count_stripes()
-        if self._oversized is None:
-            counts = counts.where(f"parts > 1 OR baskets >= {min_baskets}")
-        else:
-            largest_first = best_first("-lines", "basket")
-            sat_out = top_n_per_group(self._oversized, ["id"], largest_first, min_baskets - 1, "place")
-            taking_part = self._oversized.join(sat_out.select("basket", "id"), ["basket", "id"], "anti")
-            met = counts.drop("parts").union(_pairs_by_block(materialize(taking_part), self._block_items))
-            candidates = materialize(_add_up(met))
+        counts = self._count_stripes(min_baskets)
+        if self._oversized is not None:
+            sat_out = top_n_per_group(self._oversized, ["id"], best_first("-size", "basket"), min_baskets - 1, "place")
+            taking_part = materialize(self._oversized.join(sat_out, ["basket", "id"], "anti"))
+            candidates = materialize(_add_up(counts.union(_pairs_by_block(taking_part, self._block_items))))
             counts = candidates.union(_missed_meetings(candidates, self._oversized, sat_out))
         return _add_up(counts).where(F.col("baskets") >= min_baskets)
 
@@ -115,24 +110,42 @@ class Baskets:
         named = self.with_names(members, "item").groupBy("members", "baskets")
         return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
 
-    def _count_stripes(self) -> DataFrame:
-        all_parts = PARTS_PER_TASK * shuffle_partitions(self._ordinary.sparkSession)
-        parts = self._items.select("id", f"ceil(lines * {all_parts} / {self._items.measured['lines'] or 1}) AS parts")
+    def _count_stripes(self, min_baskets: int) -> DataFrame:
+        """Partial counts of pairs in the ordinary baskets, without those that are certain to stay too low."""
+        parts_per_line = PARTS_PER_TASK * shuffle_partitions(self._ordinary.sparkSession) / self._lines
         stripes = _each_item(self._ordinary).where("place + 1 < size(ids)").selectExpr("id", f"{_LATER_IDS} AS ids")
-        stripes = parts.attach(stripes, ["id"], "inner").withColumn(
-            "part", F.expr("IF(parts > 1, pmod(xxhash64(spark_partition_id(), ids), parts), 0)")
+        stripes = self._items.select("id", f"ceil(lines * {parts_per_line!r}D) AS parts").attach(stripes, ["id"])
+        elsewhere = "0"
+        if self._oversized is not None:
+            stripes = Lookup(self._oversized.groupBy("id").count()).attach(stripes, ["id"])
+            elsewhere = "coalesce(count, 0)"
+        stripes = stripes.selectExpr(
+            "id",
+            "ids",
+            "IF(parts > 1, pmod(xxhash64(spark_partition_id(), ids), parts), 0) AS part",
+            f"IF(parts > 1, 1, {min_baskets} - {elsewhere}) AS needed",
         )
         # Sorting brings an item's counters together, which keeps the aggregation within the processor's cache.
         return (
             spread_by(stripes, "id", "part")
             .sortWithinPartitions("id")
             .withColumn("other", F.explode("ids"))
-            .groupBy("id", "other", "parts", "part")
+            .groupBy("id", "other", "part", "needed")
             .agg(F.count("*").alias("baskets"))
-            .drop("part")
+            .where("baskets >= needed")
+            .drop("part", "needed")
         )
 
 
+def _split_off_oversized(numbered: DataFrame, lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of baskets with up to ``limit`` different items, and those of any others with their ``size``."""
+    long = Lookup(lines.where(F.col("lines") > limit).select("basket"))
+    contents = materialize(long.attach(numbered, ["basket"], "semi").distinct())
+    oversized = Lookup(contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > limit))
+    ordinary = long.attach(numbered, ["basket"], "anti").union(oversized.attach(contents, ["basket"], "anti"))
+    return ordinary, materialize(oversized.attach(contents, ["basket"], "inner")) if oversized.rows else None
+
+
 def _gather(numbered: DataFrame, *keys: str) -> DataFrame:
     return spread_by(numbered, *keys).groupBy(*keys).agg(F.sort_array(F.collect_set("id")).alias("ids"))
 

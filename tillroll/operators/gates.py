@@ -45,7 +45,7 @@ def line_gate_counts(among: Column) -> list[Column]:
 
 
 def enforce_line_gate(counts: Mapping[str, int], stage: str) -> None:
-    """Judge :func:`line_gate_counts`: no rows and values at or below zero fail, nulls only warn."""
+    """Act on :func:`line_gate_counts`: no rows and values at or below zero fail, nulls only warn."""
     check_row_count(counts["row_count"], stage)
     nulls = {name: counts[f"null_{name}"] for name in GATED_COLUMNS if counts[f"null_{name}"]}
     if nulls:

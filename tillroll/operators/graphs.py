@@ -4,11 +4,11 @@ Every iteration is stored in the shared folder, so plans stay short and a lost e
 at most. Only counts and sums leave the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup
-from tillroll.operators.skew import SALT, salt_count, spread_by, with_salt
+from tillroll.operators.skew import SALT, Salting, spread_by
 from tillroll.workspace import materialize
 
 _HOPS_PER_JOB = 3
@@ -72,15 +72,15 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     if nodes.is_small:
         return _solve(nodes.frame, arcs, None, damping, tolerance)
     # The arcs are laid out once, with hubs split, so that each pass shuffles only per-node values.
-    salts = salt_count(arcs, ["node"])
-    laid_out = spread_by(with_salt(arcs, salts), "node", SALT).sortWithinPartitions("node", SALT).persist()
+    salting = Salting(arcs, ["node"])
+    laid_out = spread_by(salting.split(arcs), "node", SALT).sortWithinPartitions("node", SALT).persist()
     try:
-        return _solve(nodes.frame, laid_out, salts, damping, tolerance)
+        return _solve(nodes.frame, laid_out, salting, damping, tolerance)
     finally:
         laid_out.unpersist()
 
 
-def _solve(nodes: DataFrame, arcs: DataFrame, salts: Column | None, damping: float, tolerance: float) -> DataFrame:
+def _solve(nodes: DataFrame, arcs: DataFrame, salting: Salting | None, damping: float, tolerance: float) -> DataFrame:
     """Conjugate gradients. An ``image`` is the system's left-hand side applied to a vector of levels."""
     constants = ("node", "degree", "strength")
     start = ("0D AS level", f"{1 - damping!r}D AS residual", "0D AS image", "0D AS course", "0D AS course_image")
@@ -98,12 +98,13 @@ def _solve(nodes: DataFrame, arcs: DataFrame, salts: Column | None, damping: flo
         )
         inflow = (
             moved.select("node", "residual / strength AS share")
-            .attach(arcs, ["node"], "inner", salts=salts)
+            .attach(arcs, ["node"], "inner", salting=salting)
             .groupBy(F.col("other").alias("node"))
             .agg(F.expr("sum(weight * share) AS inflow"))
         )
+        image = F.expr(f"residual - {damping!r}D * inflow")
         state = Lookup(
-            moved.frame.join(inflow, "node").selectExpr("* EXCEPT (inflow)", f"residual - {damping!r}D * inflow AS image"),
+            moved.frame.join(inflow, "node").withColumn("image", image).drop("inflow"),
             norm=F.expr("sum(residual * residual / strength)"),
             curvature=F.expr("sum(image * residual / strength)"),
             worst=F.expr("coalesce(max(abs(residual)), 0D)"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillroll.operators.skew import SALT, salt_count, with_every_salt, with_salt
+from tillroll.operators.skew import SALT, Salting
 from tillroll.workspace import materialize_measured
 
 # Spark applies its broadcast threshold to compressed files, whereas lookups are measured uncompressed.
@@ -52,18 +52,18 @@ class Lookup:
         *,
         condition: Column | None = None,
         nulls_match: bool = False,
-        salts: Column | None = None,
+        salting: Salting | None = None,
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equal ``keys`` and an optional further ``condition``.
 
-        ``how`` is inner, left, semi or anti. Pass ``salts`` if the facts have been salted with it already.
+        ``how`` is inner, left, semi or anti. Pass ``salting`` if it has already split the facts.
         """
         lookup, is_small = self.frame, self.is_small
         if not is_small:
-            if salts is None:
-                salts = salt_count(facts, keys)
-                facts = with_salt(facts, salts)
-            lookup, keys = with_every_salt(lookup, salts), [*keys, SALT]
+            if salting is None:
+                salting = Salting(facts, keys)
+                facts = salting.split(facts)
+            lookup, keys = salting.replicate(lookup), [*keys, SALT]
         theirs = {key: f"_lookup_{key}" for key in keys}
         lookup = lookup.withColumnsRenamed(theirs)
         equals = "<=>" if nulls_match else "="

@@ -48,7 +48,7 @@ def rank_products(revenue: DataFrame) -> DataFrame:
 def top_products(lines: DataFrame, strict: bool) -> DataFrame:
     """Each country's five best products with its customer tier.
 
-    The strict flow rounds revenue before it ranks and calls ungraded countries ``Unknown``; the basic flow
+    The strict flow ranks by revenue in whole cents and calls ungraded countries ``Unknown``; the basic flow
     does neither.
     """
     tier = customer_tier(UNKNOWN_TIER if strict else None).alias("customer_tier")

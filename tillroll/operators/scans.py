@@ -5,7 +5,8 @@ instead, so a large group spans many tasks. Every range runs its own window, and
 group's state across the cuts. Only the first and last group of a range can cross a cut, so that summary has
 at most two rows per range, which is what makes it safe to broadcast.
 
-``order`` is always ascending with nulls first; negate a number to run from the top.
+``order`` is always ascending with nulls first; negate a number to run from the top. Identical rows cannot
+be cut apart, so count them first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -75,10 +76,10 @@ def exact_quantiles(
 
 
 def _cut_into_ranges(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    # The partition of origin lets a cut fall among tied rows. Storing the result pins the sampled cuts, so
+    # The hash lets a cut fall among rows that tie in the order. Storing the result pins the sampled cuts, so
     # that the summaries and the windows see the same ranges.
-    spread = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
-    return materialize(spread.withColumn(_RANGE, F.spark_partition_id()).drop("_origin"))
+    ranged = frame.repartitionByRange(*keys, *order, F.xxhash64(*frame.columns))
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _across_ranges(keys: Sequence[str]) -> WindowSpec:

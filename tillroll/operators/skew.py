@@ -56,31 +56,36 @@ def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> D
     return with_total.where("NOT is_total").drop("is_total")
 
 
-def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """Into how many parts a row's key must be split so that no part outweighs an average task.
+class Salting:
+    """The hot keys of a table, each with the number of parts that bring it below an average task.
 
-    The hot keys enter the expression as literals, so both sides of a join agree on them whatever is retried.
+    They are found once and enter both sides of a join as literals, so the sides agree whatever is retried.
     """
-    key_hash = F.xxhash64(*keys)
-    all_parts = PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    commonest = commonest_values(facts, key_hash, _SALTED_KEYS, tracked=1000).collect()
-    parts = {row.value: math.ceil(all_parts * row.estimate / row.total) for row in commonest}
-    hot = ", ".join(f"{item}L, {count}L" for item, count in parts.items() if count > 1)
-    return F.coalesce(F.try_element_at(F.expr(f"map({hot})"), key_hash), F.lit(1)) if hot else F.lit(1)
 
-
-def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
-    """Send every row to one of its key's parts.
-
-    The salt depends on the row and its partition but not on row order, so a retried task repeats it, and
-    identical rows from different partitions are still spread.
-    """
-    return facts.withColumn(SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
-
-
-def with_every_salt(lookup: DataFrame, salts: Column) -> DataFrame:
-    """Copy every row to each of its key's parts."""
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self._key_hash = F.xxhash64(*keys)
+        all_parts = PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+        commonest = commonest_values(facts, self._key_hash, _SALTED_KEYS, tracked=1000).collect()
+        parts = {row.value: math.ceil(all_parts * row.estimate / row.total) for row in commonest}
+        self._parts = {key: count for key, count in parts.items() if count > 1}
+
+    def split(self, facts: DataFrame) -> DataFrame:
+        """Deal each key's rows, identical ones included, to its parts in the column ``SALT``.
+
+        The rows are first put in a fixed order within their partition. A retried task may receive them in
+        another, and would otherwise deal them differently and so lose some and double others.
+        """
+        in_order = facts.sortWithinPartitions(F.xxhash64(*facts.columns), *facts.columns) if self._parts else facts
+        return in_order.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._part_count()))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy every row to each of its key's parts."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
+
+    def _part_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}L" for key, count in self._parts.items())
+        parts = F.expr(f"CAST(map({entries}) AS map<bigint, bigint>)")
+        return F.coalesce(F.try_element_at(parts, self._key_hash), F.lit(1))
 
 
 def repeat_rows(frame: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:

@@ -33,5 +33,6 @@ def pass_distinct_lines(landing: Landing, output: str) -> DataFrame:
             unseen = unseen.alias("landed").join(seen.alias("seen"), same_line, "anti")
         table.append(unseen, ["sale_month"], batch=batch)
 
-    landing.feed(landing.lines().select(*LINE_TYPES, month_start("invoice_date").alias("sale_month")), table, append_unseen)
+    lines = landing.lines().select(*LINE_TYPES, month_start("invoice_date").alias("sale_month"))
+    landing.feed(lines, table, append_unseen)
     return table.read().drop("sale_month")

@@ -55,9 +55,8 @@ def _slot(time: str) -> Column:
 
 def _activity(sales: DataFrame) -> DataFrame:
     """All that sessions need to remember of sales: their totals per customer, slot and invoice."""
-    return sales.groupBy(
-        "customer_id", _slot("invoice_date").alias("slot"), "invoice_no", month_start("invoice_date").alias("sale_month")
-    ).agg(
+    slotted = sales.withColumns({"slot": _slot("invoice_date"), "sale_month": month_start("invoice_date")})
+    return slotted.groupBy(*_SLOT_KEY, "invoice_no", "sale_month").agg(
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"),
         F.count("*").alias("line_count"),

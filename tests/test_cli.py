@@ -32,7 +32,7 @@ CALLS = [
     "load-table {customers} {out} customers",
     "build-warehouse {data}/product_loads.parquet {customers} {out} --match exact",
     "snapshot {customers} {out} --strategy values",
-    "merge-metrics {lines} {out}",
+    "merge-metrics {lines} {out}-table; show {out}-table --output {out}",
     "build-daily-revenue {lines} {out}; backfill-daily-revenue {lines} {out} 2024-05-01 2024-05-31",
     "run-to-documents {data}/order_csv.parquet {out}-runs {out} monday",
     "run-to-warehouse {data}/order_csv.parquet {out}-runs {out} monday",

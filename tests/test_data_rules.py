@@ -5,8 +5,8 @@ from tests.support import frame, line, rows_of
 from tillroll.errors import DataQualityError
 from tillroll.functions.money import line_total
 from tillroll.operators import gates, rules
+from tillroll.plans.model_tests import assert_models_pass, model_test_results
 from tillroll.quality.lines import gate_report
-from tillroll.quality.model_tests import assert_models_pass, model_test_results
 
 PRODUCTS = "country string, total_revenue decimal(18,4), product_rank int"
 CUSTOMERS = "customer_id bigint, country string, monetary decimal(18,4), frequency bigint"

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillroll.session import session_settings, side_by_side
-from tillroll.workspace import materialize, shared_folder
+from tillroll.workspace import materialize, new_workspace, scratch, shared_folder
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -12,6 +12,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_block_frees_only_what_was_made_inside_it(spark):
+    before = new_workspace(spark, "before")
+    with scratch():
+        inside = [new_workspace(spark, "inside"), *side_by_side(spark, lambda: new_workspace(spark, "beside"))]
+        assert all(Path(folder).is_dir() for folder in inside)
+    assert [Path(folder).exists() for folder in (before, *inside)] == [True, False, False]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

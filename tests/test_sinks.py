@@ -3,15 +3,18 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows_of, write_parquet
 from tillroll.errors import ConcurrentWriteError, DataQualityError
 from tillroll.plans import loads
 from tillroll.sinks.documents import DocumentCollection, DocumentCounts
-from tillroll.sinks.keyed import KeyedTable
+from tillroll.sinks.keyed import KeyedTable, read_stored
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import Warehouse
 
+DATED = "load_date date, n int"
+
 
 @pytest.fixture
 def failing(spark):
@@ -54,7 +57,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, tmp_path):
         table.upsert(rows, batch, frame(spark, "key string", [(key,) for key in removed]))
         expected = {key: value for key, value in expected.items() if key not in removed}
         expected |= dict.fromkeys(written, batch)
-        assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert sorted(rows_of(read_stored(spark, str(tmp_path))), key=str) == sorted(expected.items(), key=str)
         assert len(table.version.folders) <= 2
 
 
@@ -102,7 +105,7 @@ def test_a_load_reads_all_files_warns_at_ten_rows_and_fails_at_none(spark, tmp_p
 
 def test_dated_loads_leave_the_latest_in_the_table_however_often_they_run(spark, tmp_path):
     rows = [("2024-03-01", 2), ("2024-02-01", 1), ("2024-03-01", 2), ("2024-03-01", None)]
-    warehouse, source = Warehouse.temporary(spark), write_parquet(tmp_path / "all", "load_date date, n int", rows)
+    warehouse, source = Warehouse.temporary(spark), write_parquet(tmp_path / "all", DATED, rows)
     for _ in range(2):
         loads.load_table_by_date(warehouse, source, "numbers")
         assert rows_of(warehouse.table("numbers")) == [(date(2024, 3, 1), n) for n in (2, 2, None)]
@@ -117,7 +120,7 @@ def test_documents_read_back_as_the_rows_that_they_were(spark, tmp_path):
         country=None,
     )
     rows, collection = frame(spark, "order_lines", [awkward] * 2), DocumentCollection(spark, str(tmp_path))
-    collection.append(rows)
+    collection.append(rows, F.lit("day"))
     assert rows_of(collection.read(rows.schema)) == rows_of(rows)
     documents = [text for file in tmp_path.glob("*/part-*") for text in file.read_bytes().splitlines()]
     assert [list(json.loads(document)) for document in documents] == [rows.columns] * 2
@@ -131,12 +134,21 @@ def test_appends_add_up_unless_they_repeat_a_named_batch(spark, tmp_path):
         loads.append_documents(spark, source, collection, "../elsewhere")
 
 
+def test_a_later_load_leaves_the_documents_of_earlier_ones_untouched(spark, tmp_path):
+    rows, collection = [("2024-02-01", 1), ("2024-03-01", 2), ("2024-03-01", 2)], tmp_path / "collection"
+    loads.append_documents(spark, write_parquet(tmp_path / "first", DATED, rows[:1]), str(collection), "stores")
+    earlier = {file: file.read_bytes() for file in collection.glob("*/part-*")}
+    counts = loads.append_documents(spark, write_parquet(tmp_path / "all", DATED, rows), str(collection), "stores")
+    assert counts.total == 3 and len(list(collection.iterdir())) == 2
+    assert earlier and all(file.read_bytes() == content for file, content in earlier.items())
+
+
 def test_empty_and_failed_appends_add_nothing(spark, tmp_path, failing):
     path = tmp_path / "collection"
     assert loads.append_documents(spark, write_parquet(tmp_path / "rows", "n int", []), str(path)).total == 0
     assert not path.exists()
     collection = DocumentCollection(spark, str(path))
     with pytest.raises(PySparkException, match="stopped"):
-        collection.append(failing, "day")
+        collection.append(failing, F.lit("day"))
     assert collection.read("id bigint").count() == 0
-    assert collection.counts(collection.append(spark.range(4), "day")) == DocumentCounts(4, 4)
+    assert collection.counts(collection.append(spark.range(4), F.lit("day"))) == DocumentCounts(4, 4)

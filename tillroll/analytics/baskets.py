@@ -4,7 +4,6 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.cleaning import clean_strict

@@ -20,11 +20,12 @@ from tillroll.learning import queries as learning_queries
 from tillroll.operators.countries import CountryMatch
 from tillroll.plans import daily, history, incremental, ingest, loads, staging, transform, warehouse_build
 from tillroll.plans import queries as plan_queries
-from tillroll.quality import model_tests
+from tillroll.plans.model_tests import assert_models_pass
 from tillroll.quality import queries as quality_queries
 from tillroll.session import build_session
+from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.sinks.warehouse import DEFAULT_DATABASE, Warehouse
 from tillroll.sources.lookups import read_country_tiers
 from tillroll.sources.tables import read_lines, read_parquet
 from tillroll.streaming import cancellations, sessions, totals
@@ -55,7 +56,21 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     known = named_queries()
     if name not in known:
         raise SystemExit(f"Unknown query {name}. Choose from: {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
+    _hand_out(known[name](spark, data_dir), output, rows)
+
+
+def show(
+    spark: SparkSession,
+    table: str,
+    file_format: Literal["parquet", "json"] = "parquet",
+    output: str | None = None,
+    rows: int = 20,
+) -> None:
+    """Show the first rows of a warehouse table, history or stream result, or copy it to a new Parquet folder."""
+    _hand_out(read_stored(spark, table, file_format), output, rows)
+
+
+def _hand_out(result: DataFrame, output: str | None, rows: int) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -67,9 +82,9 @@ def upsert_documents(spark: SparkSession, source: str, collection: str) -> None:
     loads.upsert_customer_documents(read_parquet(spark, source), collection)
 
 
-def load_table(spark: SparkSession, source: str, warehouse: str, name: str) -> None:
+def load_table(spark: SparkSession, source: str, warehouse: str, name: str, database: str = DEFAULT_DATABASE) -> None:
     """Replace a warehouse table with delivered Parquet files."""
-    loads.load_table(Warehouse(spark, warehouse), source, name)
+    loads.load_table(Warehouse(spark, warehouse, database), source, name)
 
 
 def build_warehouse(
@@ -79,15 +94,16 @@ def build_warehouse(
     warehouse: str,
     lookup: str | None = None,
     match: CountryMatch = "normalized",
+    database: str = DEFAULT_DATABASE,
 ) -> None:
     """Build lookup, staging, history, tests and marts from the loads that have not been built yet."""
     sources = read_parquet(spark, product_loads), read_parquet(spark, customer_loads)
-    warehouse_build.build_warehouse(Warehouse(spark, warehouse), *sources, lookup, match)
+    warehouse_build.build_warehouse(Warehouse(spark, warehouse, database), *sources, lookup, match)
 
 
 def check_models(spark: SparkSession, products: str, customers: str) -> None:
     """Run only the 15 data tests on a product and a customer source, and fail if any of them does."""
-    model_tests.assert_models_pass(
+    assert_models_pass(
         staging.stage_products(read_parquet(spark, products)),
         staging.stage_customers(read_parquet(spark, customers)),
     )
@@ -116,9 +132,11 @@ def backfill_daily_revenue(spark: SparkSession, source: str, output: str, first:
     incremental.backfill_daily_revenue(read_lines(spark, source), output, first, last)
 
 
-def run_to_warehouse(spark: SparkSession, source: str, output: str, warehouse: str, run_id: str) -> None:
+def run_to_warehouse(
+    spark: SparkSession, source: str, output: str, warehouse: str, run_id: str, database: str = DEFAULT_DATABASE
+) -> None:
     """Run or resume the strict flow, from order CSV files to the two warehouse source tables."""
-    daily.run_to_warehouse(Warehouse(spark, warehouse), source, output, run_id)
+    daily.run_to_warehouse(Warehouse(spark, warehouse, database), source, output, run_id)
 
 
 def run_to_marts(
@@ -129,9 +147,10 @@ def run_to_marts(
     run_id: str,
     lookup: str | None = None,
     match: CountryMatch = "normalized",
+    database: str = DEFAULT_DATABASE,
 ) -> None:
     """Run or resume the strict flow, from order CSV files all the way to the country marts."""
-    daily.run_to_marts(Warehouse(spark, warehouse), source, output, run_id, lookup, match)
+    daily.run_to_marts(Warehouse(spark, warehouse, database), source, output, run_id, lookup, match)
 
 
 def sketch_customers(spark: SparkSession, source: str, output: str) -> None:
@@ -169,6 +188,7 @@ def stream(
 
 COMMANDS: tuple[Callable[..., Any], ...] = (
     query,
+    show,
     ingest.ingest_basic,
     ingest.ingest_strict,
     ingest.quarantine_rejects,

@@ -99,13 +99,19 @@ def reveal(spark: SparkSession, draft: str, path: str) -> None:
         raise ConcurrentWriteError(f"Another writer already created {path}")
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder that is removed again when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. It is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}_{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,6 +1,6 @@
 """Declared data tests. Any number of them is evaluated in one pass over a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,20 +79,23 @@ def list_failures(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.where(breaks_any).select("*", F.inline(F.array_compact(F.array(*failures))))
 
 
-def count_failures(
-    frame: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (), groups: DataFrame | None = None
-) -> DataFrame:
-    """One row per group and rule, with the number of ``failures`` and whether it ``passed``.
+def count_failures(models: Mapping[str, tuple[DataFrame, Sequence[Rule]]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, named table and rule, with the number of ``failures`` and whether it ``passed``.
 
-    ``groups`` may list further values of ``by``; those without rows pass every rule.
+    A group that only some of the tables have passes the rules of the others.
     """
-    numbered = {f"_failures_{number}": rule for number, rule in enumerate(rules)}
-    flags = [rule.broken.alias(name) for name, rule in numbered.items() if rule.broken is not None]
-    parts = [frame.select(*by, *flags)] + ([] if groups is None else [groups])
-    for name, rule in numbered.items():
-        if rule.broken is None:
-            parts.append(offenders(frame, rule, by).select(*by, F.lit(True).alias(name)))
+    parts, results = [], []
+    for model, (frame, rules) in models.items():
+        flags = []
+        for rule in rules:
+            flag = f"_breaks_{len(results)}"
+            if rule.broken is None:
+                parts.append(offenders(frame, rule, by).select(*by, F.lit(True).alias(flag)))
+            else:
+                flags.append(rule.broken.alias(flag))
+            labels = [F.lit(model).alias("model_name"), *rule.labels()]
+            results.append(F.struct(*labels, F.count_if(flag).alias("failures")))
+        parts.append(frame.select(*by, *flags))
     flagged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    counts = flagged.groupBy(*by).agg(*(F.count_if(name).alias(name) for name in numbered))
-    results = [F.struct(*rule.labels(), F.col(name).alias("failures")) for name, rule in numbered.items()]
-    return counts.select(*by, F.inline(F.array(*results))).withColumn("passed", F.expr("failures = 0"))
+    counted = flagged.groupBy(*by).agg(F.array(*results).alias("results"))
+    return counted.select(*by, F.inline("results")).withColumn("passed", F.expr("failures = 0"))

@@ -15,10 +15,10 @@ from tillroll.operators.countries import CountryMatch
 from tillroll.plans.ingest import ingest_basic, ingest_strict
 from tillroll.plans.loads import append_documents, load_table
 from tillroll.plans.marts import COUNTRY_TIER_ANALYSIS
+from tillroll.plans.model_tests import model_test_results
 from tillroll.plans.staging import STAGED_CUSTOMERS, STAGED_PRODUCTS
 from tillroll.plans.transform import store_customer_metrics, store_top_products, transform_strict
 from tillroll.plans.warehouse_build import TEST_RESULTS, build_base_models, build_marts
-from tillroll.quality.model_tests import model_test_results
 from tillroll.session import side_by_side
 from tillroll.sinks.documents import DocumentCounts
 from tillroll.sinks.warehouse import Warehouse

@@ -11,7 +11,7 @@ from tillroll.operators.cleaning import clean_strict, present
 from tillroll.operators.joins import Lookup
 from tillroll.operators.metrics import ACCOUNT_KEY
 from tillroll.operators.scd2 import merge_by_timestamp, merge_by_values, open_versions, valid_at, versions_at
-from tillroll.plans.loads import loads_not_in, progress
+from tillroll.plans.progress import loads_not_in, progress
 from tillroll.plans.staging import best_account_rows, best_customer_rows, load_key
 from tillroll.sinks.versioned import VersionedTable
 

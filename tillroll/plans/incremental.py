@@ -14,7 +14,7 @@ from tillroll.operators.joins import Lookup
 from tillroll.operators.metrics import ACCOUNT_KEY
 from tillroll.sinks.parquet import replace_parquet, replace_partitions
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +86,7 @@ def late_sale_dates(lines: DataFrame) -> tuple[date, date] | None:
     return None if first is None else (first, last)
 
 
+@scratch()
 def backfill_daily_revenue(lines: DataFrame, output: str, first: date, last: date) -> DataFrame:
     """Restate the days from ``first`` to ``last`` from all their sales, and return the table.
 

@@ -20,7 +20,7 @@ from tillroll.sources.order_records import (
     well_formed_lines,
     with_decoded_escapes,
 )
-from tillroll.workspace import materialize, observed
+from tillroll.workspace import materialize, observed, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ class Ingested:
     kept: int
 
 
+@scratch()
 def ingest_basic(spark: SparkSession, source: str, output: str, quarantine: str) -> Ingested:
     """Read order CSV files, drop guests' lines and returns, and replace the cleaned lines at ``output``.
 
@@ -50,6 +51,7 @@ def ingest_basic(spark: SparkSession, source: str, output: str, quarantine: str)
     return Ingested(stored, counts["records"], counts["rejected"], counts["row_count"])
 
 
+@scratch()
 def ingest_strict(spark: SparkSession, source: str, output: str, quarantine: str) -> Ingested:
     """Read order CSV files with backslash escapes, and replace the validated sales at ``output``.
 
@@ -65,6 +67,7 @@ def ingest_strict(spark: SparkSession, source: str, output: str, quarantine: str
     return Ingested(replace_parquet(sales, output), counts["records"], counts["rejected"], counts["row_count"])
 
 
+@scratch()
 def quarantine_rejects(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Replace the content of ``quarantine`` with the records that cannot be typed, and return them."""
     require_apart(spark, source, quarantine)

@@ -1,35 +1,32 @@
 """Loading results into document collections and warehouse tables."""
 
-from datetime import date
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import DataQualityError
+from tillroll.filesystem import safe_name
 from tillroll.operators.calendar import load_dates
 from tillroll.operators.gates import EXPECTED_LOADED_ROWS, check_row_count
 from tillroll.operators.metrics import ACCOUNT_KEY
-from tillroll.plans.staging import best_account_rows
+from tillroll.plans.progress import loads_not_in, progress
+from tillroll.plans.staging import best_account_rows, load_key
 from tillroll.sinks.documents import DocumentCollection, DocumentCounts
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_parquet
 
 
-def loads_not_in(table: VersionedTable, loads: DataFrame) -> DataFrame:
-    """The rows of the loads that are later than the ``last_load`` a table has applied."""
-    last_load = table.notes.get("last_load")
-    return loads if last_load is None else loads.where(F.col("load_date") > F.lit(last_load).cast("date"))
-
-
-def append_documents(
-    spark: SparkSession, source: str, collection: str, batch: str | None = None
-) -> DocumentCounts:
+def append_documents(spark: SparkSession, source: str, collection: str, batch: str | None = None) -> DocumentCounts:
     """Append a Parquet result to a collection, one flat document per row, and count what is stored.
 
-    Without a ``batch`` name every call appends again.
+    A source with a ``load_date`` is appended load by load, in order. Every call appends again, unless it
+    repeats the ``batch`` name of an earlier one; then it only completes what that one left undone.
     """
-    documents = DocumentCollection(spark, collection)
-    return documents.counts(documents.append(read_parquet(spark, source), batch))
+    rows, documents = read_parquet(spark, source), DocumentCollection(spark, collection)
+    name = F.lit(safe_name(batch) if batch else uuid.uuid4().hex)
+    return documents.counts(documents.append(rows, F.concat_ws("_", *load_key(rows), name)))
 
 
 def upsert_customer_documents(loads: DataFrame, collection: str) -> DataFrame:
@@ -55,11 +52,6 @@ def upsert_customer_documents(loads: DataFrame, collection: str) -> DataFrame:
     return table.read()
 
 
-def progress(dates: list[date]) -> dict[str, str]:
-    """The note that a table has applied the given loads, for :func:`loads_not_in`."""
-    return {"last_load": dates[-1].isoformat()} if dates else {}
-
-
 def load_table(warehouse: Warehouse, source: str, name: str) -> int:
     """Replace a warehouse table's rows and schema with delivered Parquet files, and return the row count.
 
@@ -77,9 +69,11 @@ def load_table_by_date(warehouse: Warehouse, source: str, name: str) -> DataFram
     delivery, table = read_parquet(warehouse.spark, source), warehouse.versions(name)
     staged = table.stage(delivery.withColumn("load", F.col("load_date")), partition_by=["load"])
     loaded = table.read_folders([staged], delivery.schema)
-    counts = sorted(loaded.groupBy("load_date").count().collect())
-    check_row_count(len(counts), name)
-    for day, rows in counts:
+    counts = dict(loaded.groupBy("load_date").count().collect())
+    check_row_count(sum(counts.values()), name)
+    if None in counts:
+        raise DataQualityError(f"{name}: {counts[None]} rows have no load_date")
+    for day, rows in sorted(counts.items()):
         check_row_count(rows, f"{name} of {day}", EXPECTED_LOADED_ROWS)
         table.commit([f"{staged}/load={day}"], delivery.schema, rows=rows)
     warehouse.register(name)

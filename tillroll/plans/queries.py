@@ -19,7 +19,7 @@ from tillroll.session import side_by_side
 from tillroll.sinks.documents import DocumentCollection
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.workspace import new_output, new_workspace
 
 MID_YEAR = datetime(2024, 7, 1)
@@ -83,9 +83,10 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product and customer load adds to its document collection."""
 
     def load(name: str, source: str, amount: str) -> DataFrame:
-        rows, collection = read_table(spark, data_dir, source), DocumentCollection(spark, new_output(spark))
-        collection.append(rows)
-        return load_reports.describe_appends(collection.read(rows.schema), name, amount)
+        collection = new_output(spark)
+        loads.append_documents(spark, table_path(data_dir, source), collection)
+        documents = DocumentCollection(spark, collection).read(SCHEMAS[source])
+        return load_reports.describe_appends(documents, name, amount)
 
     return _for_both_sources(spark, load)
 

@@ -17,7 +17,7 @@ from tillroll.session import side_by_side
 from tillroll.sinks.parquet import replace_parquet
 from tillroll.sources.lookups import read_country_tiers
 from tillroll.sources.tables import read_lines
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import materialize_measured, scratch
 
 # How long the ranking waits for an ingestion that was started alongside it.
 INPUT_WAIT_SECONDS = 120
@@ -38,6 +38,7 @@ def store_customer_metrics(spark: SparkSession, source: str, output: str) -> Dat
     return _store_by_spend(customer_metrics(clean_basic(read_lines(spark, source))), output)
 
 
+@scratch()
 def transform_strict(
     spark: SparkSession, source: str, products_output: str, customers_output: str
 ) -> tuple[DataFrame, DataFrame]:

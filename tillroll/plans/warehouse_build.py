@@ -16,9 +16,9 @@ from tillroll.operators.calendar import load_dates
 from tillroll.operators.countries import CountryMatch
 from tillroll.plans import marts
 from tillroll.plans.history import CUSTOMER_SNAPSHOT, update_snapshot
-from tillroll.plans.loads import loads_not_in, progress
+from tillroll.plans.model_tests import model_test_results
+from tillroll.plans.progress import loads_not_in, progress
 from tillroll.plans.staging import STAGED_CUSTOMERS, STAGED_PRODUCTS, stage_customers, stage_products
-from tillroll.quality.model_tests import model_test_results
 from tillroll.session import side_by_side
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.lookups import read_country_tiers

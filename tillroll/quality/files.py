@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import field_value, split_fields
 from tillroll.functions.times import parse_timestamp
-from tillroll.operators.skew import use_all_cores
 
 # The header names without which a file cannot be cleaned, in the order in which they are reported.
 REQUIRED_HEADERS = ("CustomerID", "InvoiceDate", "Quantity", "UnitPrice")
@@ -38,7 +37,7 @@ def detect_schemas(records: DataFrame) -> DataFrame:
     Only records as wide as their header count. Values are counted per width first and matched to the header
     afterwards, so the records themselves are neither joined nor shuffled.
     """
-    fields = use_all_cores(records.where("record_no > 0")).withColumn("fields", split_fields("record_text"))
+    fields = records.where("record_no > 0").withColumn("fields", split_fields("record_text"))
     values = fields.selectExpr("file_name", "size(fields) AS width", "posexplode_outer(fields) AS (at, field)")
     kinds = values.withColumn("value", field_value(F.col("field"))).withColumn("kind", _kind(F.col("value")))
     counts = kinds.groupBy("file_name", "width", "at").agg(

@@ -13,7 +13,7 @@ from tillroll.operators.gates import EXPECTED_LINES, GATED_COLUMNS, line_gate_co
 from tillroll.operators.metrics import ACCOUNT_KEY
 from tillroll.workspace import materialize_measured
 
-# A weekday whose usual line count is below this is too thin to judge.
+# A weekday whose usual line count is below this is too thin for a verdict.
 SPARSE_BASELINE = 10
 
 

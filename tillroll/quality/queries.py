@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import reported
+from tillroll.plans.model_tests import model_test_results
 from tillroll.plans.staging import stage_customers, stage_products
-from tillroll.quality import files, lines, model_tests, profiles
+from tillroll.quality import files, lines, loads, profiles
 from tillroll.sources.order_records import read_records
 from tillroll.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 
@@ -13,19 +14,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the 15 data tests on the staged products and customers of every load."""
     products = stage_products(read_table(spark, data_dir, "product_loads"))
     customers = stage_customers(read_table(spark, data_dir, "customer_loads"))
-    return model_tests.model_test_results(products, customers)
+    return model_test_results(products, customers)
 
 
 def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that break a null, length or range rule."""
-    return model_tests.source_failures(
+    return loads.source_failures(
         read_table(spark, data_dir, "product_loads"), read_table(spark, data_dir, "customer_loads")
     )
 
 
 def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who repeat within a load, and the spend that staging discards for them."""
-    return reported(model_tests.duplicate_customer_keys(read_table(spark, data_dir, "customer_loads")))
+    return reported(loads.duplicate_customer_keys(read_table(spark, data_dir, "customer_loads")))
 
 
 def per_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,24 @@
 """Collections of flat JSON documents, in the line-per-document form that document stores import."""
 
 import logging
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.filesystem import exists, list_names, reveal, safe_name
+from tillroll.filesystem import TemporaryFolder, exists, list_names, reveal
 from tillroll.sinks.versioned import JSON_OPTIONS
 
 logger = logging.getLogger(__name__)
 
+_BATCH = "appended_as"
+
 
 @dataclass(frozen=True)
 class DocumentCounts:
-    """How many stored documents one batch holds, and how many the whole collection."""
+    """How many stored documents some batches hold, and how many the whole collection."""
 
     inserted: int
     total: int
@@ -29,19 +31,26 @@ class DocumentCollection:
         self.spark = spark
         self.path = path
 
-    def append(self, frame: DataFrame, batch: str | None = None) -> str:
-        """Add one document per row, and return the batch's name. An empty input writes nothing.
+    def append(self, frame: DataFrame, batch: Column) -> list[str]:
+        """Add one document per row to the batch that ``batch`` names, and return the batches' subfolders.
 
-        A batch appears whole or not at all. Naming it makes the call safe to repeat: a batch that is already
-        in the collection is left as it is.
+        All batches are written in one pass and then appear in order of their names, each whole or not at
+        all. One that the collection already holds is left as it is, so the call is safe to repeat. An empty
+        input writes nothing.
         """
-        batch = batch or uuid.uuid4().hex
-        folder = f"{self.path}/{_folder_name(batch)}"
-        if not exists(self.spark, folder) and not frame.isEmpty():
-            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            frame.write.options(**JSON_OPTIONS).json(draft)
-            reveal(self.spark, draft, folder)
-        return batch
+        if frame.isEmpty():
+            return []
+        draft = TemporaryFolder(self.spark, self.path, "_draft")
+        try:
+            writer = frame.withColumn(_BATCH, batch).write.partitionBy(_BATCH).options(**JSON_OPTIONS)
+            writer.mode("append").json(draft.path)
+            folders = list_names(self.spark, draft.path)
+            for name in folders:
+                if not exists(self.spark, f"{self.path}/{name}"):
+                    reveal(self.spark, f"{draft.path}/{name}", f"{self.path}/{name}")
+        finally:
+            draft.remove()
+        return folders
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The documents as rows."""
@@ -50,16 +59,12 @@ class DocumentCollection:
         reader = self.spark.read.schema(schema).options(**JSON_OPTIONS)
         return reader.json(self.path, mode="FAILFAST", recursiveFileLookup=True)
 
-    def counts(self, batch: str) -> DocumentCounts:
-        """Count the stored documents."""
+    def counts(self, folders: Sequence[str]) -> DocumentCounts:
+        """Count the stored documents, in the given subfolders and in all."""
         counts = DocumentCounts(0, 0)
         if list_names(self.spark, self.path):
             documents = self.spark.read.text(self.path, recursiveFileLookup=True)
-            in_batch = F.expr("split_part(_metadata.file_path, '/', -2)") == _folder_name(batch)
-            counts = DocumentCounts(*documents.agg(F.count_if(in_batch), F.count("*")).first())
+            is_inserted = F.expr("split_part(_metadata.file_path, '/', -2)").isin(*folders)
+            counts = DocumentCounts(*documents.agg(F.count_if(is_inserted), F.count("*")).first())
         logger.info("%s: %d documents inserted, %d in all", self.path, counts.inserted, counts.total)
         return counts
-
-
-def _folder_name(batch: str) -> str:
-    return f"batch-{safe_name(batch)}"

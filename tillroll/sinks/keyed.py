@@ -34,10 +34,11 @@ class KeyedTable(VersionedTable):
         if removed is not None:
             marks = removed.selectExpr(*self.keys, f"{batch}L AS _batch", "true AS _removed")
             changes = changes.unionByName(marks, allowMissingColumns=True)
+        notes = {"batch": batch, "keys": list(self.keys)}
         if len(self.version.folders) < self.max_folders:
-            self.append(changes, self.partition_by, batch=batch)
+            self.append(changes, self.partition_by, **notes)
         else:
-            self.replace(self._latest(changes.union(super().read())), self.partition_by, batch=batch)
+            self.replace(self._latest(changes.union(super().read())), self.partition_by, **notes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -47,3 +48,9 @@ class KeyedTable(VersionedTable):
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_best_row(rows, self.keys, best_first("-_batch", "_removed")).where("NOT _removed")
+
+
+def read_stored(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The current rows of a versioned table, keyed or not. This is safe while a job is writing to it."""
+    table = VersionedTable(spark, path, file_format)
+    return (KeyedTable(spark, path, table.notes["keys"]) if "keys" in table.notes else table).read()

@@ -13,6 +13,8 @@ from tillroll.workspace import new_workspace, observed
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_DATABASE = "retail"
+
 # Marks the catalog entries that a warehouse made, and may therefore repoint.
 _DESCRIPTION = "Published by tillroll"
 
@@ -24,7 +26,7 @@ class Warehouse:
     the earlier rows readable. The files are the record: a session with an empty catalog finds them again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str = "retail"):
+    def __init__(self, spark: SparkSession, path: str, database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.path = qualified(spark, path)
         self.database = database

@@ -1,12 +1,13 @@
 """Reading headered ISO-8859-1 CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.filesystem import first_data_file, require_path, starts_with
 from tillroll.functions.csv_fields import can_close_record, can_open_record, has_sound_quoting
 from tillroll.operators.joins import Lookup
 from tillroll.operators.scans import last_before, running_sums
+from tillroll.operators.skew import use_all_cores
 from tillroll.workspace import materialize
 
 ENCODING = "ISO-8859-1"
@@ -45,44 +46,52 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     task per file as soon as a quoted field may hold a line feed. Here files are split by size like any text,
     and only the few lines that belong to such records are shuffled to be put together again.
     """
-    lines = _numbered_lines(spark, path)
-    line_key = ["file_path", "line_no"]
-    candidates = Lookup(_lines_of_quoted_spans(lines)).attach(lines, line_key, "inner")
-    joined = materialize(
-        candidates.groupBy("file_path", F.col("first_line").alias("record_no"))
-        .agg(
-            F.max("line_no").alias("last_line"),
-            F.expr("listagg(text, '\\n') WITHIN GROUP (ORDER BY line_no)").alias("text"),
-        )
-        .where(has_sound_quoting(F.regexp_replace("text", r"\r\z", "")))
-    )
-    absorbed = Lookup(joined.selectExpr("file_path", "explode(sequence(record_no, last_line)) AS line_no"))
-    single = absorbed.attach(lines, line_key, "anti").withColumnRenamed("line_no", "record_no")
-    return single.unionByName(joined.drop("last_line")).select(
-        F.url_decode(F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))).alias(
-            "file_name"
-        ),
-        "record_no",
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
+    lines, has_open_quotes = _numbered_lines(spark, path)
+    records = _join_quoted_spans(lines) if has_open_quotes else lines
+    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return records.select(
+        F.url_decode(encoded_name).alias("file_name"),
+        F.col("line_no").alias("record_no"),
+        _without_carriage_return().alias("record_text"),
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _without_carriage_return() -> Column:
+    return F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """The lines with their numbers, and whether any has an odd number of quotes."""
     # One task reads a split from start to end, so row ids count its lines. They are stored to pin them.
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
-        )
+    decoded = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
     )
-    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("lines"), F.max("row_id").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shifts = Lookup(splits.select("file_path", "split", (lines_so_far - 1 - F.col("last")).alias("shift")))
-    return shifts.attach(lines, ["file_path", "split"]).selectExpr(
-        "file_path", "row_id + shift AS line_no", "text"
+    odd_quotes = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
+    lines = materialize(decoded.withColumn("odd_quotes", odd_quotes))
+    splits = lines.groupBy("file_path", "split").agg(
+        F.count("*").alias("lines"), F.max("row_id").alias("last_id"), F.bool_or("odd_quotes").alias("any_odd")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split")) - 1
+    shifts = Lookup(splits.withColumn("shift", last_line_no - F.col("last_id")), any_odd=F.bool_or("any_odd"))
+    shifted = shifts.select("file_path", "split", "shift").attach(use_all_cores(lines), ["file_path", "split"])
+    numbered = shifted.selectExpr("file_path", "row_id + shift AS line_no", "text", "odd_quotes")
+    return numbered, bool(shifts.measured["any_odd"])
+
+
+def _join_quoted_spans(lines: DataFrame) -> DataFrame:
+    """Replace the lines of each span by one record, unless that record's quoting would be broken."""
+    line_key = ["file_path", "line_no"]
+    candidates = Lookup(_lines_of_quoted_spans(lines)).attach(lines, line_key, "inner")
+    joined = materialize(
+        candidates.groupBy("file_path", "first_line")
+        .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY line_no) AS text"), F.max("line_no").alias("last"))
+        .where(has_sound_quoting(_without_carriage_return()))
     )
+    absorbed = Lookup(joined.selectExpr("file_path", "explode(sequence(first_line, last)) AS line_no"))
+    return absorbed.attach(lines, line_key, "anti").select(*line_key, "text").union(joined.drop("last"))
 
 
 def _lines_of_quoted_spans(lines: DataFrame) -> DataFrame:
@@ -91,8 +100,8 @@ def _lines_of_quoted_spans(lines: DataFrame) -> DataFrame:
     Only lines with an odd number of quotes can do either. Most of them settle by themselves whether a quote
     is open afterwards; one that reads both ways flips whatever came before it.
     """
-    text = F.regexp_replace("text", r"\r\z", "")
-    odd = lines.where("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""").select(
+    text = _without_carriage_return()
+    odd = lines.where("odd_quotes").select(
         "file_path", "line_no", can_open_record(text).alias("opens"), can_close_record(text).alias("closes")
     )
     counted = running_sums(materialize(odd), ["file_path"], ["line_no"], flips=F.expr("int(opens AND closes)"))

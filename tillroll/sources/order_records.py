@@ -23,7 +23,7 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     """
     if not holds_parquet(spark, source):
         return read_csv_records(spark, source)
-    archive = spark.read.schema(SCHEMAS["order_csv"]).parquet(source)
+    archive = use_all_cores(spark.read.schema(SCHEMAS["order_csv"]).parquet(source))
     return archive.select("file_name", "record_no", F.decode("raw_record", ENCODING).alias("record_text"))
 
 
@@ -33,7 +33,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` is null for a well-formed record. Otherwise it is ``fields`` for broken quoting or a wrong
     number of fields, or else names the first field that lacks its form, and ``record_text`` is kept.
     """
-    split = use_all_cores(records.where("record_no > 0")).withColumn("fields", split_fields("record_text"))
+    split = records.where("record_no > 0").withColumn("fields", split_fields("record_text"))
     texts = split.withColumns({name: field_value(F.get("fields", at)) for at, name in enumerate(LINE_TYPES)})
     parsers = {
         "quantity": _whole_number,

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.session import session_settings
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import SCHEMAS
+from tillroll.workspace import scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -58,6 +59,7 @@ class Landing:
         before recording it, and that note tells whether the table has it already.
         """
 
+        @scratch()
         def apply_once(rows: DataFrame, batch: int) -> None:
             if not has_batch(table, batch):
                 apply(rows, batch)

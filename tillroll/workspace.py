@@ -5,14 +5,19 @@ the lineage, survives the loss of any executor, and gives the optimizer true siz
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillroll.filesystem import new_temporary_folder
+from tillroll.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -25,8 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one. It lasts until the application ends."""
-    return new_temporary_folder(spark, shared_folder(spark), f"tillroll_{label}")
+    """A new folder in the shared one. It lasts to the end of a :func:`scratch` block, or else of the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"tillroll_{label}")
+    _made_in_block.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Free the intermediate tables made in a block or function as it ends. Its results must be stored elsewhere."""
+    folders: list[TemporaryFolder] = []
+    outer = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def new_output(spark: SparkSession) -> str:

@@ -12,6 +12,13 @@ import pyarrow.parquet as pq
 from tillroll.sources.tables import SCHEMAS
 from tillroll.specs import expand_sql
 
+# Makes small inputs take the paths of large ones: nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),

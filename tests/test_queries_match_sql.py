@@ -1,42 +1,48 @@
 """Every query with an exact result, against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, write_tables
 from tillroll.cli import named_queries
 from tillroll.errors import DataQualityError
+from tillroll.session import session_settings
 from tillroll.specs import load_sql, specified_queries
 
+QUERIES = named_queries()
 PACKAGES = ("plans", "quality", "analytics", "streaming")
 STATEMENTS = {name: load_sql(package, name) for package in PACKAGES for name in specified_queries(package)}
 
 # The jobs whose gates refuse an empty input.
 GATED = {"ingest_strict", "transform_strict", "load_warehouse_tables", "daily_warehouse_run", "csv_to_marts_run"}
 
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_tables, name):
-    assert_matches_sql(named_queries()[name](spark, small_tables), small_tables, STATEMENTS[name])
+CASES = [(name, kind) for kind in ("ordinary", "awkward") for name in STATEMENTS]
+CASES += [(name, "empty") for name in QUERIES]
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(named_queries()[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
+def check(spark, name, kind, tables):
+    with session_settings(spark, AS_IF_LARGE if kind == "awkward" else {}):
+        if kind == "empty" and name in GATED:
+            with pytest.raises(DataQualityError, match="no rows"):
+                QUERIES[name](spark, tables)
+        elif name in STATEMENTS:
+            assert_matches_sql(QUERIES[name](spark, tables), tables, STATEMENTS[name])
+        else:
+            assert QUERIES[name](spark, tables).collect() == []
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_on_empty_tables(spark, empty_tables, name):
-    query = named_queries()[name]
-    if name in GATED:
-        with pytest.raises(DataQualityError, match="no rows"):
-            query(spark, empty_tables)
-    elif name in STATEMENTS:
-        assert_matches_sql(query(spark, empty_tables), empty_tables, STATEMENTS[name])
-    else:
-        assert query(spark, empty_tables).collect() == []
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_tables, awkward_tables, tmp_path_factory):
+    """Run the selected cases a few at a time, each in its own session: on tables this small they mostly wait."""
+    empty_tables = write_tables(tmp_path_factory.mktemp("empty"))
+    tables = {"ordinary": small_tables, "awkward": awkward_tables, "empty": empty_tables}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, kind): pool.submit(check, spark.newSession(), name, kind, tables[kind]) for name, kind in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()

@@ -9,15 +9,23 @@ from tillroll.operators.baskets import Baskets
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.graphs import pagerank
 from tillroll.operators.joins import Lookup
+from tillroll.operators.skew import Salting
+from tillroll.session import side_by_side
+from tillroll.workspace import materialize
 
 
 def product_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
     baskets = _baskets(lines)
-    pairs, products = baskets.frequent_pairs(min_baskets), Lookup(baskets.item_counts())
+    counted, products = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(baskets.frequent_pairs(min_baskets)),
+        lambda: Lookup(baskets.item_counts()),
+    )
+    pairs = counted
     for side in ("id", "other"):
         described = products.select(f"id AS {side}", f"struct(item, baskets) AS {side}_product")
-        pairs = described.attach(pairs, [side], "inner")
+        pairs = described.attach(pairs, [side], "inner", salting=Salting(counted, [side]))
     in_code_order = pairs.selectExpr(
         "least(id_product, other_product) AS a", "greatest(id_product, other_product) AS b", "baskets"
     )

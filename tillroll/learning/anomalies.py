@@ -6,13 +6,16 @@ outlier cannot vouch for itself. Customers with few invoices borrow from their c
 from the whole business.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import clean_text
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
 from tillroll.operators.scans import running_sums
+from tillroll.operators.skew import Salting
 from tillroll.session import side_by_side
 from tillroll.workspace import materialize_measured
 
@@ -45,11 +48,12 @@ def unusual_invoices(lines: DataFrame) -> DataFrame:
         ),
         **{name: F.expr(f"avg({term})") for name, term in _moments().items()},
     )
-    by_country, by_customer = side_by_side(
-        lines.sparkSession, lambda: _sums(invoices, "country"), lambda: _sums(invoices, "customer_id")
-    )
+    narrowing = ("country", "customer_id")
+    sums = side_by_side(lines.sparkSession, *(partial(_sums, invoices, group) for group in narrowing))
     compared = invoices.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
-    compared = _refine(_refine(compared, by_country, "country"), by_customer, "customer_id")
+    for group, group_sums in zip(narrowing, sums):
+        joined = group_sums.attach(compared, [group], nulls_match=True, salting=Salting(invoices, [group]))
+        compared = joined.withColumns(_refined_moments()).select(*compared.columns)
     excesses = [
         f"""struct((ln({trait}) - mean_{trait})
                    / sqrt(greatest(square_{trait} - pow(mean_{trait}, 2), {_MIN_VARIANCE})) AS score,
@@ -73,10 +77,10 @@ def _sums(invoices: DataFrame, group: str) -> Lookup:
     return Lookup(invoices.groupBy(group).agg(F.count("*").alias("invoices"), *sums))
 
 
-def _refine(compared: DataFrame, sums: Lookup, group: str) -> DataFrame:
-    """Move each expected moment towards that of the other invoices in a narrower group."""
-    refined = {
-        name: F.expr(f"(sum_{name} - {term} + {_BORROWED_INVOICES} * {name}) / (invoices - 1 + {_BORROWED_INVOICES})")
+def _refined_moments() -> dict[str, Column]:
+    """Each expected moment, moved towards that of the other invoices in a narrower group's sums."""
+    weight = _BORROWED_INVOICES
+    return {
+        name: F.expr(f"(sum_{name} - {term} + {weight} * {name}) / (invoices - 1 + {weight})")
         for name, term in _moments().items()
     }
-    return sums.attach(compared, [group], "inner", nulls_match=True).withColumns(refined).select(*compared.columns)

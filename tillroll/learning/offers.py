@@ -17,7 +17,7 @@ from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import best_first, top_n_per_group
 from tillroll.operators.scans import running_sums
-from tillroll.operators.skew import repeat_rows
+from tillroll.operators.skew import Salting, repeat_rows
 from tillroll.workspace import materialize
 
 # The part of each group's taste that is overall popularity, so that no product is impossible in any group.
@@ -38,12 +38,13 @@ def product_offers(lines: DataFrame, cutoff: date, offers: int = 10, groups: int
         .groupBy("customer_id", "stock_code")
         .agg(F.count("*").alias("sales"))
     )
+    by_customer, by_product = Salting(purchases, ["customer_id"]), Salting(purchases, ["stock_code"])
     # Customers who share a most-bought product start out in the same group.
     members = _members(purchases, f"pmod(max(struct(sales, xxhash64(stock_code) AS draw)).draw, {groups})")
     for _ in range(passes):
-        weights, shares = _tastes(members.attach(purchases, ["customer_id"], "inner"), groups)
+        weights, shares = _tastes(members.attach(purchases, ["customer_id"], salting=by_customer), groups)
         logs = [f"bigint({_PRECISION} * ln({share})) AS fit_{group}" for group, share in enumerate(shares)]
-        fitted = weights.select("stock_code", *logs).attach(purchases, ["stock_code"], "inner")
+        fitted = weights.select("stock_code", *logs).attach(purchases, ["stock_code"], salting=by_product)
         fits = "array({})".format(", ".join(f"sum(fit_{group})" for group in range(groups)))
         members = _members(fitted, f"array_position({fits}, array_max({fits})) - 1")
 

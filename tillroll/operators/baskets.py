@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import best_first, top_n_per_group
-from tillroll.operators.skew import PARTS_PER_TASK, shuffle_partitions, spread_by
+from tillroll.operators.skew import PARTS_PER_TASK, Salting, shuffle_partitions, spread_by
 from tillroll.session import side_by_side
 from tillroll.workspace import materialize, materialize_measured
 
@@ -37,11 +37,11 @@ class Baskets:
         )
         self.count: int = measured["count"]
         self._lines: int = self._items.measured["lines"] or 1
-        numbered = self._items.select("item", "id").attach(contents, ["item"], "inner").drop("item")
-        self._oversized: DataFrame | None = None
+        numbers, ordinary, oversized = self._items.select("item", "id"), contents, None
         if self.count and measured["largest"] > block_items:
-            numbered, self._oversized = _split_off_oversized(numbered, sizes, block_items)
-        self._ordinary = materialize(_gather(numbered, "basket").select("ids"))
+            ordinary, oversized = _split_off_oversized(contents, sizes, block_items)
+        self._ordinary = materialize(_gather(numbers.attach(ordinary, ["item"]), "basket").select("ids"))
+        self._oversized = None if oversized is None else materialize(numbers.attach(oversized, ["item"]).drop("item"))
 
     def with_names(self, frame: DataFrame, column: str) -> DataFrame:
         """Replace the item numbers in a column by the items."""
@@ -88,14 +88,16 @@ class Baskets:
         if self._oversized is not None:
             baskets = baskets.union(_gather(self._oversized.where(is_common), "basket").select("ids"))
         occurrences = _each_item(baskets).where(is_common).selectExpr("id AS stem", f"{_LATER_IDS} AS ids")
-        stems, levels = self._items.select("id AS stem", "array(id) AS members"), []
+        stems, levels = self._items.frame.where(is_common).selectExpr("id AS stem", "array(id) AS members"), []
         while True:
             extended = _each_item(occurrences)
-            counts = extended.groupBy("stem", "id").agg(F.count("*").alias("baskets"))
             frequent = Lookup(
-                stems.attach(counts.where(F.col("baskets") >= min_baskets), ["stem"], "inner").withColumns(
-                    {"members": F.array_append("members", F.col("id")), "set_id": F.monotonically_increasing_id()}
-                )
+                extended.groupBy("stem", "id")
+                .agg(F.count("*").alias("baskets"))
+                .where(F.col("baskets") >= min_baskets)
+                .join(stems, "stem")
+                .withColumn("members", F.expr("array_append(members, id)"))
+                .withColumn("set_id", F.monotonically_increasing_id())
             )
             levels.append(frequent.frame)
             # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
@@ -105,7 +107,7 @@ class Baskets:
                 extended.where("place + 1 < size(ids)"), ["stem", "id"], "inner"
             )
             occurrences = materialize(survivors.selectExpr("set_id AS stem", f"{_LATER_IDS} AS ids"))
-            stems = frequent.select("set_id AS stem", "members")
+            stems = frequent.frame.selectExpr("set_id AS stem", "members")
         members = reduce(DataFrame.union, levels).selectExpr("members", "baskets", "explode(members) AS item")
         named = self.with_names(members, "item").groupBy("members", "baskets")
         return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
@@ -137,13 +139,13 @@ class Baskets:
         )
 
 
-def _split_off_oversized(numbered: DataFrame, lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def _split_off_oversized(contents: DataFrame, lines: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of baskets with up to ``limit`` different items, and those of any others with their ``size``."""
     long = Lookup(lines.where(F.col("lines") > limit).select("basket"))
-    contents = materialize(long.attach(numbered, ["basket"], "semi").distinct())
-    oversized = Lookup(contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > limit))
-    ordinary = long.attach(numbered, ["basket"], "anti").union(oversized.attach(contents, ["basket"], "anti"))
-    return ordinary, materialize(oversized.attach(contents, ["basket"], "inner")) if oversized.rows else None
+    different = materialize(long.attach(contents, ["basket"], "semi").distinct())
+    oversized = Lookup(different.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > limit))
+    ordinary = long.attach(contents, ["basket"], "anti").union(oversized.attach(different, ["basket"], "anti"))
+    return ordinary, oversized.attach(different, ["basket"], "inner") if oversized.rows else None
 
 
 def _gather(numbered: DataFrame, *keys: str) -> DataFrame:
@@ -180,8 +182,12 @@ def _missed_meetings(candidates: DataFrame, oversized: DataFrame, sat_out: DataF
     skipped = Lookup(sat_out.groupBy("id").agg(F.collect_list("basket").alias("skipped")))
     contents, probes = Lookup(oversized), candidates
     for side in ("id", "other"):
-        probes = skipped.select(f"id AS {side}", f"skipped AS {side}_skipped").attach(probes, [side], "inner")
-    probes = probes.selectExpr("id", "other", "explode(array_union(id_skipped, other_skipped)) AS basket")
+        of_side = skipped.select(f"id AS {side}", f"skipped AS {side}_skipped")
+        probes = of_side.attach(probes, [side], "inner", salting=Salting(candidates, [side]))
+    hits = probes = materialize(
+        probes.selectExpr("id", "other", "explode(array_union(id_skipped, other_skipped)) AS basket")
+    )
     for side in ("id", "other"):
-        probes = contents.select("basket", f"id AS {side}").attach(probes, ["basket", side], "semi")
-    return probes.selectExpr("id", "other", "1L AS baskets")
+        key = ["basket", side]
+        hits = contents.select("basket", f"id AS {side}").attach(hits, key, "semi", salting=Salting(probes, key))
+    return hits.selectExpr("id", "other", "1L AS baskets")

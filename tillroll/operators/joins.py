@@ -56,13 +56,13 @@ class Lookup:
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equal ``keys`` and an optional further ``condition``.
 
-        ``how`` is inner, left, semi or anti. Pass ``salting`` if it has already split the facts.
+        ``how`` is inner, left, semi or anti. Finding the hot keys reads the facts once more; to spare
+        that, pass a ``salting`` of a stored table with the same keys. Facts that it has split already stay so.
         """
         lookup, is_small = self.frame, self.is_small
         if not is_small:
-            if salting is None:
-                salting = Salting(facts, keys)
-                facts = salting.split(facts)
+            salting = salting or Salting(facts, keys)
+            facts = facts if SALT in facts.columns else salting.split(facts)
             lookup, keys = salting.replicate(lookup), [*keys, SALT]
         theirs = {key: f"_lookup_{key}" for key in keys}
         lookup = lookup.withColumnsRenamed(theirs)

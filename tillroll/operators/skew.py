@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,9 @@ def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> D
         F.call_function("approx_top_k", value, F.lit(tracked), F.lit(tracked)).alias("counters"),
     )
     # The total travels along as one more counter, so that the input is read only once.
+    total = f"struct(CAST(NULL AS {frame.select(value).dtypes[0][1]}) AS item, rows AS count)"
     merged = (
-        sketches.selectExpr("posexplode(array_prepend(counters, struct(NULL AS item, rows AS count)))")
+        sketches.selectExpr(f"posexplode(array_prepend(counters, {total}))")
         .groupBy(F.expr("pos = 0 AS is_total"), F.col("col.item").alias("value"))
         .agg(F.sum("col.count").alias("estimate"))
         .orderBy(F.desc("is_total"), F.desc("estimate"), "value")
@@ -59,15 +61,13 @@ def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> D
 class Salting:
     """The hot keys of a table, each with the number of parts that bring it below an average task.
 
-    They are found once and enter both sides of a join as literals, so the sides agree whatever is retried.
+    They are found on first use, in one pass, and enter both sides of a join as literals, so the sides agree
+    whatever is retried.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self._facts = facts
         self._key_hash = F.xxhash64(*keys)
-        all_parts = PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-        commonest = commonest_values(facts, self._key_hash, _SALTED_KEYS, tracked=1000).collect()
-        parts = {row.value: math.ceil(all_parts * row.estimate / row.total) for row in commonest}
-        self._parts = {key: count for key, count in parts.items() if count > 1}
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Deal each key's rows, identical ones included, to its parts in the column ``SALT``.
@@ -82,6 +82,13 @@ class Salting:
         """Copy every row to each of its key's parts."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))
 
+    @cached_property
+    def _parts(self) -> dict[int, int]:
+        all_parts = PARTS_PER_TASK * shuffle_partitions(self._facts.sparkSession)
+        commonest = commonest_values(self._facts, self._key_hash, _SALTED_KEYS, tracked=1000).collect()
+        parts = {row.value: math.ceil(all_parts * row.estimate / row.total) for row in commonest}
+        return {key: count for key, count in parts.items() if count > 1}
+
     def _part_count(self) -> Column:
         entries = ", ".join(f"{key}L, {count}L" for key, count in self._parts.items())
         parts = F.expr(f"CAST(map({entries}) AS map<bigint, bigint>)")

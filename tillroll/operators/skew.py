@@ -98,7 +98,7 @@ class Salting:
 def repeat_rows(frame: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:
     """Repeat each row as often as its positive column ``copies`` says, which then numbers them from 1.
 
-    A large count is spread over tasks before it is expanded.
+    The rows should all differ. A large count is spread over tasks before it is expanded.
     """
     shares = frame.withColumn("_first", F.expr(f"explode(sequence(1L, `{copies}`, {per_task}L))"))
     numbers = F.expr(f"explode(sequence(_first, least(`{copies}`, _first + {per_task - 1})))")

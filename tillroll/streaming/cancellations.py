@@ -7,6 +7,7 @@ state for ever; here earlier lines stay in a table, and a batch reads only the m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import line_total
 from tillroll.functions.times import month_start
 from tillroll.operators.cleaning import is_sale, positive, present
 from tillroll.operators.joins import Lookup
@@ -78,15 +79,14 @@ def _pairs_completed_by(batch: int, movements: DataFrame) -> DataFrame:
         f" AND greatest(batch, return_batch) = {batch}"
     )
     matched = Lookup(returns).attach(sales, _MATCH_KEY, "inner", condition=cancels)
-    pairs = matched.selectExpr(
+    pairs = matched.groupBy(
         "customer_id",
         "stock_code",
         "quantity",
-        "quantity * unit_price AS amount",
-        "invoice_no AS sale_invoice",
-        "invoice_date AS sold_at",
+        line_total().alias("amount"),
+        F.col("invoice_no").alias("sale_invoice"),
+        F.col("invoice_date").alias("sold_at"),
         "return_invoice",
         "returned_at",
-        "copies",
-    )
+    ).agg(F.sum("copies").alias("copies"))
     return repeat_rows(pairs, "copies").drop("copies")

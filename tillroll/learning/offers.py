@@ -38,7 +38,8 @@ def product_offers(lines: DataFrame, cutoff: date, offers: int = 10, groups: int
         .groupBy("customer_id", "stock_code")
         .agg(F.count("*").alias("sales"))
     )
-    by_customer, by_product = Salting(purchases, ["customer_id"]), Salting(purchases, ["stock_code"])
+    by_customer = Salting(purchases, ["customer_id"])
+    by_product = Salting(purchases, ["stock_code"])
     # Customers who share a most-bought product start out in the same group.
     members = _members(purchases, f"pmod(max(struct(sales, xxhash64(stock_code) AS draw)).draw, {groups})")
     for _ in range(passes):

@@ -85,7 +85,8 @@ def _standings(lines: DataFrame, cutoff: date) -> _Standings:
         .groupBy("customer_id", F.to_date("invoice_date").alias("day"))
         .agg(F.count("*").alias("sales"), F.sum("total_price").alias("amount"))
     )
-    past, recent = "day < origin", "day < origin AND day >= add_months(origin, -3)"
+    past = "day < origin"
+    recent = "day < origin AND day >= add_months(origin, -3)"
     described = (
         days.selectExpr("*", f"explode(array(DATE'{cutoff}', add_months(DATE'{cutoff}', -3))) AS origin")
         .groupBy("customer_id", "origin")

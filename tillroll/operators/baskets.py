@@ -37,9 +37,10 @@ class Baskets:
         )
         self.count: int = measured["count"]
         self._lines: int = self._items.measured["lines"] or 1
-        numbers, ordinary, oversized = self._items.select("item", "id"), contents, None
+        ordinary, oversized = contents, None
         if self.count and measured["largest"] > block_items:
             ordinary, oversized = _split_off_oversized(contents, sizes, block_items)
+        numbers = self._items.select("item", "id")
         self._ordinary = materialize(_gather(numbers.attach(ordinary, ["item"]), "basket").select("ids"))
         self._oversized = None if oversized is None else materialize(numbers.attach(oversized, ["item"]).drop("item"))
 
@@ -84,33 +85,21 @@ class Baskets:
         for a support of ``s``, at most the mean basket size divided by ``s`` are left.
         """
         first_common = self._items.frame.where(F.col("lines") >= min_baskets).agg(F.min("id")).first()[0]
-        is_common, baskets = F.col("id") >= F.lit(first_common), self._ordinary
+        is_common = F.col("id") >= F.lit(first_common)
+        baskets = self._ordinary
         if self._oversized is not None:
             baskets = baskets.union(_gather(self._oversized.where(is_common), "basket").select("ids"))
-        occurrences = _each_item(baskets).where(is_common).selectExpr("id AS stem", f"{_LATER_IDS} AS ids")
-        stems, levels = self._items.frame.where(is_common).selectExpr("id AS stem", "array(id) AS members"), []
-        while True:
-            extended = _each_item(occurrences)
-            frequent = Lookup(
-                extended.groupBy("stem", "id")
-                .agg(F.count("*").alias("baskets"))
-                .where(F.col("baskets") >= min_baskets)
-                .join(stems, "stem")
-                .withColumn("members", F.expr("array_append(members, id)"))
-                .withColumn("set_id", F.monotonically_increasing_id())
-            )
-            levels.append(frequent.frame)
-            # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-            if frequent.rows < len(levels) + 2:
-                break
-            survivors = frequent.select("stem", "id", "set_id").attach(
-                extended.where("place + 1 < size(ids)"), ["stem", "id"], "inner"
-            )
-            occurrences = materialize(survivors.selectExpr("set_id AS stem", f"{_LATER_IDS} AS ids"))
-            stems = frequent.frame.selectExpr("set_id AS stem", "members")
-        members = reduce(DataFrame.union, levels).selectExpr("members", "baskets", "explode(members) AS item")
-        named = self.with_names(members, "item").groupBy("members", "baskets")
-        return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "baskets")
+        sets = _grow_sets(
+            self._items.frame.where(is_common).selectExpr("id AS stem", "array(id) AS members"),
+            _each_item(baskets).where(is_common).selectExpr("id AS stem", f"{_LATER_IDS} AS ids"),
+            min_baskets,
+        )
+        return (
+            self.with_names(sets.withColumn("item", F.explode("members")), "item")
+            .groupBy("members", "baskets")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items", "baskets")
+        )
 
     def _count_stripes(self, min_baskets: int) -> DataFrame:
         """Partial counts of pairs in the ordinary baskets, without those that are certain to stay too low."""
@@ -160,11 +149,38 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("id", "other").agg(F.sum("baskets").alias("baskets"))
 
 
+def _grow_sets(stems: DataFrame, occurrences: DataFrame, min_baskets: int) -> DataFrame:
+    """The ``members`` and ``baskets`` of all frequent sets that extend the given stems.
+
+    A stem is a numbered set, and an occurrence is a stem in one basket, with the later ``ids`` that it holds.
+    """
+    levels = []
+    while True:
+        extended = _each_item(occurrences)
+        frequent = Lookup(
+            extended.groupBy("stem", "id")
+            .agg(F.count("*").alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+            .join(stems, "stem")
+            .withColumn("members", F.expr("array_append(members, id)"))
+            .withColumn("set_id", F.monotonically_increasing_id())
+        )
+        levels.append(frequent.frame.select("members", "baskets"))
+        # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
+        if frequent.rows < len(levels) + 2:
+            return reduce(DataFrame.union, levels)
+        can_grow = extended.where("place + 1 < size(ids)")
+        survivors = frequent.select("stem", "id", "set_id").attach(can_grow, ["stem", "id"], "inner")
+        occurrences = materialize(survivors.selectExpr("set_id AS stem", f"{_LATER_IDS} AS ids"))
+        stems = frequent.frame.selectExpr("set_id AS stem", "members")
+
+
 def _pairs_by_block(numbered: DataFrame, block_items: int) -> DataFrame:
     """Hash what is left of each oversized basket into blocks, and spread the pairs of blocks over tasks."""
     sizes = Lookup(numbered.groupBy("basket").agg(F.ceil(F.count("*") / block_items).alias("blocks")))
     hashed = sizes.attach(numbered, ["basket"], "inner").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    blocks, every_block = _gather(hashed, "basket", "blocks", "block"), "explode(sequence(0, blocks - 1))"
+    blocks = _gather(hashed, "basket", "blocks", "block")
+    every_block = "explode(sequence(0, blocks - 1))"
     rows = blocks.selectExpr("basket", "block AS tile_row", f"{every_block} AS tile_column", "ids")
     columns = blocks.selectExpr("basket", f"{every_block} AS tile_row", "block AS tile_column", "ids AS others")
     tile = ["basket", "tile_row", "tile_column"]

@@ -1,4 +1,4 @@
-"""Working with calendars of days and loads.
+"""Working with calendars of days, months and loads.
 
 A group with at most one row per calendar day stays small however much data lies behind it, so plain windows
 over such groups are safe, and so is collecting the dates themselves.
@@ -43,3 +43,14 @@ def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str, until: Co
         F.date_add(day, "_offset").alias(day),
         *(F.expr(f"IF(_offset = 0, `{name}`, 0)").alias(name) for name in daily.drop(*keys, day).columns),
     )
+
+
+def months_of(frame: DataFrame, month: Column) -> list[date | None]:
+    """The different values of a month expression, for :func:`in_months`."""
+    return [row[0] for row in frame.select(month).distinct().collect()]
+
+
+def in_months(months: Sequence[date | None]) -> Column:
+    """A filter on ``sale_month`` that is literal, so that Spark skips all other partitions."""
+    tests = ["sale_month IS NULL" if month is None else f"sale_month = DATE'{month}'" for month in months]
+    return F.expr(" OR ".join(tests) or "false")

@@ -27,7 +27,8 @@ def running_sums(
     """For each ``name=value``, add the group's sum up to and including the row, and ``name_total`` in all."""
     ranged = _cut_into_ranges(frame, keys, order)
     summaries = ranged.groupBy(*keys, _RANGE).agg(*(F.sum(v).alias(name) for name, v in values.items()))
-    across, within = _across_ranges(keys), Window.partitionBy(_RANGE, *keys).orderBy(*order)
+    across = _across_ranges(keys)
+    within = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     carried, results = {}, {}
     for name, value in values.items():
         carried[f"_before_{name}"] = F.sum(name).over(_up_to(across, -1))
@@ -52,7 +53,8 @@ def last_before(
         for name, value in values.items()
     ]
     summaries = ranged.groupBy(*keys, _RANGE).agg(*latest)
-    across, within = _across_ranges(keys), Window.partitionBy(_RANGE, *keys).orderBy(*order)
+    across = _across_ranges(keys)
+    within = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     carried = {f"_before_{name}": F.last(name, ignorenulls=True).over(_up_to(across, -1)) for name in values}
     results = {
         name: F.coalesce(F.last(value, ignorenulls=True).over(_up_to(within, -1)), f"_before_{name}")

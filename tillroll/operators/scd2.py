@@ -66,7 +66,9 @@ def merge_by_values(
         F.col(load).alias("valid_from"),
         F.array_position(calendar, F.col(load)).cast("int").alias(_TURN),
     )
-    in_turn, turn, state = Window.partitionBy(key).orderBy(_TURN), F.col(_TURN), F.struct(*values)
+    in_turn = Window.partitionBy(key).orderBy(_TURN)
+    turn = F.col(_TURN)
+    state = F.struct(*values)
 
     def present_in(step: int) -> Column:
         return F.lead(turn, step).over(in_turn).eqNullSafe(turn + step)

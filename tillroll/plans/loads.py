@@ -24,7 +24,8 @@ def append_documents(spark: SparkSession, source: str, collection: str, batch: s
     A source with a ``load_date`` is appended load by load, in order. Every call appends again, unless it
     repeats the ``batch`` name of an earlier one; then it only completes what that one left undone.
     """
-    rows, documents = read_parquet(spark, source), DocumentCollection(spark, collection)
+    rows = read_parquet(spark, source)
+    documents = DocumentCollection(spark, collection)
     name = F.lit(safe_name(batch) if batch else uuid.uuid4().hex)
     return documents.counts(documents.append(rows, F.concat_ws("_", *load_key(rows), name)))
 
@@ -66,7 +67,8 @@ def load_table_by_date(warehouse: Warehouse, source: str, name: str) -> DataFram
     One pass writes every load to its own folder. Each is then counted as stored and becomes a version of the
     table, so a backlog costs no more than its size, and the table ends up holding the latest load.
     """
-    delivery, table = read_parquet(warehouse.spark, source), warehouse.versions(name)
+    delivery = read_parquet(warehouse.spark, source)
+    table = warehouse.versions(name)
     staged = table.stage(delivery.withColumn("load", F.col("load_date")), partition_by=["load"])
     loaded = table.read_folders([staged], delivery.schema)
     counts = dict(loaded.groupBy("load_date").count().collect())

@@ -43,13 +43,16 @@ def build_warehouse(
     last and records the progress, so a build that stopped is simply run again.
     """
     log = warehouse.versions(BUILD_LOG)
-    products, customers = loads_not_in(log, product_loads), loads_not_in(log, customer_loads)
-    dates, earlier_log = load_dates(products, customers), log.read_if_present()
+    products = loads_not_in(log, product_loads)
+    customers = loads_not_in(log, customer_loads)
+    dates = load_dates(products, customers)
+    earlier_log = log.read_if_present()
     if earlier_log is not None and not dates:
         return warehouse.table(BUILD_LOG)
 
     build_base_models(warehouse, products, customers, lookup)
-    staged_products, staged_customers = warehouse.table(STAGED_PRODUCTS), warehouse.table(STAGED_CUSTOMERS)
+    staged_products = warehouse.table(STAGED_PRODUCTS)
+    staged_customers = warehouse.table(STAGED_CUSTOMERS)
     results = model_test_results(staged_products, staged_customers)
     if earlier_log is not None:
         results = results.union(warehouse.table(TEST_RESULTS).join(earlier_log, "load_date", "semi"))

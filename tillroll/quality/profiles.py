@@ -42,7 +42,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
         .groupBy("at", *slots.values())
         .agg(F.count("*").alias("cells"))
     )
-    text, is_null = slots["string"], F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
+    text = slots["string"]
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
     profiles = values.groupBy("at").agg(
         F.sum("cells").alias("row_count"),
         sum_or_zero("cells", is_null).alias("null_count"),

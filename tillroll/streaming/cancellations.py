@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total
 from tillroll.functions.times import month_start
+from tillroll.operators.calendar import in_months, months_of
 from tillroll.operators.cleaning import is_sale, positive, present
 from tillroll.operators.joins import Lookup
 from tillroll.operators.skew import repeat_rows
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.streaming.landing import Landing, has_batch, in_months, months_of
+from tillroll.streaming.landing import Landing, has_batch
 
 _MATCH_KEY = ["customer_id", "stock_code", "unit_price", "quantity", "sale_date"]
 

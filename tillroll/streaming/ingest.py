@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_start
+from tillroll.operators.calendar import in_months, months_of
 from tillroll.operators.cleaning import clean_strict
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import LINE_TYPES
-from tillroll.streaming.landing import Landing, in_months, months_of
+from tillroll.streaming.landing import Landing
 
 
 def clean_on_arrival(landing: Landing, output: str) -> DataFrame:

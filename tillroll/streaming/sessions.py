@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_start, slot_start, time_slot
+from tillroll.operators.calendar import in_months, months_of
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.streaming.landing import Landing, has_batch, in_months, months_of
+from tillroll.streaming.landing import Landing, has_batch
 
 GAP_SECONDS = 30 * 60
 
@@ -34,7 +35,8 @@ def keep_customer_sessions(landing: Landing, output: str) -> DataFrame:
     def merge(sales: DataFrame, batch: int) -> None:
         if not has_batch(activity, batch):
             activity.append(_activity(sales), ["sale_month"], batch=batch)
-        fresh, stored = activity.read_last_append(), sessions.read_if_present()
+        fresh = activity.read_last_append()
+        stored = sessions.read_if_present()
         if stored is None:
             sessions.upsert(_totals(fresh, _slots_of_touched_sessions(fresh, None)), batch)
             return

@@ -12,6 +12,7 @@ from tests.support import frame, line, rows_of, sql_rows
 from tillroll.learning import anomalies, demand, offers, outlook, queries, segments
 from tillroll.learning.queries import LAST_FOUR_WEEKS, LAST_QUARTER
 from tillroll.sources.tables import read_table
+from tillroll.specs import load_sql
 
 
 def root_mean_square(errors):
@@ -168,7 +169,14 @@ def test_planted_keying_errors_top_the_review_list(spark, medium_tables):
     planted = ranked[ranked.invoice_no.isin(chosen)]
     assert sorted(ranked.review_rank) == list(range(1, len(ranked) + 1))
     assert planted.is_unusual.mean() >= 0.9 and ranked.is_unusual.mean() <= 0.03
-    assert (planted.reason == "highest_price").mean() >= 0.8
+    assert (planted.reason == "price_ratio").mean() >= 0.8
+
+
+def test_invoices_with_a_tenfold_price_are_flagged(spark, medium_tables):
+    outliers = sql_rows(medium_tables, load_sql("analytics", "price_outliers"))
+    overpriced = {invoice for invoice, *_, direction, _ in outliers if invoice and direction == "high"}
+    flagged = {row.invoice_no for row in queries.unusual_invoices(spark, medium_tables).where("is_unusual").collect()}
+    assert overpriced and len(overpriced & flagged) >= 0.9 * len(overpriced)
 
 
 def test_a_large_order_is_unusual_only_for_a_small_customer(spark):

@@ -1,5 +1,7 @@
 """Every stream must equal its batch statement whatever the arrival order, batch sizes, restarts and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import awkward_lines
 from tests.support import assert_matches_sql, line, rows_of, write_parquet
 from tillroll.functions.money import reported
+from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import read_table
 from tillroll.specs import load_sql
@@ -33,7 +36,8 @@ def land(spark, tmp_path):
 
     def write(*files):
         for rows in files:
-            write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", "order_lines", rows)
+            write_parquet(folder / "_upload", "order_lines", rows)
+            (folder / "_upload").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return Landing(spark, str(folder), files_per_batch=1), str(tmp_path / "output")
 
     return write
@@ -78,7 +82,7 @@ def test_a_late_sale_joins_two_sessions_across_the_end_of_a_month(land):
 
 def test_a_return_finds_its_sale_in_the_month_before_whichever_lands_first(land):
     sale = line(invoice_date="2024-05-31 10:00")
-    returns = [line(quantity=-1, invoice_date=time) for time in ("2024-06-01 10:00", "2024-06-01 10:01")]
+    returns = [line(quantity=-1, invoice_date=when) for when in ("2024-06-01 10:00", "2024-06-01 10:01")]
     pairs = cancellations.spot_cancellations(*land([sale], returns, [sale]))
     assert rows_of(pairs, "returned_at") == [(datetime(2024, 6, 1, 10),)] * 2
 
@@ -87,3 +91,25 @@ def test_an_unreadable_file_does_not_stop_the_monitor(land, tmp_path):
     arguments = land([line()] * 100)
     (tmp_path / "landing" / "broken.parquet").write_bytes(b"unreadable on purpose")
     assert rows_of(totals.keep_file_verdicts(*arguments), "row_count", "status") == [(100, "ok")]
+
+
+def test_an_empty_landing_folder_gives_an_empty_table(land, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert ingest.clean_on_arrival(*land()).count() == 0
+
+
+def test_a_polling_stream_can_be_read_while_it_takes_further_files(spark, land):
+    landing, output = land([line()])
+    polling = Landing(spark, landing.path, poll_interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(totals.keep_customer_metrics, polling, output)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for sales in (1, 2):
+                query.processAllAvailable()
+                assert rows_of(read_stored(spark, output), "frequency") == [(sales,)]
+                land([line()])
+        finally:
+            query.stop()

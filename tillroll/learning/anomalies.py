@@ -19,7 +19,8 @@ from tillroll.operators.skew import Salting
 from tillroll.session import side_by_side
 from tillroll.workspace import materialize_measured
 
-TRAITS = ("invoice_total", "line_count", "largest_quantity", "highest_price")
+# The last trait is the largest ratio of a line's price to the geometric mean price of its product.
+TRAITS = ("invoice_total", "line_count", "largest_quantity", "price_ratio")
 
 # An invoice is unusual if a trait lies this many standard deviations above what is expected.
 UNUSUAL_SCORE = 3.5
@@ -37,17 +38,8 @@ def unusual_invoices(lines: DataFrame) -> DataFrame:
     ``reason`` names that trait and ``expected`` gives its usual value. Only excess counts, since an invoice
     that is too small distorts no ranking. An invoice that ships to several countries has a row for each.
     """
-    invoices, overall = materialize_measured(
-        clean_strict(lines, "invoice_no")
-        .groupBy("customer_id", "invoice_no", clean_text("country").alias("country"))
-        .agg(
-            F.sum("total_price").alias("invoice_total"),
-            F.count("*").alias("line_count"),
-            F.max("quantity").alias("largest_quantity"),
-            F.max("unit_price").alias("highest_price"),
-        ),
-        **{name: F.expr(f"avg({term})") for name, term in _moments().items()},
-    )
+    means = {name: F.expr(f"avg({term})") for name, term in _moments().items()}
+    invoices, overall = materialize_measured(_invoice_traits(lines), **means)
     narrowing = ("country", "customer_id")
     sums = side_by_side(lines.sparkSession, *(partial(_sums, invoices, group) for group in narrowing))
     compared = invoices.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
@@ -67,6 +59,23 @@ def unusual_invoices(lines: DataFrame) -> DataFrame:
     return ranked.selectExpr("review_rank", *scored.columns, f"score >= {UNUSUAL_SCORE} AS is_unusual")
 
 
+def _invoice_traits(lines: DataFrame) -> DataFrame:
+    sales = clean_strict(lines, "invoice_no").select(
+        "customer_id", "invoice_no", "country", "stock_code", "quantity", "unit_price", "total_price"
+    )
+    prices = Lookup(sales.groupBy("stock_code").agg(F.expr("exp(avg(ln(unit_price))) AS usual_price")))
+    return (
+        prices.attach(sales, ["stock_code"])
+        .groupBy("customer_id", "invoice_no", clean_text("country").alias("country"))
+        .agg(
+            F.sum("total_price").alias("invoice_total"),
+            F.count("*").alias("line_count"),
+            F.max("quantity").alias("largest_quantity"),
+            F.expr("coalesce(max(unit_price / usual_price), 1D) AS price_ratio"),
+        )
+    )
+
+
 def _moments() -> dict[str, str]:
     means = {f"mean_{trait}": f"ln({trait})" for trait in TRAITS}
     return means | {f"square_{trait}": f"pow(ln({trait}), 2)" for trait in TRAITS}

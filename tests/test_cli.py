@@ -30,6 +30,7 @@ CALLS = [
     "append-documents {customers} {out} --batch monday",
     "upsert-documents {customers} {out}",
     "load-table {customers} {out} customers",
+    "load-table-by-date {customers} {out} customers --database stores; list-superseded {out}/customers --keep 1",
     "build-warehouse {data}/product_loads.parquet {customers} {out} --match exact",
     "snapshot {customers} {out} --strategy values",
     "merge-metrics {lines} {out}-table; show {out}-table --output {out}",

@@ -69,6 +69,12 @@ def test_a_lookup_joins_like_a_plain_join(spark, how, nulls_match):
     assert rows_of(joined) == rows_of(plain.drop("other"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_matched_across_integer_types(spark):
+    facts, names = frame(spark, "key int", [(7,)] * 50), frame(spark, "key bigint, name string", [(7, "seven")])
+    assert rows_of(Lookup(names).attach(facts, ["key"])) == [(7, "seven")] * 50
+
+
 def test_a_lookup_is_judged_by_its_uncompressed_size(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert Lookup(spark.range(1000).selectExpr("id", "'x' AS text")).is_small

@@ -42,6 +42,15 @@ def test_failed_and_uncommitted_writes_stay_invisible(spark, tmp_path, failing):
     assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
 
 
+def test_only_folders_that_no_recent_version_needs_are_superseded(spark, tmp_path):
+    table, rows = VersionedTable(spark, str(tmp_path)), spark.range(1)
+    first, second, third, abandoned = (table.stage(rows) for _ in range(4))
+    for folders in ([first], [second], [second, f"{third}/load=2024-02-01"]):
+        table.commit(folders, rows.schema)
+    assert table.superseded_folders(keep=3) == [table.location(abandoned)]
+    assert table.superseded_folders(keep=1) == sorted(map(table.location, [first, abandoned]))
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     first, second = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
     first.append(spark.range(1))

@@ -80,6 +80,13 @@ def test_a_missing_input_fails(spark, tmp_path, read):
         read(spark, str(tmp_path / "nothing*"))
 
 
+def test_a_half_written_folder_is_not_read(spark, tmp_path):
+    write_parquet(tmp_path / "part-0", "n int", [(1,)])
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="No complete input"):
+        read_parquet(spark, str(tmp_path))
+
+
 FOREIGN_SCHEMA = (
     "StockCode string, Description string, Quantity int, InvoiceDate string, UnitPrice double,"
     " CustomerId double, Country string"

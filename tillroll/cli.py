@@ -70,6 +70,12 @@ def show(
     _hand_out(read_stored(spark, table, file_format), output, rows)
 
 
+def list_superseded(spark: SparkSession, table: str, keep: int = 2) -> None:
+    """Print the folders of an idle versioned table that its last versions no longer need."""
+    for folder in VersionedTable(spark, table).superseded_folders(keep):
+        print(folder)
+
+
 def _hand_out(result: DataFrame, output: str | None, rows: int) -> None:
     if output:
         result.write.parquet(output)
@@ -87,6 +93,13 @@ def load_table(spark: SparkSession, source: str, warehouse: str, name: str, data
     loads.load_table(Warehouse(spark, warehouse, database), source, name)
 
 
+def load_table_by_date(
+    spark: SparkSession, source: str, warehouse: str, name: str, database: str = DEFAULT_DATABASE
+) -> None:
+    """Let each dated load of a delivery in turn replace a warehouse table."""
+    loads.load_table_by_date(Warehouse(spark, warehouse, database), source, name)
+
+
 def build_warehouse(
     spark: SparkSession,
     product_loads: str,
@@ -189,6 +202,7 @@ def stream(
 COMMANDS: tuple[Callable[..., Any], ...] = (
     query,
     show,
+    list_superseded,
     ingest.ingest_basic,
     ingest.ingest_strict,
     ingest.quarantine_rejects,
@@ -200,6 +214,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     loads.append_documents,
     upsert_documents,
     load_table,
+    load_table_by_date,
     build_warehouse,
     check_models,
     snapshot,

@@ -23,15 +23,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_path(spark: SparkSession, path: str, wait_seconds: float = 0) -> None:
-    """Raise ``FileNotFoundError`` unless the path is there or appears within ``wait_seconds``."""
+    """Raise ``FileNotFoundError`` unless the path is there or appears within ``wait_seconds``.
+
+    A folder that Spark has begun to write but not committed does not count.
+    """
     deadline = time.monotonic() + wait_seconds
-    while not exists(spark, path):
+    while not exists(spark, path) or _is_being_written(spark, path):
         remaining = deadline - time.monotonic()
         if remaining <= 0:
-            raise FileNotFoundError(f"No input at {path}")
+            raise FileNotFoundError(f"No complete input at {path}")
         time.sleep(min(remaining, 1))
 
 
+def _is_being_written(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location) and exists(spark, f"{path}/_temporary")
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths of which one is, or lies inside, another: replacing one would destroy the other."""
     folders = sorted(qualified(spark, path).rstrip("/") + "/" for path in paths)

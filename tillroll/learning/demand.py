@@ -79,8 +79,10 @@ def _error_products(history: DataFrame, weeks: int) -> list[list[float]]:
 
     Errors are scaled as counting noise is, by the root of a product's level, so that no best seller decides.
     """
-    replayed = history.selectExpr("*", f"explode(sequence(1, {_REPLAYS})) AS replay").withColumn(
-        "week", F.expr(f"week + replay * {weeks}")
+    replayed = (
+        history.selectExpr("*", f"explode(sequence(1, {_REPLAYS})) AS replay")
+        .withColumn("week", F.expr(f"week + replay * {weeks}"))
+        .where(f"week >= {-SPANS[-1]} AND week < {weeks}")
     )
     level = f"{_units(-SPANS[-1], 0)} / {SPANS[-1]}"
     errors = [f"({_units(-span, 0)} / {span} - {_units(0, weeks)} / {weeks}) / sqrt(1 + {level})" for span in SPANS]

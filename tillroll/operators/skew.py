@@ -67,7 +67,8 @@ class Salting:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self._facts = facts
-        self._key_hash = F.xxhash64(*keys)
+        # Equal values of different types hash differently, so a lookup's keys take the types of the facts'.
+        self._key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in facts.select(*keys).dtypes))
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Deal each key's rows, identical ones included, to its parts in the column ``SALT``.

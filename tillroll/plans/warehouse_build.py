@@ -1,8 +1,8 @@
-r"""Building the warehouse's models in dependency order::
+"""Building the warehouse's models in dependency order.
 
-    product source  -> staged products  -+-> tests
-    customer source -> staged customers -+-> country performance -+-> country tier analysis
-                 \-> customer snapshot              country lookup -+
+1. The country lookup, both staging tables and the customer snapshot, from the sources.
+2. The test results, from the staging tables.
+3. Country performance from the staging tables, and the tier analysis from that and the lookup.
 
 Staging tables hold the loads of the latest build. The snapshot, test results and build log accumulate.
 """

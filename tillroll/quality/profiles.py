@@ -32,16 +32,9 @@ def column_profile(frame: DataFrame) -> DataFrame:
     One scan serves all columns: each cell becomes a row that holds its value in a slot of the right type,
     and equal cells are counted before the shuffle.
     """
-    slots = {kind: f"value_{at}" for at, kind in enumerate(dict.fromkeys(["string", *dict(frame.dtypes).values()]))}
-    cells = ", ".join(
-        ", ".join([str(at), *(f"`{name}`" if slot == kind else f"CAST(NULL AS {slot})" for slot in slots)])
-        for at, (name, kind) in enumerate(frame.dtypes)
-    )
-    values = (
-        frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (at, {', '.join(slots.values())})")
-        .groupBy("at", *slots.values())
-        .agg(F.count("*").alias("cells"))
-    )
+    kinds = sorted({"string", *(kind for _, kind in frame.dtypes)})
+    slots = {kind: f"value_{number}" for number, kind in enumerate(kinds)}
+    values = _cells(frame, slots).groupBy("at", *slots.values()).agg(F.count("*").alias("cells"))
     text = slots["string"]
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
     profiles = values.groupBy("at").agg(
@@ -62,3 +55,12 @@ def column_profile(frame: DataFrame) -> DataFrame:
         "min_length",
         "max_length",
     )
+
+
+def _cells(frame: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """One row per cell: the place of its column in ``at``, and its value in the slot for its type."""
+    arguments = []
+    for at, (name, own_kind) in enumerate(frame.dtypes):
+        arguments.append(str(at))
+        arguments += [f"`{name}`" if kind == own_kind else f"CAST(NULL AS {kind})" for kind in slots]
+    return frame.selectExpr(f"stack({len(frame.columns)}, {', '.join(arguments)})").toDF("at", *slots.values())

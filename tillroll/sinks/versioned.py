@@ -8,7 +8,7 @@ goes to a new folder, and counts only once a small version file names it::
 
 A job keeps its progress, such as the batches that it has applied, in the notes. Because they are committed
 together with the rows, a job that stops at any point can simply be run again. Each table takes one writer at
-a time. Nothing is deleted here; expire the folders that no recent version names with the store's own rules.
+a time. Nothing is deleted here; :meth:`VersionedTable.superseded_folders` lists what may be expired.
 """
 
 import uuid
@@ -43,7 +43,7 @@ class VersionedTable:
         self.path = qualified(spark, path)
         self.file_format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
-        self.version = self._latest_version()
+        self.version = next(iter(self._recent_versions(1)), Version(0, [], StructType(), {}))
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -96,10 +96,16 @@ class VersionedTable:
         """The full path of a staged or committed folder."""
         return f"{self.path}/data/{folder}"
 
-    def _latest_version(self) -> Version:
-        names = list_names(self.spark, f"{self.path}/versions")
-        if not names:
-            return Version(0, [], StructType(), {})
-        content = read_json(self.spark, f"{self.path}/versions/{names[-1]}")
-        number = int(names[-1].removesuffix(".json"))
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` versions needs. Ask only while no job writes the table."""
+        recent = self._recent_versions(max(keep, 1))
+        needed = {folder.split("/")[0] for version in recent for folder in version.folders}
+        return [self.location(name) for name in list_names(self.spark, f"{self.path}/data") if name not in needed]
+
+    def _recent_versions(self, count: int) -> list[Version]:
+        return [self._read_version(name) for name in list_names(self.spark, f"{self.path}/versions")[-count:]]
+
+    def _read_version(self, name: str) -> Version:
+        content = read_json(self.spark, f"{self.path}/versions/{name}")
+        number = int(name.removesuffix(".json"))
         return Version(number, content["folders"], StructType.fromJson(content["schema"]), content["notes"])

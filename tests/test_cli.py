@@ -19,6 +19,9 @@ def inputs(tmp_path_factory):
 
 CALLS = [
     "query top_spenders {data} --output {out}",
+    "summarize-files {data}/*.csv --output {out}",
+    "detect-file-schemas {data}/order_csv.parquet --output {out}",
+    "drop-redeliveries {lines} {out}",
     "ingest-basic {data}/orders.csv {out} {out}-rejects",
     "ingest-strict {data}/order_csv.parquet {out} {out}-rejects",
     "quarantine-rejects {data}/order_csv.parquet {out}",

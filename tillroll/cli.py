@@ -22,11 +22,13 @@ from tillroll.plans import daily, history, incremental, ingest, loads, staging,
 from tillroll.plans import queries as plan_queries
 from tillroll.plans.model_tests import assert_models_pass
 from tillroll.quality import queries as quality_queries
+from tillroll.quality.files import detect_schemas, file_summary
 from tillroll.session import build_session
 from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import DEFAULT_DATABASE, Warehouse
 from tillroll.sources.lookups import read_country_tiers
+from tillroll.sources.order_records import read_records
 from tillroll.sources.tables import read_lines, read_parquet
 from tillroll.streaming import cancellations, sessions, totals
 from tillroll.streaming import ingest as stream_ingest
@@ -76,6 +78,21 @@ def list_superseded(spark: SparkSession, table: str, keep: int = 2) -> None:
         print(folder)
 
 
+def summarize_files(spark: SparkSession, source: str, output: str | None = None, rows: int = 20) -> None:
+    """Check that each delivered CSV file has data and the required columns."""
+    _hand_out(file_summary(read_records(spark, source)), output, rows)
+
+
+def detect_file_schemas(spark: SparkSession, source: str, output: str | None = None, rows: int = 20) -> None:
+    """Detect the column types of each delivered CSV file from all its values."""
+    _hand_out(detect_schemas(read_records(spark, source)), output, rows)
+
+
+def drop_redeliveries(spark: SparkSession, source: str, output: str) -> None:
+    """Copy order lines to a new Parquet folder without the invoices that a later file delivered again."""
+    incremental.drop_redelivered_invoices(read_lines(spark, source)).write.parquet(output)
+
+
 def _hand_out(result: DataFrame, output: str | None, rows: int) -> None:
     if output:
         result.write.parquet(output)
@@ -203,6 +220,9 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     query,
     show,
     list_superseded,
+    summarize_files,
+    detect_file_schemas,
+    drop_redeliveries,
     ingest.ingest_basic,
     ingest.ingest_strict,
     ingest.quarantine_rejects,

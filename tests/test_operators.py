@@ -88,6 +88,26 @@ def test_salting_splits_a_hot_key_even_if_its_rows_are_identical(spark):
     assert parts.where(f"key >= 0 AND {skew.SALT} != 0").count() == 0
 
 
+def test_every_one_of_300_hot_keys_is_split_and_no_other_row_is_sorted(spark, capsys):
+    facts = spark.range(90_000, numPartitions=3).selectExpr("IF(id % 3 = 0, id, -1 - id DIV 3 % 300) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        split = skew.Salting(facts, ["key"]).split(facts)
+    parts = dict(split.groupBy("key").agg(F.count_distinct(skew.SALT)).where("key < 0").collect())
+    assert len(parts) == 300 and min(parts.values()) >= 8
+    split.explain()
+    unsplit, _, hot = capsys.readouterr().out.partition("Range")
+    assert "Sort" not in unsplit and "Sort" in hot
+
+
+@pytest.mark.usefixtures("either_size")
+def test_rows_that_cannot_match_are_sieved_out(spark):
+    facts = spark.range(20_000).selectExpr("nullif(int(id), 5) AS key")
+    lookup = Lookup(spark.range(0, 20_000, 10).toDF("key"))
+    possible, unmatched = lookup.sieve(facts, ["key"])
+    assert possible.where("key % 10 = 0").count() == 2000 and unmatched.count() > 17_900
+    assert rows_of(lookup.remove_from(facts, ["key"])) == rows_of(facts.where("NOT key % 10 <=> 0"))
+
+
 def test_salting_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
     rows = skewed_rows() * 2
     first_try, retry = (frame(spark, "key string, at int, value int", rows[::step]).coalesce(1) for step in (1, -1))

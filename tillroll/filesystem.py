@@ -89,12 +89,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a marker file that readers see either whole or not at all."""
+    """Create a marker file."""
+    create_file(spark, path, json.dumps(content).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     reveal(spark, draft, path)

@@ -1,6 +1,6 @@
 """Hashed keys for mart rows and history versions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
@@ -19,3 +19,14 @@ def surrogate_key(*columns: ColumnOrName) -> Column:
 def version_id(key: ColumnOrName, valid_from: ColumnOrName) -> Column:
     """The MD5 hex digest of a key and the time at which its version starts, joined by a pipe."""
     return F.md5(F.concat_ws("|", as_column(key).cast("string"), format_micros(valid_from)))
+
+
+def row_hash(frame: DataFrame) -> Column:
+    """A 64-bit hash of a whole row, whatever its columns are called and hold. It tells which of them are null."""
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in frame.columns]
+    # Maps and variants cannot be hashed as they are.
+    values = [
+        column.cast("string") if "map<" in kind or "variant" in kind else column
+        for column, (_, kind) in zip(columns, frame.dtypes)
+    ]
+    return F.xxhash64(*(column.isNull() for column in columns), *values)

@@ -19,6 +19,8 @@ _COMPRESSION = 4
 
 _BYTES_PER_FIELD = 16
 
+_FILTER_WORDS = 1 << 21
+
 
 class Lookup:
     """A table with few rows per key, stored once so that it can be attached to facts any number of times.
@@ -75,6 +77,28 @@ class Lookup:
         )
         return joined.drop(SALT, *theirs.values())
 
+    def sieve(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Split ``facts``, without a shuffle, into the rows that may have a match and those that cannot.
+
+        The lookup's keys are broadcast as a Bloom filter of at most ``_FILTER_WORDS`` rows of 64 bits. It lets
+        more rows through as the lookup grows beyond some ten million keys, but never holds a match back.
+        """
+        typed = [F.col(name).try_cast(kind) for name, kind in self.frame.select(*keys).dtypes]
+        key_hash, one = F.xxhash64(*typed), F.lit(1).cast("long")
+        word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+        first, second = (F.call_function("shiftleft", one, F.shiftright(key_hash, at).cast("int")) for at in (40, 50))
+        bits = first.bitwiseOR(second)
+        words = F.broadcast(self.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+        return facts.join(words, passes, "semi"), facts.join(words, passes, "anti")
+
+    def remove_from(self, facts: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
+        """The facts without a match. Those that cannot have one bypass the join, so few are shuffled."""
+        if self.is_small:
+            return self.attach(facts, keys, "anti", condition=condition)
+        possible, unmatched = self.sieve(facts, keys)
+        return unmatched.union(self.attach(possible, keys, "anti", condition=condition))
+
 
 def _variable_bytes(schema: StructType) -> Column:
     sizes = ["0L"]

@@ -103,8 +103,5 @@ def _with_carried(
         .select(*theirs, *carried)
         .withColumnsRenamed(theirs)
     )
-    if len(ranged.inputFiles()) == 1:
-        # Each range is written by its own task, so there is no cut to carry anything across.
-        crossing = crossing.limit(0)
     same_part = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
     return ranged.join(F.broadcast(crossing), same_part, "left").drop(*theirs.values())

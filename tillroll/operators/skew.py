@@ -1,19 +1,24 @@
 """Finding hot keys, and spreading work that would otherwise fall on a few tasks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import row_hash
+
 SALT = "_salt"
 
 # A hot key is cut into parts of about a quarter of an average task.
 PARTS_PER_TASK = 4
 
-# Any key that is not among the 100 commonest holds under 1% of the rows; adaptive execution splits those.
-_SALTED_KEYS = 100
+# With this many counters, a key's share is known to within half a part. Spark allows a million at most.
+_COUNTERS_PER_PART = 8
+_FEWEST_COUNTERS = 1000
+_MOST_COUNTERS = 1_000_000
 
 # Sketches are merged in this many groups first, so that no task has to read one from every input split.
 _MERGE_GROUPS = 256
@@ -47,8 +52,9 @@ def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> D
     )
     # The total travels along as one more counter, so that the input is read only once.
     total = f"struct(CAST(NULL AS {frame.select(value).dtypes[0][1]}) AS item, rows AS count)"
+    above_error = f"filter(counters, counter -> counter.count >= 4 * rows / {tracked})"
     merged = (
-        sketches.selectExpr(f"posexplode(array_prepend(counters, {total}))")
+        sketches.selectExpr(f"posexplode(array_prepend({above_error}, {total}))")
         .groupBy(F.expr("pos = 0 AS is_total"), F.col("col.item").alias("value"))
         .agg(F.sum("col.count").alias("estimate"))
         .orderBy(F.desc("is_total"), F.desc("estimate"), "value")
@@ -59,25 +65,31 @@ def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> D
 
 
 class Salting:
-    """The hot keys of a table, each with the number of parts that bring it below an average task.
+    """Every key of a table that outweighs one part, with the number of parts that it needs.
 
-    They are found on first use, in one pass, and enter both sides of a join as literals, so the sides agree
-    whatever is retried.
+    The keys are found on first use, in one pass, and enter both sides of a join as literals, so the sides agree
+    whatever is retried. There are never more of them than parts in the whole table, ``PARTS_PER_TASK`` per task.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self._facts = facts
         # Equal values of different types hash differently, so a lookup's keys take the types of the facts'.
-        self._key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in facts.select(*keys).dtypes))
+        typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in facts.select(*keys).dtypes)
+        self._key_hash = f"xxhash64({typed})"
 
     def split(self, facts: DataFrame) -> DataFrame:
         """Deal each key's rows, identical ones included, to its parts in the column ``SALT``.
 
-        The rows are first put in a fixed order within their partition. A retried task may receive them in
-        another, and would otherwise deal them differently and so lose some and double others.
+        The rows of hot keys are first put in a fixed order within their partition. A retried task may receive
+        them in another, and would otherwise deal them differently and so lose some and double others.
         """
-        in_order = facts.sortWithinPartitions(F.xxhash64(*facts.columns), *facts.columns) if self._parts else facts
-        return in_order.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._part_count()))
+        unsplit = facts.withColumn(SALT, F.lit(0).cast("long"))
+        if not self._parts:
+            return unsplit
+        is_hot = F.expr(self._is_among(self._parts))
+        in_order = facts.where(is_hot).sortWithinPartitions(row_hash(facts))
+        dealt = in_order.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._part_count()))
+        return unsplit.where(~is_hot).union(dealt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy every row to each of its key's parts."""
@@ -86,14 +98,19 @@ class Salting:
     @cached_property
     def _parts(self) -> dict[int, int]:
         all_parts = PARTS_PER_TASK * shuffle_partitions(self._facts.sparkSession)
-        commonest = commonest_values(self._facts, self._key_hash, _SALTED_KEYS, tracked=1000).collect()
-        parts = {row.value: math.ceil(all_parts * row.estimate / row.total) for row in commonest}
+        tracked = min(max(_COUNTERS_PER_PART * all_parts, _FEWEST_COUNTERS), _MOST_COUNTERS)
+        commonest = commonest_values(self._facts, F.expr(self._key_hash), all_parts, tracked).collect()
+        parts = {row.value: min(math.ceil(all_parts * row.estimate / row.total), row.estimate) for row in commonest}
         return {key: count for key, count in parts.items() if count > 1}
 
     def _part_count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}L" for key, count in self._parts.items())
-        parts = F.expr(f"CAST(map({entries}) AS map<bigint, bigint>)")
-        return F.coalesce(F.try_element_at(parts, self._key_hash), F.lit(1))
+        """Spark searches a map literal entry by entry, but a list of values by hash. So keys are listed per count."""
+        by_count = groupby(sorted(self._parts, key=self._parts.get), self._parts.get)
+        counts = [f"IF({self._is_among(keys)}, {count}L, NULL), " for count, keys in by_count]
+        return F.expr(f"coalesce({''.join(counts)}1L)")
+
+    def _is_among(self, keys: Iterable[int]) -> str:
+        return f"{self._key_hash} IN ({', '.join(f'{key}L' for key in keys)})"
 
 
 def repeat_rows(frame: DataFrame, copies: str, per_task: int = 100_000) -> DataFrame:

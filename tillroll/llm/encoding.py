@@ -1,67 +1,116 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
+import re
+import string
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillroll.llm.words import Ragged, offsets_of, ranges
+from tillroll.llm.words import SPACE, Ragged, offsets_of, ranges, split_at_spaces, text_bytes
 
-# About 80 MB per Python worker.
-_CACHED_WORDS = 500_000
+# The cache takes about 100 MB per Python worker.
+_CACHED_WORDS = 1 << 21
+_IDS_PER_WORD = 6
+_ENTRY = np.dtype([("hash", "u8"), ("head", "u8"), ("start", "i4"), ("size", "i4")])
 
-_SPACING_PROBE = " It's  a\ttest,\nof 12 3 . . spaces\r\n\n"
+_WHITE_TO_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
+_PROBE = " It's  a\ttest,\nof 12 3 . . spaces, e.g., in the U.S.\r\n\n"
+
+_WORDS_PER_CALL = 128
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A tokenizer that discards white space encodes each word by itself. Its ids are then remembered per word,
-    and only new words reach the tokenizer, which is several times faster. Any other sees the whole texts.
+    A tokenizer that discards white space encodes each word by itself. Its ids are then remembered under the word's
+    first eight bytes and 64-bit hash, and only new words reach the tokenizer. Any other sees the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id: int = max(self._tokenizer.get_vocab().values())
-        whole, by_word = self._tokenize([_SPACING_PROBE]), self._tokenize(_SPACING_PROBE.split())
-        self._by_word = np.array_equal(whole.values, by_word.values)
-        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id: int = max(vocabulary.values())
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added])
+        self._by_word = self._encodes_alike(probe, probe.split())
+        self._stops_stand_apart = self._encodes_alike(probe, re.sub("(?<=[A-Za-z])(?=[.,])", " ", probe).split())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if not self._by_word:
             return self._tokenize(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        spelled = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        which = words.indices.to_numpy()
-        sizes = spelled.sizes[which]
-        ids = spelled.values[ranges(spelled.offsets[which], sizes)]
-        return Ragged(ids, offsets_of(sizes)[split.offsets.to_numpy()])
-
-    def _look_up(self, words: list[str]) -> Ragged:
-        if len(self._known) > _CACHED_WORDS:
-            # Common words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        known = self._known
-        new = [word for word in words if word not in known]
-        ids, offsets = self._tokenize(new)
-        packed, cuts = ids.tobytes(), (offsets * ids.itemsize).tolist()
-        known.update(zip(new, [packed[start:end] for start, end in zip(cuts, cuts[1:])]))
-        found = [known[word] for word in words]
-        return Ragged(np.frombuffer(b"".join(found), np.uint32), offsets_of(list(map(len, found))) // ids.itemsize)
+        if self._filled > _CACHED_WORDS * _IDS_PER_WORD:
+            self._forget()
+        data, offsets = text_bytes(texts)
+        data = np.frombuffer(data.tobytes().translate(_WHITE_TO_SPACE), np.uint8)
+        if self._stops_stand_apart:
+            data, offsets = _with_space_before_stops(data, offsets)
+        words = split_at_spaces(data, offsets)
+        hashes = words.hashes.values
+        slots = (hashes % np.uint64(_CACHED_WORDS)).view(np.int64)
+        entries = self._entries.take(slots)
+        missed = np.flatnonzero((entries["hash"] != hashes) | (entries["head"] != words.heads))
+        _, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[first]
+        with_spaces = data[ranges(words.starts[new], words.lengths[new] + 1)].tobytes().decode()
+        learned = self._learn(with_spaces.split(" ")[:-1])
+        learned["hash"], learned["head"] = hashes[new], words.heads[new]
+        self._entries[slots[new]], entries[missed] = learned, learned[which]
+        ids = self._ids.take(ranges(entries["start"], entries["size"]))
+        return Ragged(ids, offsets_of(entries["size"])[words.hashes.offsets])
+
+    def _encodes_alike(self, text: str, pieces: list[str]) -> bool:
+        return np.array_equal(self._tokenize([text]).values, self._tokenize(pieces).values)
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(_CACHED_WORDS, _ENTRY)
+        self._ids, self._filled = np.empty(_CACHED_WORDS * _IDS_PER_WORD, np.uint32), 0
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Store the ids of new words, and return the entries that point to them."""
+        entries, spelled = np.zeros(len(words), _ENTRY), np.array(words, object)
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words)) & self._ends_word.any()
+        for chosen, tokenize in ((is_plain, self._tokenize_in_bulk), (~is_plain, self._tokenize)):
+            ids = tokenize(spelled[chosen].tolist())
+            entries["start"][chosen], entries["size"][chosen] = self._filled + ids.offsets[:-1], ids.sizes
+            start, self._filled = self._filled, self._filled + len(ids.values)
+            if self._filled > len(self._ids):
+                self._ids = np.pad(self._ids, (0, self._filled - len(self._ids)))
+            self._ids[start : self._filled] = ids.values
+        return entries
+
+    def _tokenize_in_bulk(self, words: list[str]) -> Ragged:
+        """Words of letters end in one marked token each, so they can share a call and be cut apart afterwards."""
+        lines = [" ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+        ids = self._tokenize(lines).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._tokenize(words)
 
     def _tokenize(self, texts: list[str]) -> Ragged:
         ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids))))
 
 
+def _with_space_before_stops(data: np.ndarray, offsets: np.ndarray) -> Ragged:
+    """Part commas and full stops from a letter before them, so that a word is learned once instead of three times."""
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
+    return Ragged(np.insert(data, stops, SPACE), offsets + np.searchsorted(stops, offsets))
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """The encoder for a vocabulary file's content, kept with its words from one task of a worker to the next."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -50,17 +50,18 @@ class Ragged(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The words of some texts: 64-bit ``hashes``, the first eight bytes as ``heads``, and ``lengths`` in bytes."""
+    """The words of some texts: 64-bit ``hashes``, the first eight bytes as ``heads``, and their place in bytes."""
 
     hashes: Ragged
     heads: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """The matches of ``WORD_PATTERN``, with A to Z in lower case."""
     data, offsets = text_bytes(texts)
-    return _split(np.frombuffer(data.tobytes().translate(_FOLD_ASCII), np.uint8), offsets)
+    return split_at_spaces(np.frombuffer(data.tobytes().translate(_FOLD_ASCII), np.uint8), offsets)
 
 
 def bare_words(texts: pa.Array) -> Words:
@@ -71,7 +72,7 @@ def bare_words(texts: pa.Array) -> Words:
     two, three = np.flatnonzero(data == 0xC2), np.flatnonzero(data | 1 == 0xE3)
     three = three[data[three + 1] == 0x80]
     data[np.concatenate([two, two + 1, three, three + 1, three + 2])] = SPACE
-    return _split(data, offsets)
+    return split_at_spaces(data, offsets)
 
 
 def text_bytes(texts: pa.Array) -> Ragged:
@@ -132,7 +133,8 @@ def as_lists(hashes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, hashes.ravel().view(np.int64))
 
 
-def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+def split_at_spaces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """The words in bytes that are laid out as by :func:`text_bytes`."""
     edges = np.flatnonzero(np.diff(data != SPACE, prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     # A view in which element i is the eight bytes from i on, so a word is read eight bytes at a time.
@@ -144,4 +146,4 @@ def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
     word, skipped = np.repeat(long, further), 8 * ranges(1, further)
     chunks = eights[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
     hashes[long] += Ragged(mix(mix(chunks) + skipped.astype(np.uint64)), offsets_of(further)).reduce(np.add)
-    return Words(Ragged(hashes, np.searchsorted(starts, offsets)), heads, lengths)
+    return Words(Ragged(hashes, np.searchsorted(starts, offsets)), heads, starts, lengths)

@@ -35,9 +35,14 @@ def require_path(spark: SparkSession, path: str, wait_seconds: float = 0) -> Non
         time.sleep(min(remaining, 1))
 
 
-def _is_being_written(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, rather than a file, a glob or nothing."""
     system, location = _locate(spark, path)
-    return system.isDirectory(location) and exists(spark, f"{path}/_temporary")
+    return system.isDirectory(location)
+
+
+def _is_being_written(spark: SparkSession, path: str) -> bool:
+    return is_folder(spark, path) and exists(spark, f"{path}/_temporary")
 
 
 def require_apart(spark: SparkSession, *paths: str) -> None:
@@ -133,6 +138,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal_path(path: str) -> str:
+    """A path in a form that Spark's readers do not take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def safe_name(name: str) -> str:
     """Accept a caller's name for a run or batch only if it is safe as part of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup
 from tillroll.operators.skew import SALT, Salting, spread_by
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, release
 
 _HOPS_PER_JOB = 3
 _MAX_ITERATIONS = 200
@@ -103,12 +103,14 @@ def _solve(nodes: DataFrame, arcs: DataFrame, salting: Salting | None, damping:
             .agg(F.expr("sum(weight * share) AS inflow"))
         )
         image = F.expr(f"residual - {damping!r}D * inflow")
+        spent = state.frame
         state = Lookup(
             moved.frame.join(inflow, "node").withColumn("image", image).drop("inflow"),
             norm=F.expr("sum(residual * residual / strength)"),
             curvature=F.expr("sum(image * residual / strength)"),
             worst=F.expr("coalesce(max(abs(residual)), 0D)"),
         )
+        release(spent)
         if state.measured["worst"] <= tolerance * (1 - damping):
             return state.frame.selectExpr(*constants, "strength * level AS score")
         previous_norm, norm, curvature = norm, state.measured["norm"], state.measured["curvature"]

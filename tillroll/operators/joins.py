@@ -92,6 +92,10 @@ class Lookup:
         passes = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
         return facts.join(words, passes, "semi"), facts.join(words, passes, "anti")
 
+    def narrow(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Ahead of an inner join that would shuffle the facts, drop most of those that have no match."""
+        return facts if self.is_small else self.sieve(facts, keys)[0]
+
     def remove_from(self, facts: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
         """The facts without a match. Those that cannot have one bypass the join, so few are shuffled."""
         if self.is_small:

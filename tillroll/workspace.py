@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +18,7 @@ from tillroll.filesystem import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+_stored_in: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A new folder in the shared one. It lasts to the end of a :func:`scratch` block, or else of the application."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), f"tillroll_{label}")
     _made_in_block.get([]).append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -57,9 +63,16 @@ def new_output(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return the stored copy."""
     spark = frame.sparkSession
-    folder = new_workspace(spark, "step")
-    frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = _new_folder(spark, "step")
+    frame.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free a table that :func:`materialize` returned and that nothing will read again."""
+    _stored_in.pop(stored).remove()
 
 
 def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tillroll.llm import elias_fano
 from tillroll.llm.encoding import shared_encoder
 from tillroll.llm.rows import sort_fully
-from tillroll.llm.workers import per_partition, ship_library, whole_text
+from tillroll.llm.workers import per_partition, whole_text
+from tillroll.shipping import ship_library
 
 _SEGMENTS = (
     "part int, offset long, first_id long, last_id long, doc_ids array<long>, id_bytes int, ids binary,"

@@ -1,29 +1,19 @@
 """Running this package's NumPy steps on the executors, a bounded amount of text at a time."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.filesystem import TemporaryFolder, create_file, qualified
 from tillroll.functions import ColumnOrName, as_column
-from tillroll.workspace import shared_folder
+from tillroll.shipping import ship_library
 
 # Working arrays are some ten times the size of their text; this much keeps them near the processor's cache.
 SLICE_BYTES = 1 << 18
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
-
 
 def whole_text(column: ColumnOrName = "text") -> Column:
     """A text as the operators read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -61,20 +51,3 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
     return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(texts)])]
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors, unless it was submitted as an archive."""
-    package = Path(__file__).parents[1]
-    with _shipping:
-        if spark.sparkContext in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = TemporaryFolder(spark, shared_folder(spark), "tillroll_code")
-        path = qualified(spark, f"{folder.path}/tillroll_modules.zip")
-        create_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _shipped_to.add(spark.sparkContext)

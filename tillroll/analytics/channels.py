@@ -2,13 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
 from tillroll.operators.cleaning import clean_strict
-from tillroll.operators.metrics import ACCOUNT_KEY
-from tillroll.operators.ranking import best_first, keep_best_row
+from tillroll.plans.staging import best_account_rows
 
 
 def customer_channels(
@@ -16,11 +15,12 @@ def customer_channels(
 ) -> DataFrame:
     """Per known customer, the spend in each channel, the number of channels used and the latest purchase.
 
-    The first three inputs are order lines. Store loads hold totals to date, so only each account's latest
-    load counts. The channels are stacked and summed once instead of being joined.
+    The first three inputs are order lines. A store load holds all of a customer's totals to date, so only the
+    customer's latest load counts, with its best row per country. An account that is no longer in it has moved or
+    been respelled, and is not carried forward. The channels are stacked and summed once instead of being joined.
     """
-    latest_first = best_first("-load_date", "-monetary", "-last_purchase")
-    accounts = keep_best_row(customer_loads.where("customer_id IS NOT NULL"), ACCOUNT_KEY, latest_first)
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("load_date"))
+    accounts = best_account_rows(customer_loads).withColumn("age", F.rank().over(newest_first)).where("age = 1")
     purchases = {
         channel: clean_strict(lines).select("customer_id", "total_price", "invoice_date")
         for channel, lines in {"web": web, "marketplace": marketplace, "archive": archive}.items()

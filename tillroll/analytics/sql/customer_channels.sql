@@ -13,7 +13,7 @@ purchases AS (
     UNION ALL
     SELECT 'store', customer_id, coalesce(monetary, 0), last_purchase
     FROM accounts
-    QUALIFY load_date = max(load_date) OVER (PARTITION BY customer_id, country)
+    QUALIFY load_date = max(load_date) OVER (PARTITION BY customer_id)
 )
 SELECT customer_id, sum(IF(channel = 'web', amount, 0))::DOUBLE AS web_spend,
        sum(IF(channel = 'marketplace', amount, 0))::DOUBLE AS marketplace_spend,

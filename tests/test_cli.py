@@ -20,6 +20,9 @@ def inputs(tmp_path_factory):
 CALLS = [
     "query top_spenders {data} --output {out}",
     "summarize-files {data}/*.csv --output {out}",
+    "summarize-files {lines} --output {out}",
+    "compact-files {lines} {out}",
+    "ingest-by-header {data}/orders.csv {out} {out}-rejects --bad-headers fail",
     "detect-file-schemas {data}/order_csv.parquet --output {out}",
     "drop-redeliveries {lines} {out}",
     "ingest-basic {data}/orders.csv {out} {out}-rejects",
@@ -31,11 +34,13 @@ CALLS = [
     "transform-strict {lines} {out} {out}-customers",
     "store-tiered-sales {lines} {out} --lookup {data}/country_tiers.parquet",
     "append-documents {customers} {out} --batch monday",
+    'append-documents {customers} {out} --file-format csv --options {{"sep":"|"}}',
     "upsert-documents {customers} {out}",
     "load-table {customers} {out} customers",
     "load-table-by-date {customers} {out} customers --database stores; list-superseded {out}/customers --keep 1",
     "build-warehouse {data}/product_loads.parquet {customers} {out} --match exact",
     "snapshot {customers} {out} --strategy values",
+    "repair-snapshot {customers} {out} --add 2024-02-01",
     "merge-metrics {lines} {out}-table; show {out}-table --output {out}",
     "build-daily-revenue {lines} {out}; backfill-daily-revenue {lines} {out} 2024-05-01 2024-05-31",
     "run-to-documents {data}/order_csv.parquet {out}-runs {out} monday",

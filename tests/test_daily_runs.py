@@ -96,7 +96,7 @@ def test_a_build_keeps_the_last_good_marts_whether_loads_come_singly_or_together
 
     for day in days[:2]:
         warehouse_build.build_warehouse(singly, *(rows.where(f"load_date = '{day}'") for rows in sources), lookup)
-    with stopped_at(warehouse_build, "progress"):
+    with stopped_at(warehouse_build, "_extend_log"):
         warehouse_build.build_warehouse(singly, *sources, lookup)
     singly = reopened(singly)
     for _ in range(2):
@@ -104,3 +104,17 @@ def test_a_build_keeps_the_last_good_marts_whether_loads_come_singly_or_together
     for name in (warehouse_build.TEST_RESULTS, CUSTOMER_SNAPSHOT, marts.COUNTRY_PERFORMANCE):
         assert rows_of(singly.table(name)) == rows_of(together.table(name))
     assert rows_of(singly.table(staging.STAGED_CUSTOMERS), "load_date") == [(days[2],), (days[3],)]
+
+
+def test_products_that_arrive_after_their_customers_are_built(spark):
+    day, warehouse = date(2024, 2, 1), Warehouse.temporary(spark)
+    products = frame(spark, "product_loads", [(day, "France", "A", "mug", "Low", "10", 1, 1)])
+    customers = frame(spark, "customer_loads", [(day, 1, "France", "10", 1, "2024-01-01")])
+    warehouse_build.build_warehouse(warehouse, products.limit(0), customers)
+    with pytest.raises(DataQualityError, match="needs its customers"):
+        warehouse_build.build_warehouse(warehouse, products, customers.limit(0))
+    assert rows_of(warehouse_build.build_warehouse(warehouse, products, customers)) == [(day, 1, 1, True, day, 1)]
+    assert rows_of(warehouse.table(marts.COUNTRY_PERFORMANCE), "top_product", "customer_count") == [("MUG", 1)]
+    older = products.withColumn("load_date", products.load_date - 31)
+    with pytest.raises(DataQualityError, match="Never applied.*: 2024-01-01"):
+        warehouse_build.build_warehouse(warehouse, older, customers)

@@ -12,6 +12,7 @@ from tillroll.operators import scd2
 from tillroll.operators.calendar import load_dates
 from tillroll.plans import history, loads
 from tillroll.sinks.versioned import VersionedTable
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_table
 from tillroll.specs import load_sql
 
@@ -75,3 +76,49 @@ def test_rows_without_a_load_date_are_refused(spark, tmp_path):
     rows = frame(spark, "customer_loads", [(None, 1, "France", "1", 1, day(1, 1))])
     with pytest.raises(DataQualityError, match="load_date"):
         history.update_change_history(VersionedTable(spark, str(tmp_path)), rows)
+
+
+def monthly(spark, *months, spend="10"):
+    return frame(spark, "customer_loads", [(date(2011, m, 1), 1, "France", spend, m, day(m, 1)) for m in months])
+
+
+@pytest.mark.parametrize("update", [history.update_snapshot, history.update_change_history])
+def test_a_late_or_altered_load_is_refused_by_name(spark, tmp_path, update):
+    table = VersionedTable(spark, str(tmp_path))
+    update(table, monthly(spark, 5, 7))
+    with pytest.raises(DataQualityError, match="Never applied.*: 2011-06-01"):
+        update(table, monthly(spark, 5, 6, 7, 8))
+    with pytest.raises(DataQualityError, match="other rows: 2011-07-01"):
+        update(table, monthly(spark, 7, spend="11"))
+    assert table.version.number == 1
+
+
+def test_a_late_load_is_upserted_as_if_it_had_been_on_time(spark, tmp_path):
+    for month in (7, 6):
+        documents = loads.upsert_customer_documents(monthly(spark, month), str(tmp_path))
+    assert rows_of(documents, "frequency", "first_loaded", "last_loaded") == [(7, date(2011, 6, 1), date(2011, 7, 1))]
+
+
+def test_a_repair_adds_a_late_load_and_keeps_a_withdrawn_one_out(spark, tmp_path):
+    table, changes = VersionedTable(spark, str(tmp_path)), ([date(2011, 6, 1)], [date(2011, 8, 1)])
+    history.update_snapshot(table, monthly(spark, 4, 5, 7, 8))
+    with pytest.raises(DataQualityError, match="needs the loads of 2011-04-01"):
+        history.repair_snapshot(table, monthly(spark, 5, 6, 7, 8), *changes)
+    for _ in range(2):
+        record = history.repair_snapshot(table, monthly(spark, 4, 5, 6, 7, 8), *changes)
+        kinds = dict(rows_of(record, "frequency", "change_kind"))
+        assert kinds == {4: "kept", 5: "changed", 6: "added", 7: "changed", 8: "removed"}
+        assert table.version.number == 2
+    later = history.update_snapshot(table, monthly(spark, 8, 9))
+    assert rows_of(later) == rows_of(history.snapshot_versions(monthly(spark, 4, 5, 6, 7, 9)))
+
+
+@pytest.mark.parametrize("update", [history.update_snapshot, history.update_change_history])
+def test_a_merge_leaves_closed_versions_alone_and_the_history_readable_by_name(spark, update):
+    warehouse = Warehouse.temporary(spark)
+    table, files = warehouse.versions("customers"), set()
+    for months, written in (([1], 1), ([2, 3, 4], 4), ([5], 2)):
+        earlier, files = files, set(update(table, monthly(spark, *months)).inputFiles())
+        assert spark.read.parquet(*files - earlier).count() == written
+        assert rows_of(warehouse.table("customers")) == rows_of(table.read())
+    assert spark.read.parquet(*files & earlier).count() == 3

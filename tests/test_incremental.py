@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, line, rows_of
+from tillroll.errors import DataQualityError
 from tillroll.functions.money import reported
 from tillroll.plans import incremental
 from tillroll.sinks.versioned import VersionedTable
@@ -20,6 +21,15 @@ def test_batches_in_any_order_and_repeated_equal_a_recomputation(spark, tmp_path
     assert_matches_sql(reported(result), awkward_tables, load_sql("plans", "incremental_rfm_merge"))
 
 
+def test_the_second_half_of_a_month_is_merged_and_an_altered_day_refused(spark, tmp_path):
+    table, halves = VersionedTable(spark, str(tmp_path)), [line(landed_at=f"2024-03-{day}") for day in (10, 20)]
+    for rows in (halves[:1], halves[1:], halves):
+        merged = incremental.merge_customer_metrics(table, frame(spark, "order_lines", rows))
+    assert (rows_of(merged, "frequency"), table.version.number) == ([(2,)], 2)
+    with pytest.raises(DataQualityError, match="other rows: 2024-03-20"):
+        incremental.merge_customer_metrics(table, frame(spark, "order_lines", halves[1:] * 2))
+
+
 def test_a_backfill_restates_only_its_days_and_rewrites_only_their_months(spark, tmp_path):
     days = ("2024-04-30", "2024-05-01", "2024-05-20")
     rows = [line(invoice_date=day, landed_at=landed) for day in days for landed in (day, "2024-07-01")]

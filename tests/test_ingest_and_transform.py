@@ -37,6 +37,33 @@ def test_a_failed_gate_keeps_the_earlier_lines_and_shows_the_rejects(spark, tmp_
     assert rows_of(spark.read.parquet(outputs[1]), "reason") == [("fields",)]
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_basic, ingest.ingest_strict, ingest.ingest_by_header])
+def test_a_wrong_header_draws_a_warning_or_fails_the_job(spark, tmp_path, outputs, caplog, job):
+    write_csv(tmp_path / "raw" / "orders.csv")
+    write_csv(tmp_path / "raw" / "stores.csv", ORDERS_CSV.replace("CustomerID", "StoreID"))
+    with pytest.raises(DataQualityError, match="bad header: 1. For example, stores.csv"):
+        job(spark, str(tmp_path / "raw"), *outputs, bad_headers="fail")
+    assert not (tmp_path / "first").exists()
+    assert job(spark, str(tmp_path / "raw"), *outputs).kept and "stores.csv" in caplog.text
+
+
+def test_strict_ingestion_fails_if_no_file_has_a_required_column(spark, tmp_path, outputs):
+    source = write_csv(tmp_path / "stores.csv", ORDERS_CSV.replace("CustomerID", "StoreID"))
+    with pytest.raises(DataQualityError, match="missing columns CustomerID"):
+        ingest.ingest_strict(spark, source, *outputs)
+    assert not (tmp_path / "first").exists()
+
+
+def test_columns_are_found_by_name_and_unknown_ones_kept(spark, tmp_path, outputs):
+    write_csv(tmp_path / "raw" / "a.csv", "Gift,CustomerID,Quantity,InvoiceDate,Quantity\nyes,7,2,NA,x\nno,7,x,NA,2\n")
+    write_csv(tmp_path / "raw" / "b.csv", "Quantity\n1\n")
+    (stored,) = ingest.ingest_by_header(spark, str(tmp_path / "raw"), *outputs).lines.collect()
+    assert (stored.customer_id, stored.quantity, stored.country) == (7, 2, None)
+    assert stored.other_columns == [("Gift", "yes"), ("Quantity", "x")]
+    assert rows_of(spark.read.parquet(f"{outputs[1]}/records")) == [("a.csv", 2, "quantity", "no,7,x,NA,2")]
+    assert rows_of(spark.read.parquet(f"{outputs[1]}/files")) == [("b.csv", 1, "CustomerID,InvoiceDate")]
+
+
 def test_strict_ingestion_warns_about_nulls(spark, tmp_path, outputs, caplog):
     ingest.ingest_strict(spark, write_csv(tmp_path / "orders.csv", HEADER + "1,A,MUG,1,NA,2.5,1,USA\n"), *outputs)
     assert "null values {'invoice_date': 1}" in caplog.text

@@ -36,9 +36,17 @@ def test_staging_keeps_one_row_per_customer_before_shuffling(spark, small_tables
     assert "row_number(), 1, Partial" in plan_of(stage_customers(read_table(spark, small_tables, "customer_loads")))
 
 
-@pytest.mark.parametrize(
-    "query", [plans.drop_redelivered_invoices, plans.sales_at_customer_version, analytics.price_outliers]
-)
+def test_lines_that_were_not_redelivered_bypass_a_large_lookup(spark, small_tables, plan_of):
+    assert "hashpartitioning" not in plan_of(plans.drop_redelivered_invoices(spark, small_tables))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        plan = plan_of(plans.drop_redelivered_invoices(spark, small_tables), "simple")
+    bypass, _, joined = plan.partition("SortMergeJoin")
+    assert "stock_code" in bypass.partition("FileScan")[2]
+    assert "hashpartitioning(invoice_no" not in bypass and "_salt" in joined
+    assert all("_bits" in step for step in plan.splitlines() if "BroadcastHashJoin" in step)
+
+
+@pytest.mark.parametrize("query", [plans.sales_at_customer_version, analytics.price_outliers])
 def test_lines_are_shuffled_and_salted_only_if_the_lookup_is_large(spark, small_tables, plan_of, query):
     assert "hashpartitioning" not in plan_of(query(spark, small_tables))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -112,11 +113,21 @@ def test_a_load_reads_all_files_warns_at_ten_rows_and_fails_at_none(spark, tmp_p
     assert warehouse.table("numbers").count() == 11
 
 
+def test_a_failed_load_leaves_its_companion_unpublished(spark, tmp_path):
+    warehouse = Warehouse.temporary(spark)
+    sources = {"products": [(1,)], "customers": []}
+    sources = {name: write_parquet(tmp_path / name, "n int", rows) for name, rows in sources.items()}
+    with pytest.raises(DataQualityError, match="customers: no rows"):
+        loads.load_tables(warehouse, sources)
+    assert warehouse.versions("products").read_if_present() is None
+
+
 def test_dated_loads_leave_the_latest_in_the_table_however_often_they_run(spark, tmp_path):
     rows = [("2024-03-01", 2), ("2024-02-01", 1), ("2024-03-01", 2), ("2024-03-01", None)]
     warehouse, source = Warehouse.temporary(spark), write_parquet(tmp_path / "all", DATED, rows)
-    for _ in range(2):
-        loads.load_table_by_date(warehouse, source, "numbers")
+    for held in (0, 3):
+        _, replaced = loads.load_table_by_date(warehouse, source, "numbers")
+        assert replaced == {date(2024, 2, 1): held, date(2024, 3, 1): 1}
         assert rows_of(warehouse.table("numbers")) == [(date(2024, 3, 1), n) for n in (2, 2, None)]
 
 
@@ -135,6 +146,16 @@ def test_documents_read_back_as_the_rows_that_they_were(spark, tmp_path):
     assert [list(json.loads(document)) for document in documents] == [rows.columns] * 2
 
 
+@pytest.mark.parametrize("target", [("json", {"compression": "gzip"}), ("csv", {"sep": ";"}), ("orc", {})])
+def test_every_format_gives_back_what_was_appended(spark, tmp_path, target):
+    texts = [None, *("".join(parts) for size in range(4) for parts in product('"\\;\n\r #木', repeat=size))]
+    rows = [line(invoice_no=text, country=text, invoice_date="2024-03-10 02:30:00.000001") for text in texts]
+    source, path = write_parquet(tmp_path / "rows", "order_lines", rows), str(tmp_path / "collection")
+    assert loads.append_documents(spark, source, path, None, *target) == DocumentCounts(len(rows), len(rows))
+    expected = spark.read.parquet(source)
+    assert rows_of(DocumentCollection(spark, path, *target).read(expected.schema)) == rows_of(expected)
+
+
 def test_appends_add_up_unless_they_repeat_a_named_batch(spark, tmp_path):
     source, collection = write_parquet(tmp_path / "rows", "n int", [(1,), (1,)]), str(tmp_path / "collection")
     counts = [loads.append_documents(spark, source, collection, batch) for batch in (None, None, "day", "day")]

@@ -17,12 +17,7 @@ from tillroll.sources.tables import LINE_TYPES, conform_lines, read_parquet
 
 
 def numbered(name, records):
-    """The records of a file, each with the line on which it starts."""
-    rows, line_no = [], 0
-    for record in records:
-        rows.append((name, line_no, record))
-        line_no += record.count("\n") + 1
-    return rows
+    return [(name, *record) for record in enumerate(records)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -48,15 +43,58 @@ def test_stray_quotes_swallow_no_other_record(spark, tmp_path):
     assert rows_of(read_csv_records(spark, path)) == numbered("a.csv", records)
 
 
+def test_a_record_of_20000_lines_is_one_row_and_a_stray_quote_none(spark, tmp_path):
+    inner = ["9,A1,Mug,1,12/1/2010 8:26,2.50,1,France"] * 20_000
+    records = ["h", '1,A1,"' + "\n".join(inner) + '",1', "2,x", '3,"left open on purpose', *inner]
+    content = "\n".join(records)
+    write_csv(tmp_path / "a.csv", content)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content.encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        actual = rows_of(read_csv_records(spark, str(tmp_path), piece_bytes=1000))
+    assert actual == numbered("a.csv", records) + numbered("b.csv.gz", records)
+
+
+def test_where_a_file_is_cut_never_matters(spark, tmp_path):
+    # Deliberately corrupted for the test: lines that open, close, do both or do neither, in any order.
+    lines = ['"', '"', '",a,"', 'a,"b', 'b",a', "plain", "", 'a,"",b', '"a","b"', '7" tin']
+    for seed in range(4):
+        write_csv(tmp_path / f"{seed}.csv", "\n".join(random.Random(seed).choices(lines[: 4 + 2 * seed], k=150)))
+    uncut = rows_of(read_csv_records(spark, str(tmp_path)))
+    cuts = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with session_settings(spark, cuts):
+        assert rows_of(read_csv_records(spark, str(tmp_path), piece_bytes=1)) == uncut
+    assert sum(text.count("\n") + 1 for *_, text in uncut) == sum(
+        len(file.read_bytes().splitlines()) for file in tmp_path.iterdir()
+    )
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_records_that_cross_a_cut_are_shuffled(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", "h\n" + '1,"two\nlines"\n2,one line\n' * 5000)
+    splits = 2 * spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(125_000 // splits)}):
+        records = read_csv_records(spark, path)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(records.collect()) == 10_001
+    pending, shuffled = [records._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        pending += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            shuffled += step.metrics().apply("shuffleRecordsWritten").value()
+    assert 0 < shuffled <= 2 * splits
+
+
 def test_compressed_files_with_windows_line_ends_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'h\r\n1,"a\r\nb"\r\n2,\xa3\r\n'))
     assert rows_of(read_records(spark, str(tmp_path))) == numbered("a.csv.gz", ["h", '1,"a\r\nb"', "2,£"])
 
 
 def test_an_archive_gives_the_same_records_as_its_files(spark, tmp_path):
-    archived = [("a.csv", at, text.encode("iso-8859-1")) for at, text in enumerate(ORDERS_CSV.splitlines())]
+    records = [text.replace("Blue Jug", '"Blue\nJug"') for text in ORDERS_CSV.splitlines()]
+    archived = [("a.csv", at, text.encode("iso-8859-1")) for at, text in enumerate(records)]
     write_parquet(tmp_path / "archive" / "part", "order_csv", archived)
-    from_files = read_records(spark, write_csv(tmp_path / "a.csv"))
+    from_files = read_records(spark, write_csv(tmp_path / "a.csv", "\n".join(records)))
     assert rows_of(read_records(spark, str(tmp_path / "archive"))) == rows_of(from_files)
 
 

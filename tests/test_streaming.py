@@ -87,15 +87,52 @@ def test_a_return_finds_its_sale_in_the_month_before_whichever_lands_first(land)
     assert rows_of(pairs, "returned_at") == [(datetime(2024, 6, 1, 10),)] * 2
 
 
-def test_an_unreadable_file_does_not_stop_the_monitor(land, tmp_path):
+def test_an_unreadable_file_is_reported_and_does_not_stop_the_monitor(land, tmp_path):
     arguments = land([line()] * 100)
-    (tmp_path / "landing" / "broken.parquet").write_bytes(b"unreadable on purpose")
-    assert rows_of(totals.keep_file_verdicts(*arguments), "row_count", "status") == [(100, "ok")]
+    (tmp_path / "landing" / "broken [1].parquet").write_bytes(b"unreadable on purpose")
+    assert rows_of(totals.keep_file_verdicts(*arguments), "source_file", "row_count", "status") == [
+        ("a.csv", 100, "ok"),
+        ("broken [1].parquet", 0, "unreadable"),
+    ]
 
 
-def test_an_empty_landing_folder_gives_an_empty_table(land, tmp_path):
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_landing_folder_gives_an_empty_table(spark, awkward_tables, land, tmp_path, name):
     (tmp_path / "landing").mkdir()
-    assert ingest.clean_on_arrival(*land()).count() == 0
+    extra = [read_table(spark, awkward_tables, "country_tiers")] if name == "stream_top_products" else []
+    empty = JOBS[name](*land(), *extra)
+    assert empty.count() == 0
+    filled = JOBS[name](*land([line(), line(quantity=-1)]), *extra)
+    assert filled.count() > 0 and filled.dtypes == empty.dtypes
+
+
+@pytest.mark.parametrize(
+    ("name", "stored_by", "rows"),
+    [
+        ("stream_distinct_lines", "invoice_date", 2),
+        ("stream_customer_sessions", "session_start", 1),
+        ("stream_cancellations", "sold_at", 4),
+    ],
+)
+def test_a_batch_reads_only_the_days_that_it_can_affect(land, tmp_path, name, stored_by, rows):
+    early, late = ([line(invoice_date=f"2024-05-{day} 10:00", quantity=n) for n in (1, -1)] for day in (10, 13))
+    JOBS[name](*land(early + late))
+    originals = {file: file.read_bytes() for file in (tmp_path / "output").rglob("*=2024-05-10/part-*")}
+    for file in originals:
+        file.write_bytes(b"unreadable on purpose".ljust(len(originals[file])))
+    result = JOBS[name](*land(late))
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert originals and result.where(f"day({stored_by}) = 13").count() == rows
+
+
+def test_many_batches_leave_few_folders(spark, land):
+    days = [f"2024-05-{day:02d}" for day in range(1, 20)]
+    arguments = land(*([line(invoice_date=day), line(invoice_date=days[0])] for day in days))
+    passed = ingest.pass_distinct_lines(*arguments)
+    assert rows_of(passed, "invoice_date") == [(datetime.fromisoformat(day),) for day in days]
+    table = VersionedTable(spark, arguments[1])
+    assert (table.notes["batch"], len(table.version.folders)) == (18, 5)
 
 
 def test_a_polling_stream_can_be_read_while_it_takes_further_files(spark, land):

@@ -5,6 +5,7 @@ Each command is a function below. Its required parameters are positional argumen
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -18,15 +19,16 @@ from tillroll.analytics import sampling, sketches
 from tillroll.errors import DataQualityError
 from tillroll.learning import queries as learning_queries
 from tillroll.operators.countries import CountryMatch
-from tillroll.plans import daily, history, incremental, ingest, loads, staging, transform, warehouse_build
+from tillroll.plans import compaction, daily, history, incremental, ingest, loads, staging, transform, warehouse_build
 from tillroll.plans import queries as plan_queries
 from tillroll.plans.model_tests import assert_models_pass
 from tillroll.quality import queries as quality_queries
-from tillroll.quality.files import detect_schemas, file_summary
+from tillroll.quality.files import detect_schemas, summarize_csv_files, summarize_parquet_files
 from tillroll.session import build_session
 from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import DEFAULT_DATABASE, Warehouse
+from tillroll.sources.csv_files import holds_parquet
 from tillroll.sources.lookups import read_country_tiers
 from tillroll.sources.order_records import read_records
 from tillroll.sources.tables import read_lines, read_parquet
@@ -78,9 +80,19 @@ def list_superseded(spark: SparkSession, table: str, keep: int = 2) -> None:
         print(folder)
 
 
-def summarize_files(spark: SparkSession, source: str, output: str | None = None, rows: int = 20) -> None:
-    """Check that each delivered CSV file has data and the required columns."""
-    _hand_out(file_summary(read_records(spark, source)), output, rows)
+def summarize_files(
+    spark: SparkSession,
+    source: str,
+    kind: Literal["auto", "csv", "parquet"] = "auto",
+    output: str | None = None,
+    rows: int = 20,
+) -> None:
+    """Count the rows of each delivered CSV or Parquet file, and report those that are empty, damaged or incomplete.
+
+    For the CSV files within a Parquet archive of records, give the kind ``csv``.
+    """
+    is_parquet = holds_parquet(spark, source) if kind == "auto" else kind == "parquet"
+    _hand_out((summarize_parquet_files if is_parquet else summarize_csv_files)(spark, source), output, rows)
 
 
 def detect_file_schemas(spark: SparkSession, source: str, output: str | None = None, rows: int = 20) -> None:
@@ -147,8 +159,16 @@ def snapshot(
     update(VersionedTable(spark, table), read_parquet(spark, source))
 
 
+def repair_snapshot(
+    spark: SparkSession, source: str, table: str, add: date | None = None, withdraw: date | None = None
+) -> None:
+    """Apply a late load to a stored snapshot, or withdraw a bad one. The source must hold all applied loads."""
+    days = ([day] if day else [] for day in (add, withdraw))
+    history.repair_snapshot(VersionedTable(spark, table), read_parquet(spark, source), *days)
+
+
 def merge_metrics(spark: SparkSession, source: str, table: str) -> None:
-    """Merge whole monthly batches of order lines into the stored customer metrics."""
+    """Merge the order lines of whole landing days into the stored customer metrics."""
     incremental.merge_customer_metrics(VersionedTable(spark, table), read_lines(spark, source))
 
 
@@ -225,8 +245,10 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     drop_redeliveries,
     ingest.ingest_basic,
     ingest.ingest_strict,
+    ingest.ingest_by_header,
     ingest.quarantine_rejects,
     ingest.repair_timestamps,
+    compaction.compact_files,
     transform.store_top_products,
     transform.store_customer_metrics,
     transform.transform_strict,
@@ -238,6 +260,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     build_warehouse,
     check_models,
     snapshot,
+    repair_snapshot,
     merge_metrics,
     build_daily_revenue,
     backfill_daily_revenue,
@@ -271,7 +294,7 @@ def _value_form(annotation: Any) -> dict[str, Any]:
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
     kind = (get_args(annotation) or (annotation,))[0]
-    return {"type": date.fromisoformat if kind is date else kind}
+    return {"type": {date: date.fromisoformat, dict[str, str]: json.loads}.get(kind, kind)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,8 +1,8 @@
 """Splitting CSV records into fields under strict quoting.
 
 Double quotes may only wrap a whole field, and are doubled inside it. Spark's CSV reader guesses its way
-around any other quote; these expressions report it, so that the record can be quarantined. The patterns are
-possessive, so they run in linear time and constant stack on fields of any length.
+around any other quote; these expressions report it, so that the record can be quarantined. The patterns that
+the JVM runs are possessive, so they take linear time and constant stack on fields of any length.
 """
 
 from pyspark.sql import Column
@@ -16,6 +16,16 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
+# The same grammar for Arrow's automaton, which needs no possessive forms.
+_TEXT = '(?:[^"]|"")*'
+_WHOLE_FIELD = f'(?:"{_TEXT}"|[^",]*)'
+
+# A line that starts a record and breaks off inside a quoted field, one that both begins and ends inside such a
+# field, and one that holds the rest of the field and of its record.
+OPENING_LINE = rf'\A(?:{_WHOLE_FIELD},)*"{_TEXT}\z'
+INNER_LINE = rf'\A{_TEXT}(?:",(?:{_WHOLE_FIELD},)*"{_TEXT})?\z'
+CLOSING_LINE = rf'\A{_TEXT}"(?:,{_WHOLE_FIELD})*\r?\z'
+
 # Stands for the separating commas while a record is unquoted. ISO-8859-1 text cannot hold this character.
 _FIELD_MARK = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
@@ -25,16 +35,6 @@ def has_sound_quoting(record: ColumnOrName) -> Column:
     return as_column(record).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def can_open_record(line: ColumnOrName) -> Column:
-    """Whether a line reads as the start of a record that breaks off inside a quoted field."""
-    return as_column(line).rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
-
-
-def can_close_record(line: ColumnOrName) -> Column:
-    """Whether a line reads as the rest of a quoted field, followed by the record's remaining fields."""
-    return as_column(line).rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\z')
-
-
 def split_fields(record: ColumnOrName) -> Column:
     """The unquoted fields of an ISO-8859-1 record; null if its quoting is broken."""
     text = as_column(record)

@@ -4,7 +4,7 @@ A group with at most one row per calendar day stays small however much data lies
 over such groups are safe, and so is collecting the dates themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -45,12 +45,14 @@ def fill_missing_days(daily: DataFrame, keys: Sequence[str], day: str, until: Co
     )
 
 
-def months_of(frame: DataFrame, month: Column) -> list[date | None]:
-    """The different values of a month expression, for :func:`in_months`."""
-    return [row[0] for row in frame.select(month).distinct().collect()]
+def days_of(frame: DataFrame, *days: Column) -> list[date | None]:
+    """The different values that some date expressions take, for :func:`on_days`."""
+    return [row[0] for row in frame.select(F.explode(F.array(*days))).distinct().collect()]
 
 
-def in_months(months: Sequence[date | None]) -> Column:
-    """A filter on ``sale_month`` that is literal, so that Spark skips all other partitions."""
-    tests = ["sale_month IS NULL" if month is None else f"sale_month = DATE'{month}'" for month in months]
+def on_days(column: str, days: Iterable[date | None]) -> Column:
+    """A filter on a date column that is literal, so that Spark skips the partitions of all other days."""
+    days = set(days)
+    listed = ", ".join(f"DATE'{day}'" for day in sorted(days - {None}))
+    tests = [f"`{column}` IN ({listed})"] * bool(listed) + [f"`{column}` IS NULL"] * (None in days)
     return F.expr(" OR ".join(tests) or "false")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.filesystem import create_json, exists, safe_name
 from tillroll.operators.countries import CountryMatch
 from tillroll.plans.ingest import ingest_basic, ingest_strict
-from tillroll.plans.loads import append_documents, load_table
+from tillroll.plans.loads import append_documents, load_tables
 from tillroll.plans.marts import COUNTRY_TIER_ANALYSIS
 from tillroll.plans.model_tests import model_test_results
 from tillroll.plans.staging import STAGED_CUSTOMERS, STAGED_PRODUCTS
@@ -76,11 +76,7 @@ def run_to_warehouse(warehouse: Warehouse, source: str, output: str, run_id: str
     run = Run(spark, output, "strict", run_id)
     run.stage("ingest", lambda: ingest_strict(spark, source, run.lines, run.quarantine))
     run.stage("transform", lambda: transform_strict(spark, run.lines, run.products, run.customers))
-    run.stage(
-        "load",
-        lambda: load_table(warehouse, run.products, PRODUCT_TABLE),
-        lambda: load_table(warehouse, run.customers, CUSTOMER_TABLE),
-    )
+    run.stage("load", lambda: load_tables(warehouse, {PRODUCT_TABLE: run.products, CUSTOMER_TABLE: run.customers}))
 
 
 def run_to_marts(

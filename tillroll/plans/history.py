@@ -1,19 +1,24 @@
 """The stored histories of customers, and the questions that they answer."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.errors import DataQualityError
 from tillroll.functions.times import moment
-from tillroll.operators.calendar import date_array, load_dates
+from tillroll.operators.calendar import date_array, load_dates, on_days
 from tillroll.operators.cleaning import clean_strict, present
 from tillroll.operators.joins import Lookup
 from tillroll.operators.metrics import ACCOUNT_KEY
 from tillroll.operators.scd2 import merge_by_timestamp, merge_by_values, open_versions, valid_at, versions_at
-from tillroll.plans.progress import loads_not_in, progress
+from tillroll.plans.progress import digests, loads_of, new_loads, unseen
 from tillroll.plans.staging import best_account_rows, best_customer_rows, load_key
+from tillroll.sinks.histories import read_open_versions, store_versions
+from tillroll.sinks.parquet import replace_parquet
 from tillroll.sinks.versioned import VersionedTable
+from tillroll.workspace import materialize, scratch
 
 CUSTOMER_SNAPSHOT = "customer_rfm_snapshot"
 
@@ -30,26 +35,73 @@ def snapshot_versions(customers: DataFrame, history: DataFrame | None = None) ->
 
 
 def update_snapshot(table: VersionedTable, customers: DataFrame) -> DataFrame:
-    """Merge one undated load, or all dated ones not applied yet, into the stored snapshot, and return it."""
-    history, notes = table.read_if_present(), table.notes
+    """Merge one undated load, or all dated ones not applied yet, into the stored snapshot, and return it.
+
+    A new load that is older than an applied one is refused; :func:`repair_snapshot` applies it.
+    """
+    notes = dict(table.notes)
     if load_key(customers):
-        customers = loads_not_in(table, customers)
-        notes = progress(load_dates(customers))
-        if history is not None and not notes:
-            return history
-    table.replace(snapshot_versions(customers, history), **notes)
-    return table.read()
+        withdrawn = on_days("load_date", map(date.fromisoformat, notes.get("withdrawn", [])))
+        new = new_loads(customers.where(~withdrawn.eqNullSafe(True)), notes.get("loads", {}))
+        if table.version.number and not new.dates:
+            return table.read()
+        customers, notes["loads"] = new.rows, new.applied
+    return store_versions(table, snapshot_versions(customers, read_open_versions(table)), **notes)
+
+
+@scratch()
+def repair_snapshot(
+    table: VersionedTable, loads: DataFrame, add: Sequence[date] = (), withdraw: Sequence[date] = ()
+) -> DataFrame:
+    """Apply late loads to the stored snapshot and withdraw bad ones, and return what happened to each version.
+
+    A row that a withdrawn load had outdone may now open a version, so the history is replayed: ``loads`` must hold
+    the late loads and, unchanged, all applied ones. The record of a repair is stored under ``<table>/repairs``.
+    Repeating the latest repair changes nothing and returns that record.
+    """
+    applied, withdrawn = table.notes.get("loads", {}), set(table.notes.get("withdrawn", []))
+    add, withdraw = ({day.isoformat() for day in days} for days in (add, withdraw))
+    submitted = digests(loads_of(loads, add | applied.keys()), F.col("load_date"), "load_date")
+    if missing := sorted((add | applied.keys()) - submitted.keys()):
+        raise DataQualityError(f"The repair needs the loads of {', '.join(missing)}")
+    wanted = {day: digest for day, digest in (applied | unseen(submitted, applied)).items() if day not in withdraw}
+    notes = {"loads": wanted, "withdrawn": sorted(withdrawn - add | withdraw)}
+    if "repair" in table.notes and all(table.notes[name] == value for name, value in notes.items()):
+        return table.spark.read.parquet(f"{table.path}/repairs/{table.notes['repair']}")
+    if table.version.number and "loads" not in table.notes:
+        raise DataQualityError("A snapshot of undated loads cannot be replayed")
+    traced = loads.withColumn("opened_by", F.col("load_date"))
+    former, repaired = (snapshot_versions(loads_of(traced, days)) for days in (applied, wanted))
+    repaired, number = materialize(repaired), table.version.number + 1
+    record = replace_parquet(_version_changes(former, repaired), f"{table.path}/repairs/{number}")
+    store_versions(table, repaired.drop("opened_by"), keep_closed=False, repair=number, **notes)
+    return record
+
+
+def _version_changes(former: DataFrame, repaired: DataFrame) -> DataFrame:
+    key, state = ["customer_id", "valid_from"], "struct(valid_to, opened_by AS load_date, country, monetary, frequency)"
+    paired = former.selectExpr(*key, f"{state} AS old").join(repaired.selectExpr(*key, f"{state} AS new"), key, "full")
+    return paired.withColumn("state", F.coalesce("new", "old")).selectExpr(
+        *key,
+        "state.*",
+        """CASE WHEN old IS NULL THEN 'added'
+                WHEN new IS NULL THEN 'removed'
+                WHEN old <=> new THEN 'kept'
+                ELSE 'changed' END AS change_kind""",
+    )
 
 
 def update_change_history(table: VersionedTable, loads: DataFrame) -> DataFrame:
-    """Merge the loads not applied yet into the history of every change and disappearance, and return it."""
-    pending = loads_not_in(table, loads)
-    dates, history = load_dates(pending), table.read_if_present()
-    if history is not None and not dates:
-        return history
-    merged = merge_by_values(history, best_customer_rows(pending), "customer_id", "load_date", dates)
-    table.replace(merged, **progress(dates))
-    return table.read()
+    """Merge the loads not applied yet into the history of every change and disappearance, and return it.
+
+    A new load that is older than an applied one is refused; such a history must be built anew.
+    """
+    new = new_loads(loads, table.notes.get("loads", {}))
+    if table.version.number and not new.dates:
+        return table.read()
+    source = best_customer_rows(new.rows)
+    merged = merge_by_values(read_open_versions(table), source, "customer_id", "load_date", new.dates)
+    return store_versions(table, merged, loads=new.applied)
 
 
 def current_customers(history: DataFrame, loads: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Keeping stored totals current as further lines land, without recomputing what has not changed."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,30 +8,28 @@ from pyspark.sql import functions as F
 from tillroll.filesystem import require_path
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.times import month_start
+from tillroll.operators.calendar import on_days
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
 from tillroll.operators.metrics import ACCOUNT_KEY
+from tillroll.plans.progress import digests, unseen
 from tillroll.sinks.parquet import replace_parquet, replace_partitions
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.workspace import materialize, scratch
 
-logger = logging.getLogger(__name__)
-
 
 def merge_customer_metrics(table: VersionedTable, lines: DataFrame) -> DataFrame:
-    """Add whole batches of lines, one per calendar month of ``landed_at``, to the stored customer metrics.
+    """Add lines to the stored customer metrics, and return the table. Earlier lines are never read.
 
-    The table records its batches with each version, so one that is submitted again is skipped, in whatever
-    order they come. Earlier lines are never read. Returns the table.
+    A batch is a calendar month of ``landed_at``, and may be submitted day by day in any order. The table records
+    the days that it holds, so one that comes again is skipped, and refused if its lines are not the same.
     """
-    applied, stored = table.notes.get("batches", []), table.read_if_present()
-    batch = month_start("landed_at")
-    submitted = {row.batch.isoformat() for row in lines.select(batch.alias("batch")).distinct().collect()}
-    if repeated := submitted.intersection(applied):
-        logger.info("Skipping the batches already applied: %s", ", ".join(sorted(repeated)))
-    if stored is not None and submitted == repeated:
+    applied, stored = table.notes.get("landing_days", {}), table.read_if_present()
+    new = unseen(digests(lines, F.to_date("landed_at"), "landed_at"), applied)
+    if stored is not None and not new:
         return stored
-    fresh = clean_strict(lines).where(~batch.isin(*map(date.fromisoformat, repeated))).withColumn("batch", batch)
+    dated = lines.withColumns({"landing_day": F.to_date("landed_at"), "batch": month_start("landed_at")})
+    fresh = clean_strict(dated).where(on_days("landing_day", map(date.fromisoformat, new)))
     totals = fresh.selectExpr(
         *ACCOUNT_KEY,
         "total_price AS monetary",
@@ -48,7 +45,7 @@ def merge_customer_metrics(table: VersionedTable, lines: DataFrame) -> DataFrame
         F.min("first_batch").alias("first_batch"),
         F.max("last_batch").alias("last_batch"),
     )
-    table.replace(merged, batches=sorted(submitted.union(applied)))
+    table.replace(merged, landing_days={**applied, **new})
     return table.read()
 
 
@@ -106,7 +103,7 @@ def backfill_daily_revenue(lines: DataFrame, output: str, first: date, last: dat
 def drop_redelivered_invoices(lines: DataFrame) -> DataFrame:
     """Keep only each invoice's first delivery, with the lines that truly repeat inside it.
 
-    Only the few invoices that came more than once are looked up, so the lines are usually not shuffled.
+    Only the few invoices that came more than once are looked up, and the lines of the others are not shuffled.
     """
     delivery = F.struct("landed_at", "source_file")
     deliveries = lines.where("invoice_no IS NOT NULL").select("invoice_no", "landed_at", "source_file").distinct()
@@ -117,4 +114,4 @@ def drop_redelivered_invoices(lines: DataFrame) -> DataFrame:
         .selectExpr("invoice_no", "first.landed_at AS first_landed_at", "first.source_file AS first_file")
     )
     is_later = F.expr("landed_at != first_landed_at OR source_file != first_file")
-    return Lookup(repeated).attach(lines, ["invoice_no"], "anti", condition=is_later)
+    return Lookup(repeated).remove_from(lines, ["invoice_no"], is_later)

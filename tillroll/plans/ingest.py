@@ -2,28 +2,42 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.errors import DataQualityError
 from tillroll.filesystem import require_apart
+from tillroll.functions.csv_fields import split_fields
 from tillroll.functions.money import line_total
 from tillroll.operators.cleaning import clean_basic, clean_strict, is_basic_line, is_sale
-from tillroll.operators.gates import GATED_COLUMNS, enforce_line_gate, line_gate_counts, require_columns
-from tillroll.session import session_settings, side_by_side
+from tillroll.operators.gates import enforce_line_gate, line_gate_counts
+from tillroll.operators.joins import Lookup
+from tillroll.session import session_settings
 from tillroll.sinks.parquet import replace_parquet
 from tillroll.sources.nanoseconds import NANOSECONDS_AS_INTEGERS, read_at_microseconds
 from tillroll.sources.order_records import (
+    file_headers,
+    lacking,
     parse_records,
+    parse_records_by_header,
     read_records,
     rejected_records,
     well_formed_lines,
     with_decoded_escapes,
 )
-from tillroll.workspace import materialize, observed, scratch
+from tillroll.sources.tables import LINE_HEADER, LINE_TYPES
+from tillroll.workspace import observed, scratch
 
 logger = logging.getLogger(__name__)
 
+# What a job does about files whose header is not as it should be.
+BadHeaders = Literal["warn", "fail"]
+
+# The columns without which a file is refused when fields are found by name.
+ESSENTIAL_HEADERS = ("CustomerID", "Quantity", "InvoiceDate")
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -36,35 +50,61 @@ class Ingested:
 
 
 @scratch()
-def ingest_basic(spark: SparkSession, source: str, output: str, quarantine: str) -> Ingested:
+def ingest_basic(
+    spark: SparkSession, source: str, output: str, quarantine: str, bad_headers: BadHeaders = "warn"
+) -> Ingested:
     """Read order CSV files, drop guests' lines and returns, and replace the cleaned lines at ``output``.
 
-    Records that cannot be typed replace the content of ``quarantine``.
+    Records that cannot be typed replace the content of ``quarantine``. Fields go by position, so a file with
+    another header than the usual one draws a warning, or fails the job before ``output`` is touched.
     """
     require_apart(spark, source, output, quarantine)
-    parsed = materialize(parse_records(read_records(spark, source)))
-    counts, stored = side_by_side(
-        spark,
-        lambda: _quarantine_and_count(parsed, quarantine, is_basic_line()),
-        lambda: replace_parquet(clean_basic(well_formed_lines(parsed)), output),
-    )
-    return Ingested(stored, counts["records"], counts["rejected"], counts["row_count"])
+    records = read_records(spark, source)
+    counts = _audit_by_position(records, quarantine, is_basic_line(), bad_headers)
+    return _store(clean_basic(well_formed_lines(parse_records(records))), output, counts)
 
 
 @scratch()
-def ingest_strict(spark: SparkSession, source: str, output: str, quarantine: str) -> Ingested:
+def ingest_strict(
+    spark: SparkSession, source: str, output: str, quarantine: str, bad_headers: BadHeaders = "warn"
+) -> Ingested:
     """Read order CSV files with backslash escapes, and replace the validated sales at ``output``.
 
-    If the line gate fails, ``output`` is left as it was. The quarantine is written either way, since it
-    usually explains the failure.
+    If the line gate fails, or no header names the customer, date, quantity and price, ``output`` is left as it
+    was. The quarantine is written either way, since it usually explains the failure. Single unusual headers are
+    treated as in basic ingestion.
     """
     require_apart(spark, source, output, quarantine)
-    parsed = materialize(parse_records(read_records(spark, source)))
-    counts = _quarantine_and_count(parsed, quarantine, is_sale())
-    sales = with_decoded_escapes(clean_strict(well_formed_lines(parsed)))
-    require_columns(sales, GATED_COLUMNS, "cleaned lines")
+    records = read_records(spark, source)
+    counts = _audit_by_position(records, quarantine, is_sale(), bad_headers)
     enforce_line_gate(counts, "cleaned lines")
-    return Ingested(replace_parquet(sales, output), counts["records"], counts["rejected"], counts["row_count"])
+    if counts["least_lacking"]:
+        raise DataQualityError(f"order files: missing columns {counts['least_lacking']}")
+    return _store(with_decoded_escapes(clean_strict(well_formed_lines(parse_records(records)))), output, counts)
+
+
+@scratch()
+def ingest_by_header(
+    spark: SparkSession, source: str, output: str, quarantine: str, bad_headers: BadHeaders = "warn"
+) -> Ingested:
+    """Like basic ingestion, but find each file's columns by their names, in any order.
+
+    The lines keep their file, record number and unknown columns. Malformed records go to ``<quarantine>/records``.
+    A file that lacks an essential column is refused whole and listed in ``<quarantine>/files``; that draws a
+    warning, or fails the job before anything is replaced.
+    """
+    require_apart(spark, source, output, quarantine)
+    records, is_refused = read_records(spark, source), F.col("missing_columns") != ""
+    files = Lookup(
+        file_headers(records).withColumn("missing_columns", lacking(ESSENTIAL_HEADERS, F.col("names"))),
+        **_header_faults(is_refused, F.concat(F.lit("lacks "), "missing_columns")),
+    )
+    _report_headers(files.measured, bad_headers)
+    replace_parquet(files.frame.where(is_refused).drop("names"), f"{quarantine}/files")
+    parsed = parse_records_by_header(files.attach(records, ["file_name"], "inner").where(~is_refused))
+    counts = _quarantine_and_count(parsed, f"{quarantine}/records", is_basic_line())
+    lines = parsed.where("reason IS NULL").select("file_name", "record_no", *LINE_TYPES, "other_columns")
+    return _store(clean_basic(lines), output, counts)
 
 
 @scratch()
@@ -86,16 +126,45 @@ def repair_timestamps(spark: SparkSession, source: str, output: str) -> DataFram
         return replace_parquet(read_at_microseconds(spark, source), output)
 
 
-def _quarantine_and_count(parsed: DataFrame, quarantine: str, keep: Column) -> dict[str, int]:
-    """Write the rejects, and count in one pass all that the gate and the report need."""
-    gate_counts = line_gate_counts(F.isnull("reason") & keep)
-    summary = parsed.withColumn("total_price", line_total()).agg(
-        F.count("*").alias("records"), F.count("reason").alias("rejected"), *gate_counts
+def _audit_by_position(records: DataFrame, quarantine: str, keep: Column, bad_headers: BadHeaders) -> dict[str, Any]:
+    """:func:`_quarantine_and_count`, and in the same pass check that the headers agree with the positions."""
+    is_header, names = F.col("record_no") == 0, split_fields("record_text")
+    is_unusual = is_header & ~names.eqNullSafe(F.lit(list(LINE_HEADER)))
+    records, headers = observed(
+        records,
+        least_lacking=F.min(F.when(is_header, lacking([*ESSENTIAL_HEADERS, "UnitPrice"], names))),
+        **_header_faults(is_unusual, F.concat(F.lit("starts with "), F.left("record_text", F.lit(200)))),
     )
-    counts, _ = side_by_side(
-        parsed.sparkSession,
-        lambda: summary.first().asDict(),
-        lambda: replace_parquet(rejected_records(parsed), quarantine),
+    counts = _quarantine_and_count(parse_records(records), quarantine, keep)
+    _report_headers(headers.get, bad_headers)
+    return counts | headers.get
+
+
+def _header_faults(is_bad: Column, fault: Column) -> dict[str, Column]:
+    return {"bad_files": F.count_if(is_bad), "example": F.min(F.when(is_bad, F.concat_ws(" ", "file_name", fault)))}
+
+
+def _report_headers(faults: dict[str, Any], bad_headers: BadHeaders) -> None:
+    if faults["bad_files"]:
+        message = "Files with a bad header: {bad_files}. For example, {example}".format(**faults)
+        if bad_headers != "warn":
+            raise DataQualityError(message)
+        logger.warning("%s", message)
+
+
+def _quarantine_and_count(parsed: DataFrame, quarantine: str, keep: Column) -> dict[str, int]:
+    """Write the rejects, and count in the same pass all that the gate and the report need."""
+    counts = Observation()
+    counted = parsed.withColumn("total_price", line_total()).observe(
+        counts,
+        F.count("*").alias("records"),
+        F.count("reason").alias("rejected"),
+        *line_gate_counts(F.isnull("reason") & keep),
     )
-    logger.info("Read %(records)d records, quarantined %(rejected)d and kept %(row_count)d", counts)
-    return counts
+    replace_parquet(rejected_records(counted), quarantine)
+    logger.info("Read %(records)d records, quarantined %(rejected)d and kept %(row_count)d", counts.get)
+    return counts.get
+
+
+def _store(lines: DataFrame, output: str, counts: dict[str, Any]) -> Ingested:
+    return Ingested(replace_parquet(lines, output), counts["records"], counts["rejected"], counts["row_count"])

@@ -1,4 +1,7 @@
-"""What each dated load left in a collection or a table. The windows here run over one row per load."""
+"""What each dated load left in a collection or a table. The window here runs over one row per load."""
+
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,16 +28,17 @@ def describe_appends(documents: DataFrame, collection: str, amount: str) -> Data
     )
 
 
-def describe_replacements(loaded: DataFrame, table_name: str, amount: str) -> DataFrame:
+def describe_replacements(loaded: DataFrame, replaced: Mapping[date, int], table_name: str, amount: str) -> DataFrame:
     """Per load, the rows that it put into a table and pushed out, its summed ``amount`` and its status."""
     loads = loaded.groupBy("load_date").agg(
         F.count("*").alias("loaded_rows"), sum_or_zero(amount).alias("total_amount")
     )
+    counts = ", ".join(f"DATE'{day}', {rows}L" for day, rows in replaced.items())
     return loads.select(
         F.lit(table_name).alias("table_name"),
         "load_date",
         "loaded_rows",
-        F.lag("loaded_rows", default=0).over(Window.orderBy("load_date")).alias("replaced_rows"),
+        F.expr(f"map({counts})[load_date]").alias("replaced_rows"),
         "total_amount",
         F.expr(f"IF(loaded_rows < {EXPECTED_LOADED_ROWS}, 'low', 'ok') AS status"),
     )

@@ -1,16 +1,17 @@
 """Loading results into document collections and warehouse tables."""
 
 import uuid
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import DataQualityError
 from tillroll.filesystem import safe_name
-from tillroll.operators.calendar import load_dates
 from tillroll.operators.gates import EXPECTED_LOADED_ROWS, check_row_count
 from tillroll.operators.metrics import ACCOUNT_KEY
-from tillroll.plans.progress import loads_not_in, progress
+from tillroll.plans.progress import new_loads
 from tillroll.plans.staging import best_account_rows, load_key
 from tillroll.sinks.documents import DocumentCollection, DocumentCounts
 from tillroll.sinks.versioned import VersionedTable
@@ -18,14 +19,22 @@ from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_parquet
 
 
-def append_documents(spark: SparkSession, source: str, collection: str, batch: str | None = None) -> DocumentCounts:
+def append_documents(
+    spark: SparkSession,
+    source: str,
+    collection: str,
+    batch: str | None = None,
+    file_format: str = "json",
+    options: dict[str, str] | None = None,
+) -> DocumentCounts:
     """Append a Parquet result to a collection, one flat document per row, and count what is stored.
 
     A source with a ``load_date`` is appended load by load, in order. Every call appends again, unless it
-    repeats the ``batch`` name of an earlier one; then it only completes what that one left undone.
+    repeats the ``batch`` name of an earlier one; then it only completes what that one left undone. ``options`` are
+    those of Spark's writer for the file format.
     """
     rows = read_parquet(spark, source)
-    documents = DocumentCollection(spark, collection)
+    documents = DocumentCollection(spark, collection, file_format, options)
     name = F.lit(safe_name(batch) if batch else uuid.uuid4().hex)
     return documents.counts(documents.append(rows, F.concat_ws("_", *load_key(rows), name)))
 
@@ -33,15 +42,15 @@ def append_documents(spark: SparkSession, source: str, collection: str, batch: s
 def upsert_customer_documents(loads: DataFrame, collection: str) -> DataFrame:
     """Keep one JSON document per customer and country, and return the collection.
 
-    Each load that the collection has not seen replaces the documents of the accounts that it holds.
+    Each load that the collection has not seen replaces the documents of the accounts that it holds, unless a later
+    load has done so already. So loads may arrive in any order.
     """
     table = VersionedTable(loads.sparkSession, collection, "json")
-    pending = loads_not_in(table, loads)
-    dates, stored = load_dates(pending), table.read_if_present()
-    if stored is not None and not dates:
+    new, stored = new_loads(loads, table.notes.get("loads", {}), in_order=False), table.read_if_present()
+    if stored is not None and not new.dates:
         return stored
     values = ("monetary", "frequency", "last_purchase")
-    documents = best_account_rows(pending).selectExpr(
+    documents = best_account_rows(new.rows).selectExpr(
         *ACCOUNT_KEY, *values, "load_date AS first_loaded", "load_date AS last_loaded"
     )
     merged = (documents if stored is None else documents.unionByName(stored)).groupBy(*ACCOUNT_KEY).agg(
@@ -49,7 +58,7 @@ def upsert_customer_documents(loads: DataFrame, collection: str) -> DataFrame:
         F.min("first_loaded").alias("first_loaded"),
         F.max("last_loaded").alias("last_loaded"),
     )
-    table.replace(merged.select(*ACCOUNT_KEY, "latest.*", "first_loaded", "last_loaded"), **progress(dates))
+    table.replace(merged.select(*ACCOUNT_KEY, "latest.*", "first_loaded", "last_loaded"), loads=new.applied)
     return table.read()
 
 
@@ -58,11 +67,17 @@ def load_table(warehouse: Warehouse, source: str, name: str) -> int:
 
     An empty delivery fails and leaves the table as it was; one of ten rows or fewer draws a warning.
     """
-    return warehouse.publish_counted(name, read_parquet(warehouse.spark, source), EXPECTED_LOADED_ROWS)
+    return load_tables(warehouse, {name: source})[name]
 
 
-def load_table_by_date(warehouse: Warehouse, source: str, name: str) -> DataFrame:
-    """Let each ``load_date`` of a delivery in turn replace a warehouse table, and return all loaded rows.
+def load_tables(warehouse: Warehouse, sources: Mapping[str, str]) -> dict[str, int]:
+    """:func:`load_table` for several tables, none of which is replaced unless all loads succeed."""
+    deliveries = {name: read_parquet(warehouse.spark, source) for name, source in sources.items()}
+    return warehouse.publish_counted(deliveries, EXPECTED_LOADED_ROWS)
+
+
+def load_table_by_date(warehouse: Warehouse, source: str, name: str) -> tuple[DataFrame, dict[date, int]]:
+    """Let each ``load_date`` of a delivery in turn replace a table. Returns the rows, and how many each replaced.
 
     One pass writes every load to its own folder. Each is then counted as stored and becomes a version of the
     table, so a backlog costs no more than its size, and the table ends up holding the latest load.
@@ -75,8 +90,10 @@ def load_table_by_date(warehouse: Warehouse, source: str, name: str) -> DataFram
     check_row_count(sum(counts.values()), name)
     if None in counts:
         raise DataQualityError(f"{name}: {counts[None]} rows have no load_date")
+    held, replaced = table.read().count() if table.version.number else 0, {}
     for day, rows in sorted(counts.items()):
         check_row_count(rows, f"{name} of {day}", EXPECTED_LOADED_ROWS)
         table.commit([f"{staged}/load={day}"], delivery.schema, rows=rows)
+        replaced[day], held = held, rows
     warehouse.register(name)
-    return loaded
+    return loaded, replaced

@@ -1,20 +1,69 @@
-"""How a stored table remembers which loads it has applied. Loads must arrive in date order."""
+"""How a stored table remembers which loads it has applied, so that none is applied twice and none is lost.
 
-from collections.abc import Sequence
+Its notes hold a digest of every applied load. A load that comes again unchanged is skipped. One that comes again
+with other rows, or too late for a job that needs them in order, stops the job with an error that names it.
+"""
+
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sinks.versioned import VersionedTable
+from tillroll.errors import DataQualityError
+from tillroll.functions.keys import row_hash
+from tillroll.operators.calendar import on_days
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class NewLoads:
+    """The ``rows`` and ``dates`` of the loads still to apply, and what will be ``applied`` once they are."""
+
+    rows: DataFrame
+    dates: list[date]
+    applied: dict[str, str]
+
+
+def new_loads(loads: DataFrame, applied: Mapping[str, str], in_order: bool = True) -> NewLoads:
+    """Find the dated loads that are not among the ``applied`` ones. With ``in_order``, none may be older than those."""
+    new = unseen(digests(loads, F.col("load_date"), "load_date"), applied)
+    if in_order:
+        refuse_late(new, applied)
+    return NewLoads(loads_of(loads, new), sorted(map(date.fromisoformat, new)), {**applied, **new})
+
+
+def loads_of(loads: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The rows of the loads with the given dates."""
+    return loads.where(on_days("load_date", map(date.fromisoformat, days)))
+
+
+def digests(rows: DataFrame, load: Column, label: str) -> dict[str, str]:
+    """For each value of ``load`` as text, the number and summed hashes of its rows, whatever their order."""
+    content = row_hash(rows.select(*sorted(rows.columns)))
+    digest = F.concat_ws(":", F.count("*"), F.sum(content.cast("decimal(20,0)")))
+    summed = rows.groupBy(load.alias("load")).agg(digest.alias("digest"))
+    found = dict(summed.selectExpr("string(load)", "digest").collect())
+    if None in found:
+        raise DataQualityError(f"Some rows have no {label}")
+    return found
 
 
-def loads_not_in(table: VersionedTable, loads: DataFrame) -> DataFrame:
-    """The rows of the loads that are later than the last one a table has applied."""
-    last_load = table.notes.get("last_load")
-    return loads if last_load is None else loads.where(F.col("load_date") > F.lit(last_load).cast("date"))
+def unseen(submitted: Mapping[str, str], applied: Mapping[str, str]) -> dict[str, str]:
+    """The submitted digests that are new. Fails if one that was applied has changed."""
+    repeated = sorted(submitted.keys() & applied.keys())
+    if changed := [name for name in repeated if submitted[name] != applied[name]]:
+        raise DataQualityError(f"Already applied with other rows: {', '.join(changed)}")
+    if repeated:
+        logger.info("Skipping %d already applied, from %s to %s", len(repeated), repeated[0], repeated[-1])
+    return {name: digest for name, digest in submitted.items() if name not in applied}
 
 
-def progress(dates: Sequence[date]) -> dict[str, str]:
-    """The notes to commit with a table that has now applied the given loads."""
-    return {"last_load": max(dates).isoformat()} if dates else {}
+def refuse_late(new: Iterable[str], applied: Iterable[str]) -> None:
+    """Fail if a new load is older than one that was applied."""
+    latest = max(applied, default="")
+    if late := sorted(day for day in new if day < latest):
+        raise DataQualityError(f"Never applied, and older than the applied load of {latest}: {', '.join(late)}")

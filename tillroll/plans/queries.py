@@ -5,7 +5,7 @@ are run twice, on the backlog and then on the newest load, the way they are run
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import reported
 from tillroll.functions.times import month_start
+from tillroll.operators.calendar import load_dates
 from tillroll.operators.countries import COUNTRY_MATCHES, CountryMatch
 from tillroll.plans import daily, history, incremental, ingest, load_reports, loads, marts, staging, transform
 from tillroll.session import side_by_side
@@ -20,9 +21,13 @@ from tillroll.sinks.documents import DocumentCollection
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
-from tillroll.workspace import new_output, new_workspace
+from tillroll.workspace import materialize, new_output, new_workspace
 
 MID_YEAR = datetime(2024, 7, 1)
+LATE_LOAD, BAD_LOAD = date(2024, 7, 1), date(2024, 9, 1)
+
+# The formats in which collections are exported, with their options.
+EXPORT_TARGETS = {"json": {"compression": "gzip"}, "csv": {"sep": ";"}, "orc": {}}
 
 _RUN_ID = "trial"
 
@@ -45,6 +50,13 @@ def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(ingest.ingest_strict(spark, source, f"{folder}/lines", f"{folder}/quarantine").lines)
 
 
+def ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marketplace's CSV orders after basic cleaning, with each file's columns found by their names."""
+    folder, source = new_workspace(spark, "ingest"), table_path(data_dir, "order_csv")
+    lines = ingest.ingest_by_header(spark, source, f"{folder}/lines", f"{folder}/quarantine").lines
+    return reported(lines.drop("other_columns"))
+
+
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined CSV records, each with its place and the reason why it could not be typed."""
     return ingest.quarantine_rejects(spark, table_path(data_dir, "order_csv"), new_output(spark))
@@ -91,13 +103,26 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_sources(spark, load)
 
 
+def export_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product and customer loads as read back from compressed JSON, from CSV and from ORC."""
+
+    def export(file_format: str, name: str, source: str) -> DataFrame:
+        target, options = new_output(spark), EXPORT_TARGETS[file_format]
+        loads.append_documents(spark, table_path(data_dir, source), target, None, file_format, options)
+        records = DocumentCollection(spark, target, file_format, options).read(SCHEMAS[source])
+        return records.select(F.lit(file_format).alias("target_format"), F.lit(name).alias("collection"), "*")
+
+    exports = (partial(export, form, name, source) for form in EXPORT_TARGETS for name, source, _ in _SOURCES)
+    return reported(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), side_by_side(spark, *exports)))
+
+
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product and customer load puts into its warehouse table, and what it replaces."""
     warehouse = Warehouse.temporary(spark)
 
     def load(name: str, source: str, amount: str) -> DataFrame:
-        loaded = loads.load_table_by_date(warehouse, table_path(data_dir, source), name)
-        return load_reports.describe_replacements(loaded, name, amount)
+        loaded, replaced = loads.load_table_by_date(warehouse, table_path(data_dir, source), name)
+        return load_reports.describe_replacements(loaded, replaced, name, amount)
 
     return _for_both_sources(spark, load)
 
@@ -150,7 +175,7 @@ def country_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's top product and customer metrics per country, under both ways of matching countries."""
-    mart = _under_both_matches(partial(_performance, spark, data_dir))
+    mart = _under_both_matches(_performance(spark, data_dir))
     return reported(Warehouse.temporary(spark).publish(marts.COUNTRY_PERFORMANCE, mart))
 
 
@@ -158,9 +183,8 @@ def country_tier_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country performance with tier and world region, under both ways of matching countries."""
     warehouse = Warehouse.temporary(spark)
     tiers = warehouse.publish(marts.COUNTRY_TIERS, read_table(spark, data_dir, "country_tiers"))
-    mart = _under_both_matches(
-        lambda match: marts.country_tier_analysis(_performance(spark, data_dir, match), tiers, match)
-    )
+    performance = _performance(spark, data_dir)
+    mart = _under_both_matches(lambda match: marts.country_tier_analysis(performance(match), tiers, match))
     return reported(warehouse.publish(marts.COUNTRY_TIER_ANALYSIS, mart))
 
 
@@ -170,6 +194,15 @@ def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_in_two_runs(history.update_snapshot, customer_loads, F.col("load_date"))
 
 
+def repair_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happens to each version when July's load arrives late and September's is withdrawn."""
+    customer_loads, table = read_table(spark, data_dir, "customer_loads"), VersionedTable(spark, new_output(spark))
+    is_late = F.col("load_date") == LATE_LOAD
+    history.update_snapshot(table, customer_loads.where(~is_late))
+    late = load_dates(customer_loads.where(is_late))
+    return reported(history.repair_snapshot(table, customer_loads, add=late, withdraw=[BAD_LOAD]))
+
+
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers' history, with a version for every change and an end for every disappearance."""
     customer_loads = read_table(spark, data_dir, "customer_loads")
@@ -228,10 +261,10 @@ def _for_both_sources(spark: SparkSession, load: Callable[[str, str, str], DataF
     return reported(products.union(customers))
 
 
-def _performance(spark: SparkSession, data_dir: str, match: CountryMatch) -> DataFrame:
+def _performance(spark: SparkSession, data_dir: str) -> Callable[[CountryMatch], DataFrame]:
     products = staging.stage_products(read_table(spark, data_dir, "product_loads"))
     customers = staging.stage_customers(read_table(spark, data_dir, "customer_loads"))
-    return marts.country_performance(products, customers, match)
+    return partial(marts.country_performance, products, materialize(customers.drop("last_purchase")))
 
 
 def _under_both_matches(build: Callable[[CountryMatch], DataFrame]) -> DataFrame:

@@ -8,16 +8,17 @@ Staging tables hold the loads of the latest build. The snapshot, test results an
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.calendar import load_dates
+from tillroll.errors import DataQualityError
 from tillroll.operators.countries import CountryMatch
 from tillroll.plans import marts
 from tillroll.plans.history import CUSTOMER_SNAPSHOT, update_snapshot
 from tillroll.plans.model_tests import model_test_results
-from tillroll.plans.progress import loads_not_in, progress
+from tillroll.plans.progress import digests, loads_of, refuse_late, unseen
 from tillroll.plans.staging import STAGED_CUSTOMERS, STAGED_PRODUCTS, stage_customers, stage_products
 from tillroll.session import side_by_side
 from tillroll.sinks.warehouse import Warehouse
@@ -41,14 +42,18 @@ def build_warehouse(
     Every load reaches staging, the tests and the snapshot. The marts are replaced from the latest load that
     passes all tests, and otherwise stay as they were. A backlog is built in one pass. The log is published
     last and records the progress, so a build that stopped is simply run again.
+
+    The latest date is built again when its second source arrives. A load that is older, or that comes again with
+    other rows, is refused before anything changes.
     """
     log = warehouse.versions(BUILD_LOG)
-    products = loads_not_in(log, product_loads)
-    customers = loads_not_in(log, customer_loads)
-    dates = load_dates(products, customers)
+    dates, built = _unbuilt_loads({"products": product_loads, "customers": customer_loads}, log.notes)
+    products, customers = loads_of(product_loads, dates), loads_of(customer_loads, dates)
     earlier_log = log.read_if_present()
-    if earlier_log is not None and not dates:
-        return warehouse.table(BUILD_LOG)
+    if earlier_log is not None:
+        if not dates:
+            return warehouse.table(BUILD_LOG)
+        earlier_log = earlier_log.where(f"load_date < DATE'{dates[0]}'")
 
     build_base_models(warehouse, products, customers, lookup)
     staged_products = warehouse.table(STAGED_PRODUCTS)
@@ -57,7 +62,7 @@ def build_warehouse(
     if earlier_log is not None:
         results = results.union(warehouse.table(TEST_RESULTS).join(earlier_log, "load_date", "semi"))
     verdicts = (
-        loads_not_in(log, warehouse.publish(TEST_RESULTS, results))
+        loads_of(warehouse.publish(TEST_RESULTS, results), dates)
         .groupBy("load_date")
         .agg(F.bool_and("passed").alias("tests_passed"))
     )
@@ -66,10 +71,24 @@ def build_warehouse(
     if latest_passing is not None:
         that_load = f"load_date = DATE'{latest_passing}'"
         build_marts(warehouse, staged_products.where(that_load), staged_customers.where(that_load), match)
-    if dates and latest_passing != dates[-1]:
+    if dates and str(latest_passing) != dates[-1]:
         logger.warning("The load of %s failed its tests, so the marts do not show it", dates[-1])
     entries = _extend_log(earlier_log, verdicts, staged_products, staged_customers)
-    return warehouse.publish(BUILD_LOG, entries, **progress(dates))
+    return warehouse.publish(BUILD_LOG, entries, **built)
+
+
+def _unbuilt_loads(
+    sources: Mapping[str, DataFrame], built: Mapping[str, dict[str, str]]
+) -> tuple[list[str], dict[str, dict[str, str]]]:
+    """The dates for which any source has a new load, and each source's loads once those are built."""
+    built = {name: built.get(name, {}) for name in sources}
+    submitted = {name: digests(loads, F.col("load_date"), "load_date") for name, loads in sources.items()}
+    dates = sorted({day for name in sources for day in unseen(submitted[name], built[name])})
+    for name in sources:
+        refuse_late(dates, built[name])
+        if missing := [day for day in dates if day in built[name] and day not in submitted[name]]:
+            raise DataQualityError(f"Building {missing[0]} again needs its {name} as well")
+    return dates, {name: built[name] | submitted[name] for name in sources}
 
 
 def build_base_models(

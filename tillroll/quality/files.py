@@ -1,10 +1,16 @@
-"""Audits of delivered CSV files, over their records as ``file_name, record_no, record_text``."""
+"""Audits of delivered files. Those of CSV files work on their records, as ``file_name, record_no, record_text``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.filesystem import require_path
 from tillroll.functions.csv_fields import field_value, split_fields
 from tillroll.functions.times import parse_timestamp
+from tillroll.sources.csv_files import decoded, holds_parquet, scan_lines
+from tillroll.sources.csv_records import records_of_lines
+from tillroll.sources.deliveries import listed_files, relative_name, without_unreadable
+from tillroll.sources.order_records import file_headers, lacking, read_records
+from tillroll.workspace import materialize
 
 # The header names without which a file cannot be cleaned, in the order in which they are reported.
 REQUIRED_HEADERS = ("CustomerID", "InvoiceDate", "Quantity", "UnitPrice")
@@ -12,25 +18,53 @@ REQUIRED_HEADERS = ("CustomerID", "InvoiceDate", "Quantity", "UnitPrice")
 _VALUE_KINDS = ("null", "integer", "decimal", "timestamp", "text")
 
 
-def file_summary(records: DataFrame) -> DataFrame:
-    """Per file, the number of data records and header fields, the missing columns and a status."""
-    files = records.groupBy("file_name").agg(F.expr("count_if(record_no > 0) AS data_records"))
-    names = F.coalesce("names", F.array())
-    missing = F.array_except(F.lit(list(REQUIRED_HEADERS)), names)
-    described = files.join(_headers(records), "file_name", "left").select(
+def summarize_csv_files(spark: SparkSession, source: str) -> DataFrame:
+    """Per CSV file, or per file of an archive, its data records, header fields, missing columns and status.
+
+    Every file gets its row: one without any bytes is ``empty``, and a damaged one ``unreadable``.
+    """
+    if holds_parquet(spark, source):
+        files = file_headers(read_records(spark, source)).withColumn("is_readable", F.lit(True))
+    else:
+        scan = scan_lines(spark, source)
+        records, unreadable = without_unreadable(scan, lambda lines: decoded(records_of_lines(lines, source)))
+        files = listed_files(scan, source, unreadable).join(file_headers(records), "file_name", "left").fillna(0)
+    return files.withColumn("missing_columns", lacking(REQUIRED_HEADERS, F.col("names"))).selectExpr(
         "file_name",
         "data_records",
-        F.size(names).alias("column_count"),
-        F.array_join(missing, ",").alias("missing_columns"),
-    )
-    return described.selectExpr(
-        "*",
-        """CASE WHEN data_records = 0 THEN 'empty'
+        "coalesce(array_size(names), 0) AS column_count",
+        "missing_columns",
+        """CASE WHEN NOT is_readable THEN 'unreadable'
+                WHEN data_records = 0 THEN 'empty'
                 WHEN missing_columns != '' THEN 'missing_columns'
                 ELSE 'ok' END AS status""",
     )
 
 
+def summarize_parquet_files(spark: SparkSession, source: str) -> DataFrame:
+    """Per Parquet file of any schema, its ``row_count`` and ``status``: ok, empty or unreadable. Reads only footers."""
+    require_path(spark, source)
+    scan = spark.read.schema("no_column_is_read int").parquet(source, recursiveFileLookup=True)
+    counts, unreadable = without_unreadable(scan, lambda rows: count_rows_per_file(rows, source))
+    return describe_parquet_files(listed_files(scan, source, unreadable), counts)
+
+
+def count_rows_per_file(scan: DataFrame, source: str) -> DataFrame:
+    """Count now the rows of each ``file_name`` that has any."""
+    counts = scan.groupBy("_metadata.file_path").agg(F.count("*").alias("row_count"))
+    file_name = relative_name(scan.sparkSession, source, "file_path")
+    return materialize(counts.select(file_name.alias("file_name"), "row_count"))
+
+
+def describe_parquet_files(listed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give every listed file its ``row_count`` and ``status``."""
+    return listed.join(counts, "file_name", "left").selectExpr(
+        "file_name",
+        "coalesce(row_count, 0) AS row_count",
+        "CASE WHEN NOT is_readable THEN 'unreadable' WHEN row_count IS NULL THEN 'empty' ELSE 'ok' END AS status",
+    )
+
+
 def detect_schemas(records: DataFrame) -> DataFrame:
     """Per file and header field, how many values are of each kind and the narrowest type that holds them.
 

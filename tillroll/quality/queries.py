@@ -31,7 +31,7 @@ def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered CSV file has data and the required columns."""
-    return files.file_summary(read_records(spark, table_path(data_dir, "order_csv")))
+    return files.summarize_csv_files(spark, table_path(data_dir, "order_csv"))
 
 
 def csv_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:

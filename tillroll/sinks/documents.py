@@ -1,7 +1,8 @@
-"""Collections of flat JSON documents, in the line-per-document form that document stores import."""
+"""Collections of flat documents: by default JSON, in the line-per-document form that document stores import."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,20 @@ logger = logging.getLogger(__name__)
 
 _BATCH = "appended_as"
 
+# The options without which a format would not give back every value as it was.
+_EXACT_OPTIONS = {
+    "json": JSON_OPTIONS,
+    "csv": {
+        "escape": '"',
+        "header": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "lineSep": "\n",
+        "multiLine": "true",
+        "timestampNTZFormat": JSON_OPTIONS["timestampNTZFormat"],
+    },
+}
+
 
 @dataclass(frozen=True)
 class DocumentCounts:
@@ -25,11 +40,18 @@ class DocumentCounts:
 
 
 class DocumentCollection:
-    """An append-only folder with one subfolder of JSON Lines files per batch."""
+    """An append-only folder with one subfolder of files per batch, in any file format that Spark has.
+
+    ``options`` go to its writer and reader. A collection must always be opened with the same format and options.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "json", options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path
+        self._format = file_format
+        self._options = {**_EXACT_OPTIONS.get(file_format, {}), **(options or {})}
 
     def append(self, frame: DataFrame, batch: Column) -> list[str]:
         """Add one document per row to the batch that ``batch`` names, and return the batches' subfolders.
@@ -42,8 +64,8 @@ class DocumentCollection:
             return []
         draft = TemporaryFolder(self.spark, self.path, "_draft")
         try:
-            writer = frame.withColumn(_BATCH, batch).write.partitionBy(_BATCH).options(**JSON_OPTIONS)
-            writer.mode("append").json(draft.path)
+            writer = frame.withColumn(_BATCH, batch).write.partitionBy(_BATCH).options(**self._options)
+            writer.save(draft.path, self._format, "append")
             folders = list_names(self.spark, draft.path)
             for name in folders:
                 if not exists(self.spark, f"{self.path}/{name}"):
@@ -56,15 +78,19 @@ class DocumentCollection:
         """The documents as rows."""
         if not list_names(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema).options(**JSON_OPTIONS)
-        return reader.json(self.path, mode="FAILFAST", recursiveFileLookup=True)
+        return self._scan(schema, "FAILFAST")
 
     def counts(self, folders: Sequence[str]) -> DocumentCounts:
         """Count the stored documents, in the given subfolders and in all."""
         counts = DocumentCounts(0, 0)
         if list_names(self.spark, self.path):
-            documents = self.spark.read.text(self.path, recursiveFileLookup=True)
+            documents = self._scan("no_column_is_read string", "PERMISSIVE")
             is_inserted = F.expr("split_part(_metadata.file_path, '/', -2)").isin(*folders)
             counts = DocumentCounts(*documents.agg(F.count_if(is_inserted), F.count("*")).first())
         logger.info("%s: %d documents inserted, %d in all", self.path, counts.inserted, counts.total)
         return counts
+
+    def _scan(self, schema: StructType | str, mode: str) -> DataFrame:
+        # Unless some other text stands for null, the CSV reader takes a quoted empty field for one as well.
+        options = {"nullValue": uuid.uuid4().hex, "mode": mode, "recursiveFileLookup": "true", **self._options}
+        return self.spark.read.load(self.path, self._format, schema, **options)

@@ -11,7 +11,7 @@ from tillroll.sinks.versioned import VersionedTable
 class KeyedTable(VersionedTable):
     """Stores each batch's changes beside the earlier rows, and reads the latest row of every key.
 
-    An update therefore costs what it changes. Once ``max_folders`` have piled up they are merged into one.
+    An update therefore costs what it changes. After ``max_folders`` of them, the outdated rows are dropped.
     ``partition_by`` may name some of the keys; a filter on those then skips the other partitions.
     """
 
@@ -34,11 +34,12 @@ class KeyedTable(VersionedTable):
         if removed is not None:
             marks = removed.selectExpr(*self.keys, f"{batch}L AS _batch", "true AS _removed")
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        notes = {"batch": batch, "keys": list(self.keys)}
-        if len(self.version.folders) < self.max_folders:
-            self.append(changes, self.partition_by, **notes)
+        notes, updates = {"batch": batch, "keys": list(self.keys)}, self.notes.get("updates", 0)
+        if updates < self.max_folders:
+            self.append(changes, self.partition_by, updates=updates + 1, **notes)
         else:
-            self.replace(self._latest(changes.union(super().read())), self.partition_by, **notes)
+            current = self._latest(changes.union(super().read())).hint("rebalance", *self.partition_by)
+            self.replace(current, self.partition_by, updates=1, **notes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

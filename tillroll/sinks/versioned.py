@@ -24,6 +24,9 @@ from tillroll.filesystem import create_json, list_names, qualified, read_json
 # JSON is written with its nulls and at full precision, so that a document reads back as the row it was.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# This many appended folders of one generation are merged into one of the next.
+_MERGED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Version:
@@ -64,17 +67,27 @@ class VersionedTable:
         """The rows that the latest :meth:`append` added."""
         return self.read_folders(self.version.folders[-1:], self.version.schema)
 
+    def read_before_last_append(self) -> DataFrame | None:
+        """All other rows, or None if there has been only one append."""
+        earlier = self.version.folders[:-1]
+        return self.read_folders(earlier, self.version.schema) if earlier else None
+
     def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Replace the rows and schema. ``frame`` may itself be computed from this table."""
         self.commit([self.stage(frame, partition_by)], frame.schema, **notes)
 
     def append(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Add rows without rewriting the earlier ones."""
-        self.commit([*self.version.folders, self.stage(frame, partition_by)], frame.schema, **notes)
-
-    def stage(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Add rows. Earlier folders are merged eight at a time, so that a million appends leave under fifty."""
+        folders = list(self.version.folders)
+        while len(folders) >= _MERGED_AT_ONCE and _generation(folders[-_MERGED_AT_ONCE]) == _generation(folders[-1]):
+            rows = self.read_folders(folders[-_MERGED_AT_ONCE:], self.version.schema).hint("rebalance", *partition_by)
+            folders[-_MERGED_AT_ONCE:] = [self.stage(rows, partition_by, _generation(folders[-1]) + 1)]
+        gathered = frame.hint("rebalance", *partition_by) if partition_by else frame
+        self.commit([*folders, self.stage(gathered, partition_by)], frame.schema, **notes)
+
+    def stage(self, frame: DataFrame, partition_by: Sequence[str] = (), generation: int = 0) -> str:
         """Write rows that no reader sees yet, and return the folder to audit and :meth:`commit`."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = f"write={'m' * generation}w{uuid.uuid4().hex}"
         writer = frame.write.format(self.file_format).options(**self._options).partitionBy(*partition_by)
         writer.save(self.location(folder))
         return folder
@@ -109,3 +122,8 @@ class VersionedTable:
         content = read_json(self.spark, f"{self.path}/versions/{name}")
         number = int(name.removesuffix(".json"))
         return Version(number, content["folders"], StructType.fromJson(content["schema"]), content["notes"])
+
+
+def _generation(folder: str) -> int:
+    """How often a folder's rows have been merged: its name has an ``m`` for each time."""
+    return folder.removeprefix("write=").index("w")

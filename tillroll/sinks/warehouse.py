@@ -1,6 +1,8 @@
 """Named tables in Spark's catalog, which later models and analysts read with ``spark.table`` or SQL."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.filesystem import qualified
 from tillroll.operators.gates import check_row_count
+from tillroll.session import side_by_side
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.workspace import new_workspace, observed
 
@@ -51,17 +54,22 @@ class Warehouse:
         self.versions(name).replace(frame, **notes)
         return self.table(name)
 
-    def publish_counted(self, name: str, frame: DataFrame, expected_rows: int) -> int:
-        """Like :meth:`publish`, but refuse to publish no rows and warn about few. Returns their number."""
-        table = self.versions(name)
-        counted, observation = observed(frame, rows=F.count("*"))
-        folder = table.stage(counted)
-        rows = observation.get["rows"]
-        check_row_count(rows, name, expected_rows)
-        table.commit([folder], frame.schema, rows=rows)
-        self.register(name)
-        logger.info("Loaded %d rows into %s.%s", rows, self.database, name)
-        return rows
+    def publish_counted(self, frames: Mapping[str, DataFrame], expected_rows: int) -> dict[str, int]:
+        """Publish tables only once all are written and none is empty. Warns about few rows, and returns the counts."""
+
+        def stage(name: str, table: VersionedTable) -> tuple[str, int]:
+            counted, observation = observed(frames[name], rows=F.count("*"))
+            folder = table.stage(counted)
+            check_row_count(observation.get["rows"], name, expected_rows)
+            return folder, observation.get["rows"]
+
+        staged = side_by_side(self.spark, *(partial(stage, name, self.versions(name)) for name in frames))
+        for name, (folder, rows) in zip(frames, staged):
+            self.versions(name).commit([folder], frames[name].schema, rows=rows)
+            logger.info("Loaded %d rows into %s.%s", rows, self.database, name)
+        for name in frames:
+            self.register(name)
+        return {name: rows for name, (_, rows) in zip(frames, staged)}
 
     def table(self, name: str) -> DataFrame:
         """A table, read through the catalog."""
@@ -74,23 +82,32 @@ class Warehouse:
         if not version.number:
             raise FileNotFoundError(f"The warehouse at {self.path} has no table {name}")
         if self._registered.get(name) != version.number:
-            (folder,) = version.folders
-            self._point(full_name, table.location(folder), table)
+            self._point(full_name, table)
             self._registered[name] = version.number
         return full_name
 
-    def _point(self, full_name: str, location: str, table: VersionedTable) -> None:
-        catalog, schema = self.spark.catalog, table.version.schema
+    def _point(self, full_name: str, table: VersionedTable) -> None:
+        """One folder becomes an external table, and several a view over them."""
+        catalog, schema, folders = self.spark.catalog, table.version.schema, table.version.folders
+        kind = "TABLE" if len(folders) == 1 else "VIEW"
         if catalog.tableExists(full_name):
-            if catalog.getTable(full_name).description != _DESCRIPTION:
+            entry = catalog.getTable(full_name)
+            if entry.description != _DESCRIPTION:
                 raise ValueError(f"{full_name} belongs to another application")
-            if self.spark.table(full_name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(location)}")
+            was = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            if was == kind == "TABLE" and self.spark.table(full_name).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_sql_text(table.location(folders[0]))}")
                 catalog.refreshTable(full_name)
                 return
-            # The table is external, so this drops the name and leaves the files.
-            self.spark.sql(f"DROP TABLE {full_name}")
-        catalog.createTable(full_name, location, "parquet", schema, _DESCRIPTION)
+            if "TABLE" in (was, kind):
+                # A table here is external, so this drops the name and leaves the files.
+                self.spark.sql(f"DROP {was} {full_name}")
+        if kind == "TABLE":
+            catalog.createTable(full_name, table.location(folders[0]), "parquet", schema, _DESCRIPTION)
+        else:
+            files = table.location(f"{{{','.join(folders)}}}").replace("`", "``")
+            comment = _sql_text(_DESCRIPTION)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} COMMENT {comment} AS SELECT * FROM parquet.`{files}`")
 
 
 def _sql_text(text: str) -> str:

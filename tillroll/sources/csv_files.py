@@ -1,28 +1,21 @@
 """Reading headered ISO-8859-1 CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.filesystem import first_data_file, require_path, starts_with
-from tillroll.functions.csv_fields import can_close_record, can_open_record, has_sound_quoting
-from tillroll.operators.joins import Lookup
-from tillroll.operators.scans import last_before, running_sums
-from tillroll.operators.skew import use_all_cores
-from tillroll.workspace import materialize
+from tillroll.sources.csv_records import PIECE_BYTES, records_of_lines
 
 ENCODING = "ISO-8859-1"
 
-# A quote that stays open for longer than this is taken to be a stray one, so it cannot swallow a whole file.
-MAX_RECORD_LINES = 10_000
-
 _PARQUET_SIGNATURE = b"PAR1"
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether an input is Parquet rather than text, going by its content. Fails if it is missing."""
+    """Whether an input is Parquet rather than text, going by its first file. Fails if it is missing."""
     require_path(spark, path)
     sample = first_data_file(spark, path)
-    return sample is not None and starts_with(spark, sample, _PARQUET_SIGNATURE)
+    return sample is not None and (sample.endswith(".parquet") or starts_with(spark, sample, _PARQUET_SIGNATURE))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, encoding: str = ENCODING) -> DataFrame:
@@ -39,80 +32,19 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, encoding
     )
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The unparsed records of untrusted CSV files, as ``file_name, record_no, record_text``.
 
-    ``record_no`` is the line on which a record starts; the header is line 0. Spark's own reader needs one
-    task per file as soon as a quoted field may hold a line feed. Here files are split by size like any text,
-    and only the few lines that belong to such records are shuffled to be put together again.
+    ``file_name`` is relative to ``path``, and the header is record 0. A file that cannot be read fails the job.
     """
-    lines, has_open_quotes = _numbered_lines(spark, path)
-    records = _join_quoted_spans(lines) if has_open_quotes else lines
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return records.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("line_no").alias("record_no"),
-        _without_carriage_return().alias("record_text"),
-    )
-
-
-def _without_carriage_return() -> Column:
-    return F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
-    """The lines with their numbers, and whether any has an odd number of quotes."""
-    # One task reads a split from start to end, so row ids count its lines. They are stored to pin them.
-    decoded = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("text"),
-    )
-    odd_quotes = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
-    lines = materialize(decoded.withColumn("odd_quotes", odd_quotes))
-    splits = lines.groupBy("file_path", "split").agg(
-        F.count("*").alias("lines"), F.max("row_id").alias("last_id"), F.bool_or("odd_quotes").alias("any_odd")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split")) - 1
-    shifts = Lookup(splits.withColumn("shift", last_line_no - F.col("last_id")), any_odd=F.bool_or("any_odd"))
-    shifted = shifts.select("file_path", "split", "shift").attach(use_all_cores(lines), ["file_path", "split"])
-    numbered = shifted.selectExpr("file_path", "row_id + shift AS line_no", "text", "odd_quotes")
-    return numbered, bool(shifts.measured["any_odd"])
-
+    return decoded(records_of_lines(scan_lines(spark, path), path, piece_bytes))
 
-def _join_quoted_spans(lines: DataFrame) -> DataFrame:
-    """Replace the lines of each span by one record, unless that record's quoting would be broken."""
-    line_key = ["file_path", "line_no"]
-    candidates = Lookup(_lines_of_quoted_spans(lines)).attach(lines, line_key, "inner")
-    joined = materialize(
-        candidates.groupBy("file_path", "first_line")
-        .agg(F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY line_no) AS text"), F.max("line_no").alias("last"))
-        .where(has_sound_quoting(_without_carriage_return()))
-    )
-    absorbed = Lookup(joined.selectExpr("file_path", "explode(sequence(first_line, last)) AS line_no"))
-    return absorbed.attach(lines, line_key, "anti").select(*line_key, "text").union(joined.drop("last"))
 
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at or anywhere below a path, compressed or not."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
-def _lines_of_quoted_spans(lines: DataFrame) -> DataFrame:
-    """Every line from one that leaves a quote open to the one that closes it, with the span's first line.
 
-    Only lines with an odd number of quotes can do either. Most of them settle by themselves whether a quote
-    is open afterwards; one that reads both ways flips whatever came before it.
-    """
-    text = _without_carriage_return()
-    odd = lines.where("odd_quotes").select(
-        "file_path", "line_no", can_open_record(text).alias("opens"), can_close_record(text).alias("closes")
-    )
-    counted = running_sums(materialize(odd), ["file_path"], ["line_no"], flips=F.expr("int(opens AND closes)"))
-    traced = last_before(
-        counted,
-        ["file_path"],
-        ["line_no"],
-        first_line="line_no",
-        settled=F.expr("IF(opens AND closes, NULL, int(opens) + flips)"),
-    )
-    spans = traced.where("closes AND (coalesce(settled, 0) + flips - int(opens)) % 2 = 1")
-    return spans.where(f"line_no - first_line < {MAX_RECORD_LINES}").selectExpr(
-        "file_path", "explode(sequence(first_line, line_no)) AS line_no", "first_line"
-    )
+def decoded(raw_records: DataFrame) -> DataFrame:
+    """Replace the bytes in ``raw_record`` by ``record_text``."""
+    return raw_records.select("file_name", "record_no", F.decode("raw_record", ENCODING).alias("record_text"))

@@ -1,5 +1,7 @@
 """Turning the records of order files into typed lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from tillroll.functions.csv_fields import field_value, split_fields
 from tillroll.functions.text import decode_escapes
 from tillroll.functions.times import parse_timestamp
 from tillroll.operators.skew import use_all_cores
-from tillroll.sources.csv_files import ENCODING, holds_parquet, read_csv_records
-from tillroll.sources.tables import LINE_TYPES, SCHEMAS
+from tillroll.sources.csv_files import decoded, holds_parquet, read_csv_records
+from tillroll.sources.tables import LINE_HEADER, LINE_TYPES, SCHEMAS
 
 REJECT_COLUMNS = ("file_name", "record_no", "reason", "record_text")
 
@@ -23,8 +25,19 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     """
     if not holds_parquet(spark, source):
         return read_csv_records(spark, source)
-    archive = use_all_cores(spark.read.schema(SCHEMAS["order_csv"]).parquet(source))
-    return archive.select("file_name", "record_no", F.decode("raw_record", ENCODING).alias("record_text"))
+    return decoded(use_all_cores(spark.read.schema(SCHEMAS["order_csv"]).parquet(source)))
+
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """Per file, its ``data_records`` and the ``names`` in its header: none if that is missing or broken."""
+    files = records.groupBy("file_name").agg(F.expr("count_if(record_no > 0) AS data_records"))
+    headers = records.where("record_no = 0").select("file_name", split_fields("record_text").alias("names"))
+    return files.join(headers, "file_name", "left").withColumn("names", F.coalesce("names", F.array()))
+
+
+def lacking(required: Sequence[str], names: Column) -> Column:
+    """The required names that a header lacks, joined by commas."""
+    return F.array_join(F.array_except(F.lit(list(required)), F.coalesce(names, F.array())), ",")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -33,8 +46,25 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason`` is null for a well-formed record. Otherwise it is ``fields`` for broken quoting or a wrong
     number of fields, or else names the first field that lacks its form, and ``record_text`` is kept.
     """
+    return _parse(records, [F.lit(at) for at in range(len(LINE_TYPES))], str(len(LINE_TYPES)))
+
+
+def parse_records_by_header(records: DataFrame) -> DataFrame:
+    """Like :func:`parse_records`, but find the fields by the ``names`` of each record's header.
+
+    The first of a repeated name counts, and a missing one gives null. All further fields are kept, with their
+    names, in ``other_columns``.
+    """
+    known = ", ".join(f"'{name}'" for name in LINE_HEADER)
+    others = f"""filter(zip_with(names, fields, (name, value) -> named_struct('name', name, 'value', value)),
+                        (field, at) -> field.name NOT IN ({known}) OR array_position(names, field.name) <= at)"""
+    places = [(F.array_position("names", name) - 1).cast("int") for name in LINE_HEADER]
+    return _parse(records, places, "size(names)", f"{others} AS other_columns")
+
+
+def _parse(records: DataFrame, places: Sequence[Column], width: str, *further: str) -> DataFrame:
     split = records.where("record_no > 0").withColumn("fields", split_fields("record_text"))
-    texts = split.withColumns({name: field_value(F.get("fields", at)) for at, name in enumerate(LINE_TYPES)})
+    texts = split.withColumns({name: field_value(F.get("fields", at)) for at, name in zip(places, LINE_TYPES)})
     parsers = {
         "quantity": _whole_number,
         "invoice_date": parse_timestamp,
@@ -43,14 +73,17 @@ def parse_records(records: DataFrame) -> DataFrame:
     }
     typed = texts.withColumns({f"typed_{name}": parse(F.col(name)) for name, parse in parsers.items()})
     misfits = " ".join(f"WHEN {name} IS NOT NULL AND typed_{name} IS NULL THEN '{name}'" for name in parsers)
-    reason = f"CASE WHEN NOT array_size(fields) <=> {len(LINE_TYPES)} THEN 'fields' {misfits} END"
-    return typed.withColumn("reason", F.expr(reason)).selectExpr(
+    reason = f"CASE WHEN NOT array_size(fields) <=> {width} THEN 'fields' {misfits} END"
+    parsed = typed.withColumn("reason", F.expr(reason)).selectExpr(
         *(f"typed_{name} AS {name}" if name in parsers else name for name in LINE_TYPES),
+        *further,
         "file_name",
         "record_no",
         "reason",
         "IF(reason IS NULL, NULL, record_text) AS record_text",
     )
+    # A filter that Spark pushed below this would parse the record again for every column that it tests.
+    return parsed.select(F.inline(F.array(F.struct("*"))))
 
 
 def well_formed_lines(parsed: DataFrame) -> DataFrame:

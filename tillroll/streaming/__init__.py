@@ -2,5 +2,5 @@
 
 Lines land up to months late and all of them count, so no job uses a watermark. Running totals live in
 Spark's state store, one entry per key. Whatever must remember single lines keeps them in tables partitioned
-by month instead, of which a batch reads only the months that it touches.
+by day instead, of which a batch reads only the days that it can affect.
 """

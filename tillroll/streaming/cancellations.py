@@ -1,15 +1,14 @@
 """Sales that a matching return cancels within a day.
 
 Either line may land first, and arbitrarily late. A stream-to-stream join would therefore keep every sale in
-state for ever; here earlier lines stay in a table, and a batch reads only the months around its own.
+state for ever; here earlier lines stay in a table, and a batch reads only the days around its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total
-from tillroll.functions.times import month_start
-from tillroll.operators.calendar import in_months, months_of
+from tillroll.operators.calendar import days_of, on_days
 from tillroll.operators.cleaning import is_sale, positive, present
 from tillroll.operators.joins import Lookup
 from tillroll.operators.skew import repeat_rows
@@ -29,18 +28,14 @@ def spot_cancellations(landing: Landing, output: str) -> DataFrame:
 
     def append_new_pairs(lines: DataFrame, batch: int) -> None:
         if not has_batch(movements, batch):
-            movements.append(_movements(lines, batch), ["sale_month"], batch=batch)
-        nearby = fresh = movements.read_last_append()
-        if batch > 0:
-            months = F.explode(F.array(*(month_start(F.date_add(F.to_date("invoice_date"), days)) for days in (-1, 1))))
-            nearby = movements.read().where(in_months(months_of(fresh, months)))
-        pairs.append(_pairs_completed_by(batch, nearby), batch=batch)
+            movements.append(_movements(lines), ["kind", "sale_date"], batch=batch)
+        pairs.append(_new_pairs(movements.read_last_append(), movements.read_before_last_append()), batch=batch)
 
     landing.feed(landing.lines(), pairs, append_new_pairs)
     return pairs.read()
 
 
-def _movements(lines: DataFrame, batch: int) -> DataFrame:
+def _movements(lines: DataFrame) -> DataFrame:
     """The sales and possible cancellations among a batch's lines."""
     could_cancel = (F.col("quantity") < 0) & positive("unit_price") & present("customer_id")
     return lines.where((is_sale() | could_cancel) & present("invoice_date", "stock_code")).select(
@@ -50,36 +45,42 @@ def _movements(lines: DataFrame, batch: int) -> DataFrame:
         "quantity",
         "invoice_no",
         "invoice_date",
-        F.lit(batch).cast("bigint").alias("batch"),
-        month_start("invoice_date").alias("sale_month"),
+        F.expr("IF(quantity > 0, 'sale', 'return') AS kind"),
+        F.to_date("invoice_date").alias("sale_date"),
     )
 
 
-def _pairs_completed_by(batch: int, movements: DataFrame) -> DataFrame:
-    """The pairs of which the later-landing line is in the given batch, so that each is found once."""
-    sales = movements.where("quantity > 0").withColumn("sale_date", F.to_date("invoice_date"))
-    # A return can only cancel sales of its own date or the one before, which puts the date into the join key.
-    returns = (
-        movements.where("quantity < 0")
-        .groupBy(*movements.columns)
-        .agg(F.count("*").alias("copies"))
-        .selectExpr(
+def _cancelling(returns: DataFrame) -> Lookup:
+    """Returns under the key of the sales that they cancel. Those are of their own date or the one before."""
+    counted = returns.groupBy(*returns.columns).agg(F.count("*").alias("copies"))
+    return Lookup(
+        counted.selectExpr(
             "customer_id",
             "stock_code",
             "unit_price",
             "-quantity AS quantity",
-            "explode(array(date(invoice_date), date_sub(date(invoice_date), 1))) AS sale_date",
+            "explode(array(sale_date, date_sub(sale_date, 1))) AS sale_date",
             "invoice_no AS return_invoice",
             "invoice_date AS returned_at",
-            "batch AS return_batch",
             "copies",
         )
     )
-    cancels = F.expr(
-        "returned_at BETWEEN invoice_date AND invoice_date + INTERVAL 24 HOURS"
-        f" AND greatest(batch, return_batch) = {batch}"
-    )
-    matched = Lookup(returns).attach(sales, _MATCH_KEY, "inner", condition=cancels)
+
+
+def _cancelled(sales: DataFrame, returns: Lookup) -> DataFrame:
+    in_time = F.expr("returned_at BETWEEN invoice_date AND invoice_date + INTERVAL 24 HOURS")
+    return returns.attach(returns.narrow(sales, _MATCH_KEY), _MATCH_KEY, "inner", condition=in_time)
+
+
+def _new_pairs(fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The pairs with at least one fresh line, so that each is found once. Earlier lines never meet each other."""
+    sales, returns, day = fresh.where("kind = 'sale'"), _cancelling(fresh.where("kind = 'return'")), F.col("sale_date")
+    matched = _cancelled(sales, returns)
+    if earlier is not None:
+        earlier_sales = earlier.where("kind = 'sale'").where(on_days("sale_date", days_of(returns.frame, day)))
+        earlier_returns = earlier.where("kind = 'return'").where(on_days("sale_date", days_of(sales, day, day + 1)))
+        matched = matched.union(_cancelled(earlier_sales, returns))
+        matched = matched.union(_cancelled(sales, _cancelling(earlier_returns)))
     pairs = matched.groupBy(
         "customer_id",
         "stock_code",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import month_start
-from tillroll.operators.calendar import in_months, months_of
+from tillroll.operators.calendar import days_of, on_days
 from tillroll.operators.cleaning import clean_strict
+from tillroll.operators.joins import Lookup
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import LINE_TYPES
 from tillroll.streaming.landing import Landing
@@ -29,11 +29,13 @@ def pass_distinct_lines(landing: Landing, output: str) -> DataFrame:
     def append_unseen(rows: DataFrame, batch: int) -> None:
         unseen, stored = rows.distinct(), table.read_if_present()
         if stored is not None:
-            seen = stored.where(in_months(months_of(rows, F.col("sale_month"))))
+            landed = Lookup(unseen)
+            same_days = stored.where(on_days("sale_date", days_of(landed.frame, F.col("sale_date"))))
+            seen, _ = landed.sieve(same_days, list(LINE_TYPES))
             same_line = F.expr(" AND ".join(f"landed.{name} <=> seen.{name}" for name in LINE_TYPES))
-            unseen = unseen.alias("landed").join(seen.alias("seen"), same_line, "anti")
-        table.append(unseen, ["sale_month"], batch=batch)
+            unseen = landed.frame.alias("landed").join(seen.alias("seen"), same_line, "anti")
+        table.append(unseen, ["sale_date"], batch=batch)
 
-    lines = landing.lines().select(*LINE_TYPES, month_start("invoice_date").alias("sale_month"))
+    lines = landing.lines().select(*LINE_TYPES, F.to_date("invoice_date").alias("sale_date"))
     landing.feed(lines, table, append_unseen)
-    return table.read().drop("sale_month")
+    return table.read().drop("sale_date")

@@ -32,12 +32,18 @@ class Landing:
     files_per_batch: int | None = None
     poll_interval: str | None = None
 
-    def lines(self, skip_unreadable: bool = False) -> DataFrame:
+    def lines(self) -> DataFrame:
         """The stream of landed lines."""
-        reader = self.spark.readStream.schema(SCHEMAS["order_lines"]).option("ignoreCorruptFiles", skip_unreadable)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return self._watch("parquet", SCHEMAS["order_lines"])
+
+    def files(self) -> DataFrame:
+        """The stream of each landed file's ``path``, readable or not. A file without bytes has not landed yet."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._watch("binaryFile", schema).select("path")
+
+    def _watch(self, file_format: str, schema: str) -> DataFrame:
+        pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.load(self.path, file_format, schema, **pace)
 
     def run(self, writer: DataStreamWriter, output: str) -> None:
         """Run a stream, keeping its progress with its results under ``output`` so that neither outlives the other."""
@@ -54,7 +60,8 @@ class Landing:
         """Run a stream into a table, calling ``apply(rows, batch)`` with each batch's new or changed rows.
 
         ``apply`` must commit to the table last, with the note ``batch``. Spark repeats a batch if it stopped
-        before recording it, and that note tells whether the table has it already.
+        before recording it, and that note tells whether the table has it already. If nothing has landed
+        yet, an empty batch numbered -1 creates the table.
         """
 
         @scratch()
@@ -66,8 +73,10 @@ class Landing:
                 rows.write.format("noop").mode("append").save()
 
         self.run(stream.writeStream.outputMode("update").foreachBatch(apply_once), table.path)
+        if not table.version.number:
+            apply_once(self.spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
 def has_batch(table: VersionedTable, batch: int) -> bool:
     """Whether a table already holds a micro-batch."""
-    return table.notes.get("batch", -1) >= batch
+    return "batch" in table.notes and table.notes["batch"] >= batch

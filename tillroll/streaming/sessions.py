@@ -9,8 +9,8 @@ watermark, which drops late lines, and would hold a session's invoice numbers in
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import month_start, slot_start, time_slot
-from tillroll.operators.calendar import in_months, months_of
+from tillroll.functions.times import slot_start, time_slot
+from tillroll.operators.calendar import days_of, on_days
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
 from tillroll.sinks.keyed import KeyedTable
@@ -21,44 +21,53 @@ GAP_SECONDS = 30 * 60
 
 _SLOT_KEY = ["customer_id", "slot"]
 
+# Sessions are stored by the days that they span, so those that reach into a day are found without the others.
+_DAYS = ["first_day", "last_day"]
+
 
 def keep_customer_sessions(landing: Landing, output: str) -> DataFrame:
     """Keep every customer's sessions with their totals, and return them.
 
-    A batch reads only the months that it can affect, and writes only the sessions that it starts, extends or
+    A batch reads only the days that it can affect, and writes only the sessions that it starts, extends or
     joins together.
     """
     spark = landing.spark
-    sessions = KeyedTable(spark, output, ["customer_id", "session_start", "end_month"], ["end_month"])
+    sessions = KeyedTable(spark, output, ["customer_id", "session_start", *_DAYS], _DAYS)
     activity = VersionedTable(spark, f"{output}/activity")
 
     def merge(sales: DataFrame, batch: int) -> None:
         if not has_batch(activity, batch):
-            activity.append(_activity(sales), ["sale_month"], batch=batch)
+            activity.append(_activity(sales), ["sale_date"], batch=batch)
         fresh = activity.read_last_append()
         stored = sessions.read_if_present()
         if stored is None:
             sessions.upsert(_totals(fresh, _slots_of_touched_sessions(fresh, None)), batch)
             return
-        earliest_reach = fresh.agg(month_start(slot_start(F.min("slot") - 1, GAP_SECONDS))).first()[0]
-        within_reach = stored.where(F.col("end_month") >= F.lit(earliest_reach))
+        near = days_of(fresh, _day(F.col("slot") - 1), _day(F.col("slot") + 1))
+        spans_one = " OR ".join(f"(first_day <= DATE'{day}' AND last_day >= DATE'{day}')" for day in near)
+        within_reach = stored.where(spans_one or "false")
         touched = _slots_of_touched_sessions(fresh, within_reach)
-        months = months_of(touched.frame, month_start(slot_start("slot", GAP_SECONDS)))
-        superseded = touched.attach(within_reach.withColumn("slot", _slot("session_start")), _SLOT_KEY, "semi")
-        sessions.upsert(_totals(activity.read().where(in_months(months)), touched), batch, removed=superseded)
+        started = touched.narrow(within_reach.withColumn("slot", _slot("session_start")), _SLOT_KEY)
+        same_days = activity.read().where(on_days("sale_date", days_of(touched.frame, _day(F.col("slot")))))
+        totals = _totals(touched.narrow(same_days, _SLOT_KEY), touched)
+        sessions.upsert(totals, batch, removed=touched.attach(started, _SLOT_KEY, "semi"))
 
     landing.feed(clean_strict(landing.lines(), "invoice_date"), sessions, merge)
-    return sessions.read().drop("end_month")
+    return sessions.read().drop(*_DAYS)
 
 
 def _slot(time: str) -> Column:
     return time_slot(time, GAP_SECONDS)
 
 
+def _day(slot: Column) -> Column:
+    return F.to_date(slot_start(slot, GAP_SECONDS))
+
+
 def _activity(sales: DataFrame) -> DataFrame:
     """All that sessions need to remember of sales: their totals per customer, slot and invoice."""
-    slotted = sales.withColumns({"slot": _slot("invoice_date"), "sale_month": month_start("invoice_date")})
-    return slotted.groupBy(*_SLOT_KEY, "invoice_no", "sale_month").agg(
+    slotted = sales.withColumns({"slot": _slot("invoice_date"), "sale_date": F.to_date("invoice_date")})
+    return slotted.groupBy(*_SLOT_KEY, "invoice_no", "sale_date").agg(
         F.min("invoice_date").alias("first_sale"),
         F.max("invoice_date").alias("last_sale"),
         F.count("*").alias("line_count"),
@@ -100,5 +109,5 @@ def _totals(activity: DataFrame, slots: Lookup) -> DataFrame:
             F.count_distinct("invoice_no").alias("invoice_count"),
             F.sum("revenue").alias("revenue"),
         )
-        .withColumn("end_month", month_start("last_sale"))
+        .withColumns({"first_day": F.to_date("session_start"), "last_day": F.to_date("last_sale")})
     )

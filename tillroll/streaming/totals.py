@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.filesystem import literal_path
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.times import hour_start
 from tillroll.operators.cleaning import clean_strict, is_sale
@@ -12,7 +13,10 @@ from tillroll.operators.countries import tiers_by_country
 from tillroll.operators.metrics import ACCOUNT_KEY, PRODUCT_KEY, customer_metrics, product_revenue, rank_products
 from tillroll.sinks.keyed import KeyedTable
 from tillroll.sinks.versioned import VersionedTable
+from tillroll.sources.deliveries import listed_files, without_unreadable
+from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming.landing import Landing
+from tillroll.workspace import materialize
 
 # A line that lands more than this long after its sale counts as late.
 LATE_AFTER_HOURS = 72
@@ -43,23 +47,43 @@ def keep_hourly_revenue(landing: Landing, output: str) -> DataFrame:
 
 
 def keep_file_verdicts(landing: Landing, output: str) -> DataFrame:
-    """Keep fault counts and a verdict per source file. Neither bad rows nor an unreadable file stop it."""
-    files = (
-        landing.lines(skip_unreadable=True)
-        .groupBy("source_file")
-        .agg(
-            F.max("landed_at").alias("landed_at"),
-            F.count("*").alias("row_count"),
-            F.count_if(is_sale()).alias("kept_rows"),
-            F.expr("count_if(customer_id IS NULL) AS null_customers"),
-            F.expr("count_if(invoice_date IS NULL) AS null_dates"),
-            F.expr("count_if(quantity <= 0) AS bad_quantities"),
-            F.expr("count_if(unit_price <= 0) AS bad_prices"),
-            F.count_if(_is_late()).alias("late_rows"),
-        )
+    """Keep fault counts and a verdict per source file. Neither bad rows nor a damaged file stop it.
+
+    A landed file that cannot be read to its end adds no lines. It gets a row under its own name instead, with the
+    status ``unreadable``.
+    """
+    verdicts = KeyedTable(landing.spark, output, ["source_file"])
+    status = f"""CASE WHEN row_count = 0 THEN 'unreadable' WHEN kept_rows = 0 THEN 'empty'
+                      WHEN kept_rows < {EXPECTED_FILE_SALES} THEN 'low' ELSE 'ok' END"""
+
+    def judge(files: DataFrame, batch: int) -> None:
+        paths = [literal_path(row.path) for row in files.collect()]
+        scan = landing.spark.read.schema(SCHEMAS["order_lines"]).parquet(*paths)
+        counts, unreadable = without_unreadable(scan, lambda lines: materialize(_fault_counts(lines)))
+        damaged = listed_files(scan, landing.path, unreadable).where("NOT is_readable")
+        counts = counts.unionByName(damaged.selectExpr("file_name AS source_file"), allowMissingColumns=True)
+        if (stored := verdicts.read_if_present()) is not None:
+            names = counts.selectExpr("source_file AS name")
+            counts = counts.union(stored.drop("status").join(names, F.expr("source_file <=> name"), "semi"))
+        sums = (sum_or_zero(name).alias(name) for name in counts.columns[2:])
+        totals = counts.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"), *sums)
+        verdicts.upsert(totals.withColumn("status", F.expr(status)), batch)
+
+    landing.feed(landing.files(), verdicts, judge)
+    return verdicts.read()
+
+
+def _fault_counts(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count("*").alias("row_count"),
+        F.count_if(is_sale()).alias("kept_rows"),
+        F.expr("count_if(customer_id IS NULL) AS null_customers"),
+        F.expr("count_if(invoice_date IS NULL) AS null_dates"),
+        F.expr("count_if(quantity <= 0) AS bad_quantities"),
+        F.expr("count_if(unit_price <= 0) AS bad_prices"),
+        F.count_if(_is_late()).alias("late_rows"),
     )
-    status = f"CASE WHEN kept_rows = 0 THEN 'empty' WHEN kept_rows < {EXPECTED_FILE_SALES} THEN 'low' ELSE 'ok' END"
-    return _keep_current(landing, files.withColumn("status", F.expr(status)), ["source_file"], output)
 
 
 def keep_product_board(landing: Landing, output: str, tiers: DataFrame) -> DataFrame:

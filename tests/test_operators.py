@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, sql_rows
 from tillroll.analytics.queries import product_centrality
+from tillroll.operators import baskets as baskets_module
 from tillroll.operators import graphs, scans, skew
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.joins import Lookup
@@ -134,6 +135,24 @@ def test_pairs_are_exact_whatever_the_size_of_the_baskets(spark, block_items, mi
     assert dict(rows_of(baskets.item_counts(), "item", "baskets")) == Counter(item for _, item in rows)
 
 
+def test_partly_overlapping_oversized_baskets_store_few_candidates(spark, monkeypatch):
+    draw, stored, look_up = random.Random(3), [], baskets_module._missed_meetings
+    rows = [(basket, item) for item in range(400) for basket in draw.sample(range(20), 3)]
+
+    def counted(candidates, oversized):
+        stored.append(candidates.count())
+        return look_up(candidates, oversized)
+
+    monkeypatch.setattr(baskets_module, "_missed_meetings", counted)
+    baskets = Baskets(frame(spark, "basket int, item int", rows), block_items=10)
+    named = baskets.with_names(baskets.with_names(baskets.frequent_pairs(3), "id"), "other")
+    contents = [[item for basket, item in rows if basket == wanted] for wanted in range(20)]
+    counts = Counter(pair for items in contents for pair in combinations(items, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+    assert rows_of(named, F.least("id", "other"), F.greatest("id", "other"), "baskets") == expected
+    assert 0 < stored[0] < 1.5 * len(expected) < len(counts) / 100
+
+
 def test_two_baskets_of_the_whole_catalogue_are_never_paired(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
     baskets = Baskets(giants.union(frame(spark, "basket bigint, item bigint", [(2, 5), (2, 6)])))

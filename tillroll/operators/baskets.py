@@ -66,14 +66,15 @@ class Baskets:
 
         Oversized baskets are mostly not paired at all, as every item sits out its ``min_baskets - 1``
         largest. A frequent pair still meets in the smallest basket that it shares, and the baskets that it
-        sat out are then looked up for it.
+        sat out are then looked up for it. A pair that even those could not make frequent is never stored.
         """
         counts = self._count_stripes(min_baskets)
         if self._oversized is not None:
             sat_out = top_n_per_group(self._oversized, ["id"], best_first("-size", "basket"), min_baskets - 1, "place")
             taking_part = materialize(self._oversized.join(sat_out, ["basket", "id"], "anti"))
-            candidates = materialize(_add_up(counts.union(_pairs_by_block(taking_part, self._block_items))))
-            counts = candidates.union(_missed_meetings(candidates, self._oversized, sat_out))
+            met = _add_up(counts.union(_pairs_by_block(taking_part, self._block_items)))
+            candidates = materialize(_within_reach(met, taking_part, sat_out, min_baskets))
+            counts = candidates.drop("possible").union(_missed_meetings(candidates, self._oversized))
         return _add_up(counts).where(F.col("baskets") >= min_baskets)
 
     def frequent_sets(self, min_baskets: int) -> DataFrame:
@@ -193,16 +194,29 @@ def _pairs_by_block(numbered: DataFrame, block_items: int) -> DataFrame:
     )
 
 
-def _missed_meetings(candidates: DataFrame, oversized: DataFrame, sat_out: DataFrame) -> DataFrame:
-    """One row per candidate pair and basket that holds both items but that at least one of them sat out."""
-    skipped = Lookup(sat_out.groupBy("id").agg(F.collect_list("basket").alias("skipped")))
-    contents, probes = Lookup(oversized), candidates
+def _within_reach(met: DataFrame, taking_part: DataFrame, sat_out: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that would be frequent if they shared all their ``possible`` baskets.
+
+    Those are the baskets that both items sat out, or that one sat out and the other may take part in, going by a
+    64-bit Bloom filter of its baskets.
+    """
+    mark = " | ".join(f"shiftleft(1L, hash(basket, {probe}))" for probe in range(3))
+    skipped = sat_out.groupBy("id").agg(F.collect_list("basket").alias("skipped"))
+    items = Lookup(skipped.join(taking_part.groupBy("id").agg(F.expr(f"bit_or({mark}) AS marks")), "id", "left"))
+    may_hold = []
     for side in ("id", "other"):
-        of_side = skipped.select(f"id AS {side}", f"skipped AS {side}_skipped")
-        probes = of_side.attach(probes, [side], "inner", salting=Salting(candidates, [side]))
-    hits = probes = materialize(
-        probes.selectExpr("id", "other", "explode(array_union(id_skipped, other_skipped)) AS basket")
-    )
+        of_side = items.select(f"id AS {side}", f"marks AS {side}_marks", f"skipped AS {side}_skipped")
+        met = of_side.attach(met, [side], salting=Salting(taking_part.selectExpr(f"id AS {side}"), [side]))
+        may_hold.append(f"(array_contains({side}_skipped, basket) OR (({mark}) & ~{side}_marks) = 0)")
+    possible = f"filter(array_union(id_skipped, other_skipped), basket -> {' AND '.join(may_hold)})"
+    marked = met.selectExpr("id", "other", "baskets", f"{possible} AS possible")
+    return marked.where(f"baskets + coalesce(array_size(possible), 0) >= {min_baskets}")
+
+
+def _missed_meetings(candidates: DataFrame, oversized: DataFrame) -> DataFrame:
+    """One row per candidate pair and basket that holds both items but that at least one of them sat out."""
+    contents = Lookup(oversized)
+    hits = probes = candidates.selectExpr("id", "other", "explode(possible) AS basket")
     for side in ("id", "other"):
         key = ["basket", side]
         hits = contents.select("basket", f"id AS {side}").attach(hits, key, "semi", salting=Salting(probes, key))

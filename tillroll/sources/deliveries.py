@@ -53,7 +53,7 @@ def without_unreadable(scan: DataFrame, job: Callable[[DataFrame], Result]) -> t
 
 
 def listed_files(scan: DataFrame, source: str, unreadable: Collection[str]) -> DataFrame:
-    """The ``file_name`` of every file that a scan of ``source`` found, empty ones too, and whether it ``is_readable``."""
+    """The ``file_name`` of every file in a scan of ``source``, empty ones too, and whether it ``is_readable``."""
     spark, paths = scan.sparkSession, scan.inputFiles()
     readable = [urlsplit(path).path not in unreadable for path in paths]
     files = pa.table({"path": pa.array(paths, pa.string()), "is_readable": pa.array(readable, pa.bool_())})

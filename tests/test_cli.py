@@ -37,6 +37,7 @@ CALLS = [
     'append-documents {customers} {out} --file-format csv --options {{"sep":"|"}}',
     "upsert-documents {customers} {out}",
     "load-table {customers} {out} customers",
+    "build-star {lines} {data}/orders.csv {data}/legacy_lines.parquet {out} {out}-rejects --database star",
     "load-table-by-date {customers} {out} customers --database stores; list-superseded {out}/customers --keep 1",
     "build-warehouse {data}/product_loads.parquet {customers} {out} --match exact",
     "snapshot {customers} {out} --strategy values",

@@ -22,6 +22,7 @@ from tillroll.operators.countries import CountryMatch
 from tillroll.plans import compaction, daily, history, incremental, ingest, loads, staging, transform, warehouse_build
 from tillroll.plans import queries as plan_queries
 from tillroll.plans.model_tests import assert_models_pass
+from tillroll.plans.sales_star import build_sales_star
 from tillroll.quality import queries as quality_queries
 from tillroll.quality.files import detect_schemas, summarize_csv_files, summarize_parquet_files
 from tillroll.session import build_session
@@ -143,6 +144,20 @@ def build_warehouse(
     warehouse_build.build_warehouse(Warehouse(spark, warehouse, database), *sources, lookup, match)
 
 
+def build_star(
+    spark: SparkSession,
+    web: str,
+    marketplace: str,
+    archive: str,
+    warehouse: str,
+    quarantine: str,
+    lookup: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> None:
+    """Merge the sales of all three channels into a fact table with product, customer and country dimensions."""
+    build_sales_star(Warehouse(spark, warehouse, database), web, marketplace, archive, quarantine, lookup)
+
+
 def check_models(spark: SparkSession, products: str, customers: str) -> None:
     """Run only the 15 data tests on a product and a customer source, and fail if any of them does."""
     assert_models_pass(
@@ -258,6 +273,7 @@ COMMANDS: tuple[Callable[..., Any], ...] = (
     load_table,
     load_table_by_date,
     build_warehouse,
+    build_star,
     check_models,
     snapshot,
     repair_snapshot,

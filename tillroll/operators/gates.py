@@ -36,6 +36,21 @@ def check_row_count(rows: int, stage: str, expected: int = 1) -> None:
         logger.warning("%s: only %d rows, expected at least %d", stage, rows, expected)
 
 
+def check_references(facts: DataFrame, dimension: DataFrame, key: str, stage: str) -> None:
+    """Fail unless a dimension's keys are unique and every fact has one of them. A null key refers to nothing.
+
+    Both sides are counted per key instead of being joined, so a hot key leaves each task as a single row.
+    """
+    sides = facts.select(key, F.lit(True).alias("is_fact")).union(dimension.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(F.expr("count_if(is_fact) AS facts"), F.expr("count_if(NOT is_fact) AS entries"))
+    is_unknown = (F.col("entries") == 0) | F.isnull(key)
+    repeated, orphans = counts.agg(F.expr("count_if(entries > 1)"), F.sum(F.when(is_unknown, F.col("facts")))).first()
+    if repeated:
+        raise DataQualityError(f"{stage}: {repeated} keys are repeated")
+    if orphans:
+        raise DataQualityError(f"{stage}: {orphans} facts have no row")
+
+
 def line_gate_counts(among: Column) -> list[Column]:
     """The aggregates that the line gate judges, over the lines for which ``among`` holds."""
     faults = {f"null_{name}": f"{name} IS NULL" for name in GATED_COLUMNS}

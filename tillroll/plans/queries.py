@@ -16,6 +16,7 @@ from tillroll.functions.times import month_start
 from tillroll.operators.calendar import load_dates
 from tillroll.operators.countries import COUNTRY_MATCHES, CountryMatch
 from tillroll.plans import daily, history, incremental, ingest, load_reports, loads, marts, staging, transform
+from tillroll.plans.sales_star import build_sales_star, read_sales
 from tillroll.session import side_by_side
 from tillroll.sinks.documents import DocumentCollection
 from tillroll.sinks.versioned import VersionedTable
@@ -256,6 +257,16 @@ def drop_redelivered_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(incremental.drop_redelivered_invoices(read_table(spark, data_dir, "order_lines")))
 
 
+def sales_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web, marketplace and archive sale, read back from a star schema with its product, customer and country."""
+    warehouse = Warehouse.temporary(spark)
+    sources = (table_path(data_dir, name) for name in ("order_lines", "order_csv", "legacy_lines"))
+    build_sales_star(warehouse, *sources, new_output(spark), table_path(data_dir, "country_tiers"))
+    sale, product = ("channel", "invoice_no", "sold_at", "amount"), ("product_key", "stock_code", "product_name")
+    buyer = ("customer_id", "first_purchase", "country", "world_region")
+    return reported(read_sales(warehouse).select(*sale, *product, *buyer))
+
+
 def _for_both_sources(spark: SparkSession, load: Callable[[str, str, str], DataFrame]) -> DataFrame:
     products, customers = side_by_side(spark, *(partial(load, *source) for source in _SOURCES))
     return reported(products.union(customers))

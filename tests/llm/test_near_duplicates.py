@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,22 +9,32 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, bag, documents, numbered, prose, replaced, words_of
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tillroll.llm import near_duplicates
+from tillroll.llm.families import remaining_tiles
 from tillroll.llm.minhash import Similarity
 from tillroll.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
 from tillroll.llm.queries import NEAR_COPIES, near_duplicate_groups
 from tillroll.specs import load_sql
 
 
-def compare_every_pair(texts, similarity):
+def similar_pairs(texts, similarity):
     width, sets = similarity.shingle_words, []
     for words in (words_of(text.encode().lower().decode()) for text in texts):
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    labels, threshold = list(range(len(texts))), Fraction(str(similarity.threshold))
-    for one, other in combinations(labels, 2):
-        if sets[one] and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
-            low, high = sorted((labels[one], labels[other]))
+    threshold = Fraction(str(similarity.threshold))
+    return sets, [
+        (one, other)
+        for one, other in combinations(range(len(texts)), 2)
+        if sets[one] and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other])
+    ]
+
+
+def compare_every_pair(texts, similarity):
+    (sets, pairs), labels = similar_pairs(texts, similarity), list(range(len(texts)))
+    for one, other in pairs:
+        low, high = sorted((labels[one], labels[other]))
+        if low != high:
             labels = [low if label == high else label for label in labels]
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in enumerate(labels)]
 
@@ -53,15 +63,21 @@ def test_no_link_is_lost_when_groups_are_cut_into_blocks(spark):
     assert rows_of(found) == compare_every_pair(texts, NEAR_COPIES)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_large_family_is_settled_without_pairing_its_blocks(spark, monkeypatch):
-    tile_sizes, connect = [], near_duplicates._connect
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The numbers of members in the tiles of the first pass, and in those of the second."""
+    sizes, connect = [], near_duplicates._connect
 
     def measured(tiles, *arguments):
-        tile_sizes.append(list(bag(tiles, "tile").values()))
+        sizes.append(list(bag(tiles, "tile").values()))
         return connect(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_connect", measured)
+    return sizes
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_family_is_settled_without_pairing_its_blocks(spark, tile_sizes):
     texts = [replaced(prose("base", 200), [n % 200], f"w{n}") for n in range(1500)]
     found = find_near_duplicates(documents(spark, numbered(texts)), block_bytes=100_000)
     assert bag(found, "component_id") == {(0,): len(texts)}
@@ -69,6 +85,33 @@ def test_a_large_family_is_settled_without_pairing_its_blocks(spark, monkeypatch
     assert max(within_blocks) < 80 and sum(within_blocks) < 5 * len(texts) and not across_blocks
 
 
+def test_pages_of_one_template_and_copies_of_rival_versions_are_not_paired(spark, tile_sizes):
+    pages = [f"{prose('template', 100)} {prose(n, 25)}" for n in range(300)]
+    versions = [replaced(prose("base", 200), range(first, first + 24), "new") for first in (0, 50, 100)]
+    copies = [replaced(version, [n], f"w{n}") for version in versions for n in range(130, 200)]
+    texts = [*pages, *copies]
+    found = find_near_duplicates(documents(spark, numbered(texts)), NEAR_COPIES, block_bytes=30_000)
+    assert rows_of(found) == compare_every_pair(texts, NEAR_COPIES)
+    assert sum(tile_sizes[1]) < len(texts)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_similar_pair_of_different_components_meets_in_a_tile(spark):
+    texts, draw = [text for text in hard_texts() if text.strip()], random.Random(1)
+    nodes = [draw.choice([-1, -2, -3, row]) for row in range(len(texts))]
+    rows = [(0, row, nodes[row], 1000, draw.randrange(9), text) for row, text in enumerate(texts)]
+    members = frame(spark, "family bigint, row bigint, node bigint, load bigint, centrality bigint, text string", rows)
+    tiles = rows_of(remaining_tiles(members.drop("text"), members, NEAR_COPIES, 20_000), "row", "tile", "probes")
+    places, two_sided = defaultdict(dict), {tile for _, tile, probes in tiles if not probes}
+    for row, tile, probes in tiles:
+        places[row][tile] = probes
+    for one, other in similar_pairs(texts, NEAR_COPIES)[1]:
+        shared = places[one].keys() & places[other].keys()
+        meet = any(tile not in two_sided or places[one][tile] != places[other][tile] for tile in shared)
+        assert meet or nodes[one] == nodes[other]
+    assert max(Counter(tile for _, tile, _ in tiles).values()) < 60
+
+
 def test_collisions_follow_the_similarity():
     texts = pa.array([prose(seed, size) for seed in range(300) for size in (102, 87)])
     signatures = NEAR_COPIES.signatures(NEAR_COPIES.shingle_sets(texts))

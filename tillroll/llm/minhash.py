@@ -9,9 +9,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tillroll.llm.words import Ragged, distinct_runs, mix, odd_factors, spaced_words, window_hashes
 
+Counts = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -38,13 +41,15 @@ class Similarity:
         return sum(chance <= self.miss_rate for chance in at_most)
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def tolerance(self) -> tuple[int, int]:
+        """The exact ratio of two similar sets' summed sizes that may be shingles of only one of them."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return ((1 - threshold) / (1 + threshold)).as_integer_ratio()
 
-    def allows(self, differing: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+    def allows(self, differing: Counts, sizes: Counts) -> Counts:
         """Whether sets are similar whose ``sizes`` add up as given, and of whose shingles so many are in only one."""
-        part, whole = self._ratio
-        return differing * (whole + part) <= sizes * (whole - part)
+        part, whole = self.tolerance
+        return differing * whole <= sizes * part
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct shingles as sorted 64-bit hashes. Too few words make one shingle, and none no set."""

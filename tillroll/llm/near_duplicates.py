@@ -8,12 +8,11 @@
    times instead of once per list. A task counts the collisions within a group over all coordinates, the skipped
    ones too, confirms the pairs that reach ``T`` on their full sets, and emits one link per member at most.
 4. A group that is too large for a task is cut into blocks, each with a copy of its most central member. That settles
-   the bulk of a large family in linear time. Whoever is then still outside the centre's component is compared with
-   all other members, block against block. So no link is lost, and no task holds more than two blocks.
+   the bulk of a large family in linear time. Members that are then still in different components meet block against
+   block, unless an exact bound rules a link out (see ``families``). No link is lost, and no task holds over two blocks.
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.families import block_load, remaining_tiles
 from tillroll.llm.minhash import Similarity, merge_similar
 from tillroll.llm.rows import KeyedRows
 from tillroll.llm.words import as_lists
@@ -35,7 +35,6 @@ from tillroll.workspace import materialize, materialize_measured
 
 # A document's load on a task is its bytes plus this much. A block of the largest load has up to 8,192 documents.
 _LOAD_PER_DOCUMENT = 1024
-_SMALLEST_BLOCK = 1 << 17
 BLOCK_BYTES = 1 << 23
 
 _LINKS_PER_BATCH = 10_000
@@ -113,7 +112,7 @@ def _search(prefixes: Lookup, corpus: DataFrame, similarity: Similarity, block_b
         load=F.zeroifnull(F.sum("load")),
         largest=F.zeroifnull(F.max("load")),
     )
-    limit = _block_load(groups.measured["load"] / shuffle_partitions(corpus.sparkSession), block_bytes)
+    limit = block_load(groups.measured["load"] / shuffle_partitions(corpus.sparkSession), block_bytes)
     cut = groups.select("group", "centre", f"ceil(load / {limit}) AS blocks").attach(members, ["group"], "inner")
     blocks = F.expr("explode(IF(row = centre, sequence(0, blocks - 1), array(pmod(xxhash64(row, group), blocks))))")
     tiles = cut.withColumn("block", blocks).selectExpr(
@@ -124,38 +123,9 @@ def _search(prefixes: Lookup, corpus: DataFrame, similarity: Similarity, block_b
     if groups.measured["largest"] > limit:
         centres = groups.frame.where(F.col("load") > limit).selectExpr("group", "centre AS family")
         in_families = Lookup(_relabel(centres, "family", components)).attach(members, ["group"], "inner")
-        in_families = in_families.selectExpr("family", "row", "row AS node", "load").distinct()
-        yield _connect(_remaining_tiles(_relabel(in_families, "node", components), block_bytes), texts, similarity)
-
-
-def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair every block of a family's loose members with all of its blocks. Settled blocks need not meet each other."""
-    members, measured = materialize_measured(members, load=F.sum("load"))
-    limit = _block_load(measured["load"] / math.sqrt(2 * shuffle_partitions(members.sparkSession)), block_bytes)
-    families = members.groupBy("family").agg(
-        F.expr(f"ceil(sum(IF(node != family, load, 0)) / {limit}) AS loose"),
-        F.expr(f"ceil(sum(IF(node = family, load, 0)) / {limit}) AS settled"),
-    )
-    return (
-        Lookup(families.where("loose > 0"))
-        .attach(members, ["family"], "inner")
-        .selectExpr(
-            "*",
-            "IF(node = family, loose + pmod(xxhash64(row), settled), pmod(xxhash64(row), loose)) AS block",
-            "explode(sequence(0, IF(node = family, loose, loose + settled) - 1)) AS other",
-        )
-        .selectExpr(
-            "concat_ws(' ', family, least(block, other), greatest(block, other)) AS tile",
-            "block <= other AS probes",
-            "row",
-            "node",
-        )
-    )
-
-
-def _block_load(even_share: float, block_bytes: int) -> int:
-    """Blocks are small enough to keep all tasks busy, within what is worth a task and what fits one."""
-    return min(max(math.ceil(even_share), _SMALLEST_BLOCK), block_bytes)
+        in_families = in_families.selectExpr("family", "row", "row AS node", "load", "centrality").distinct()
+        tiles = remaining_tiles(_relabel(in_families, "node", components), texts, similarity, block_bytes)
+        yield _connect(tiles, texts, similarity)
 
 
 def _connect(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Lookup:

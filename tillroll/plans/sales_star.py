@@ -71,17 +71,19 @@ def star_tables(channels: Mapping[str, DataFrame], tiers: DataFrame) -> dict[str
     A product takes the name under which it was sold most often, the smallest on a tie. A null code or country has
     a dimension row of its own, so no fact is left without one.
     """
-    sales = reduce(DataFrame.union, (_keyed_sales(channel, lines) for channel, lines in channels.items()))
-    names = sales.groupBy("product_key", "stock_code", "description").count()
+    sales = reduce(DataFrame.union, (_cleaned_sales(channel, lines) for channel, lines in channels.items()))
+    country, product, customer = keys = [
+        surrogate_key(natural).alias(key)
+        for natural, key in (("country", "country_key"), ("stock_code", "product_key"), ("customer_id", "customer_key"))
+    ]
+    names = sales.groupBy("stock_code", "description").count()
+    products = names.groupBy("stock_code").agg(F.expr("min(struct(-count, description)).description AS product_name"))
+    customers = sales.groupBy("customer_id").agg(F.min("sold_at").alias("first_purchase"))
     return {
-        "dim_country": attach_tiers(sales.select("country_key", "country").distinct(), tiers, "normalized"),
-        "dim_product": names.groupBy("product_key", "stock_code").agg(
-            F.expr("min(struct(-count, description)).description AS product_name")
-        ),
-        "dim_customer": sales.groupBy("customer_key", "customer_id").agg(F.min("sold_at").alias("first_purchase")),
-        FACT_TABLE: sales.select(
-            "channel", "invoice_no", "sold_at", *DIMENSION_KEYS.values(), "quantity", "unit_price", "amount"
-        ),
+        "dim_country": attach_tiers(sales.select("country").distinct().select(country, "*"), tiers, "normalized"),
+        "dim_product": products.select(product, "*"),
+        "dim_customer": customers.select(customer, "*"),
+        FACT_TABLE: sales.select("channel", "invoice_no", "sold_at", *keys, "quantity", "unit_price", "amount"),
     }
 
 
@@ -112,8 +114,8 @@ def read_sales(warehouse: Warehouse) -> DataFrame:
     return sales
 
 
-def _keyed_sales(channel: str, lines: DataFrame) -> DataFrame:
-    sales = clean_strict(lines).select(
+def _cleaned_sales(channel: str, lines: DataFrame) -> DataFrame:
+    return clean_strict(lines).select(
         F.lit(channel).alias("channel"),
         "invoice_no",
         F.col("invoice_date").alias("sold_at"),
@@ -123,5 +125,3 @@ def _keyed_sales(channel: str, lines: DataFrame) -> DataFrame:
         "unit_price",
         F.col("total_price").alias("amount"),
     )
-    natural = {"product_key": "stock_code", "customer_key": "customer_id", "country_key": "country"}
-    return sales.withColumns({key: surrogate_key(column) for key, column in natural.items()})

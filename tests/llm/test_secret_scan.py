@@ -83,7 +83,7 @@ def spans_by_form(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     spans = [
-        (found.start(1), place, f"{kind}:{found.start(1)}:{found.end(1)}")
+        (found.start(), place, f"{kind}:{found.start()}:{found.end()}")
         for place, (kind, pattern, shortest) in enumerate(forms)
         for found in re.finditer(pattern, text or "")
         if len(found[1]) >= shortest
@@ -104,6 +104,19 @@ def test_spans_known_by_their_form_match_plain_patterns(spark, tmp_path):
     assert all(any(row[kind] for row in rows) for kind in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    expected = {
+        "😀 PassWord = 'changeme'": (1, 0, 0, "assign:2:22"),
+        "password = 1234567": (0, 0, 0, ""),
+        "token=" + "a" * 32: (1, 0, 1, "assign:0:38,hex:6:38"),
+        "secret:AKIA" + "A" * 12: (1, 1, 0, "assign:0:23,access:7:23"),
+        "0" * 31 + "apikey=changeme": (1, 0, 1, "hex:0:32,assign:31:46"),
+    }
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, numbered(list(expected)))
+    found = [row[1:5] for row in rows_of(secret_spans(spark, str(tmp_path)))]
+    assert found == [(*counts, hashlib.sha256(spans.encode()).hexdigest()) for *counts, spans in expected.values()]
+
+
 def test_odd_rows_and_very_long_values(spark):
     rows = [*ODD_ROWS, (99, "x " * 200_000 + "token=" + random.Random(0).randbytes(10_000).hex(), None, None)]
     scanned = scan_secrets(documents(spark, rows, clashing=True)).selectExpr("size(secrets) AS found")

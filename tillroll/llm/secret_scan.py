@@ -12,7 +12,7 @@ from tillroll.llm.workers import per_text
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 
-# Per kind, a pattern whose group is the span, and the fewest characters that the span must have.
+# Per kind, a pattern whose whole match is the span, and the fewest characters that its group must have.
 FORMS = {
     "assign": (
         re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", _ANY_CASE),
@@ -44,9 +44,10 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 def scan_secrets(docs: DataFrame, min_bits: float = 40, words: Sequence[str] = COMMON_WORDS) -> DataFrame:
     """Add or replace ``secrets``: every text's spans as ``kind``, ``start``, ``end`` and ``guess_bits``.
 
-    The kinds in ``FORMS`` are known by their looks, leftmost and without overlap within a kind. A ``strong`` span
-    is a value in a credential's place that takes at least ``2 ** min_bits`` guesses even for an attacker who
-    tries ``words``, dates, repeats and keyboard walks first; that tells real passwords from ``changeme123``.
+    The kinds in ``FORMS`` are known by their looks, leftmost and without overlap within a kind; an ``assign``
+    span runs from the name to the end of the value. A ``strong`` span is a value in a credential's place that takes
+    at least ``2 ** min_bits`` guesses even for an attacker who tries ``words``, dates, repeats and keyboard walks
+    first; that tells real passwords from ``changeme123``.
 
     Places count code points, the end is exclusive, and spans are ordered by start, then by kind as listed. A
     null or empty text has none. Every row is scanned by itself, without a shuffle.
@@ -64,7 +65,7 @@ def _scan(texts: pa.Array, model: GuessModel, min_bits: float) -> pa.Array:
 
 def _spans(text: str, model: GuessModel, min_bits: float) -> list[tuple[str, int, int, float | None]]:
     spans = [
-        (kind, *found.span(1), None)
+        (kind, *found.span(), None)
         for kind, (pattern, shortest) in FORMS.items()
         for found in pattern.finditer(text)
         if len(found[1]) >= shortest

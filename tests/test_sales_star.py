@@ -14,6 +14,7 @@ from tillroll.plans.sales_star import (
     read_sales,
     star_tables,
 )
+from tillroll.session import session_settings
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import table_path
 
@@ -88,3 +89,25 @@ def test_a_broken_star_is_neither_published_nor_read(spark):
 def test_facts_get_their_keys_without_a_shuffle(spark, capsys):
     tables_of(spark, line())[FACT_TABLE].explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def shuffled_rows(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+
+
+def test_large_dimensions_shuffle_only_the_sales_of_seldom_used_rows(spark):
+    regular = [line(invoice_no=str(n), customer_id=n % 5, stock_code=f"P{n % 7}") for n in range(3000)]
+    seldom = [line(customer_id=100 + n, stock_code=f"S{n}") for n in range(100)]
+    mixed = [line(customer_id=1, stock_code=None, country=None), line(customer_id=999, stock_code="P1")]
+    warehouse = Warehouse.temporary(spark)
+    publish_star(warehouse, tables_of(spark, *regular, *seldom, *mixed))
+    expected = rows_of(read_sales(warehouse))
+    assert len(expected) == 3102
+
+    outgrown = {"spark.sql.autoBroadcastJoinThreshold": "500", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, outgrown):
+        sales = read_sales(warehouse)
+        assert rows_of(sales) == expected
+        assert 0 < shuffled_rows(sales._jdf.queryExecution().executedPlan()) < len(regular) / 3

@@ -6,13 +6,14 @@ large one is joined by shuffle, with the rows of each hot key salted over many t
 
 import copy
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillroll.operators.skew import SALT, Salting
-from tillroll.workspace import materialize_measured
+from tillroll.workspace import materialize, materialize_measured, release
 
 # Spark applies its broadcast threshold to compressed files, whereas lookups are measured uncompressed.
 _COMPRESSION = 4
@@ -38,7 +39,11 @@ class Lookup:
     def is_small(self) -> bool:
         """Whether the measured size allows a broadcast under ``spark.sql.autoBroadcastJoinThreshold``."""
         size = self.rows * len(self.frame.columns) * _BYTES_PER_FIELD + self.measured["variable_bytes"]
-        return size <= max(0, _COMPRESSION * self.frame.sparkSession._jconf.autoBroadcastJoinThreshold())
+        return size <= self._broadcast_bytes
+
+    @property
+    def _broadcast_bytes(self) -> int:
+        return max(0, _COMPRESSION * self.frame.sparkSession._jconf.autoBroadcastJoinThreshold())
 
     def select(self, *expressions: str) -> "Lookup":
         """The same stored rows with fewer, renamed or derived numeric columns, given in SQL."""
@@ -77,6 +82,34 @@ class Lookup:
         )
         return joined.drop(SALT, *theirs.values())
 
+    def attach_by_use(self, facts: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+        """An inner join that shuffles only the facts with seldom used keys.
+
+        Of a lookup that is too large to broadcast, the most used rows still are, as many as the limit allows. Uses
+        are counted in ``stored``, a table with the facts' keys. They decide which way a fact goes, never the result.
+        """
+        common = None if self.is_small else self._most_used(stored, keys)
+        if common is None:
+            return self.attach(facts, keys, "inner", salting=Salting(stored, keys))
+        salting = Salting(common.attach(stored, keys, "anti"), keys)
+        seldom = self.attach(common.attach(facts, keys, "anti"), keys, "inner", salting=salting)
+        return common.attach(facts, keys, "inner").union(seldom)
+
+    def _most_used(self, facts: DataFrame, keys: Sequence[str]) -> "Lookup | None":
+        """The most used rows that fit a broadcast, if any. The driver sees one row per different number of uses."""
+        if not self._broadcast_bytes:
+            return None
+        key_hash = F.xxhash64(*keys).alias("_key_hash")
+        uses = facts.groupBy(key_hash).agg(F.count("*").alias("_uses"))
+        used = materialize(self.frame.select("*", key_hash).join(uses, "_key_hash").drop("_key_hash"))
+        size = F.count("*") * len(self.frame.columns) * _BYTES_PER_FIELD + _variable_bytes(self.frame.schema)
+        levels = sorted(used.groupBy("_uses").agg(size).collect(), reverse=True)
+        totals = accumulate(level_bytes for _, level_bytes in levels)
+        fitting = [count for (count, _), total in zip(levels, totals) if total <= self._broadcast_bytes]
+        common = Lookup(used.where(F.col("_uses") >= fitting[-1]).drop("_uses")) if fitting else None
+        release(used)
+        return common
+
     def sieve(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Split ``facts``, without a shuffle, into the rows that may have a match and those that cannot.
 

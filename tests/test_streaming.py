@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import awkward_lines
 from tests.support import assert_matches_sql, line, rows_of, write_parquet
 from tillroll.functions.money import reported
+from tillroll.session import session_settings
 from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import read_table
@@ -135,6 +136,23 @@ def test_many_batches_leave_few_folders(spark, land):
     assert (table.notes["batch"], len(table.version.folders)) == (18, 5)
 
 
+def test_a_larger_backlog_gets_more_tasks_rather_than_larger_ones(spark, land, tmp_path):
+    tasks = []
+
+    def count_tasks(rows, batch):
+        tasks.append((rows.rdd.getNumPartitions(), rows.distinct().rdd.getNumPartitions()))
+        table.append(rows.limit(0), batch=batch)
+
+    one_core = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+    with session_settings(spark, one_core | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table, settings = VersionedTable(spark, str(tmp_path / "output")), spark.conf.getAll
+        for files in (8, 24):
+            landing = Landing(spark, land(*([line(quantity=n)] for n in range(files)))[0].path)
+            landing.feed(landing.lines(), table, count_tasks)
+        assert spark.conf.getAll == settings
+    assert tasks == [(2, 2), (6, 6)]
+
+
 def test_a_polling_stream_can_be_read_while_it_takes_further_files(spark, land):
     landing, output = land([line()])
     polling = Landing(spark, landing.path, poll_interval="100 milliseconds")

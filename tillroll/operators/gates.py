@@ -36,13 +36,15 @@ def check_row_count(rows: int, stage: str, expected: int = 1) -> None:
         logger.warning("%s: only %d rows, expected at least %d", stage, rows, expected)
 
 
-def check_references(facts: DataFrame, dimension: DataFrame, key: str, stage: str) -> None:
+def check_references(facts: DataFrame, dimension: DataFrame, key: str, stage: str, weight: str | None = None) -> None:
     """Fail unless a dimension's keys are unique and every fact has one of them. A null key refers to nothing.
 
-    Both sides are counted per key instead of being joined, so a hot key leaves each task as a single row.
+    Both sides are counted per key instead of being joined, so a hot key leaves each task as a single row. If the
+    facts have been counted already, ``weight`` names the column that says for how many of them a row stands.
     """
-    sides = facts.select(key, F.lit(True).alias("is_fact")).union(dimension.select(key, F.lit(False)))
-    counts = sides.groupBy(key).agg(F.expr("count_if(is_fact) AS facts"), F.expr("count_if(NOT is_fact) AS entries"))
+    referring = facts.select(key, (F.col(weight) if weight else F.lit(1)).alias("facts"), F.lit(0).alias("entries"))
+    sides = referring.union(dimension.select(key, F.lit(0), F.lit(1)))
+    counts = sides.groupBy(key).agg(F.sum("facts").alias("facts"), F.sum("entries").alias("entries"))
     is_unknown = (F.col("entries") == 0) | F.isnull(key)
     repeated, orphans = counts.agg(F.expr("count_if(entries > 1)"), F.sum(F.when(is_unknown, F.col("facts")))).first()
     if repeated:

@@ -82,25 +82,28 @@ class Lookup:
         )
         return joined.drop(SALT, *theirs.values())
 
-    def attach_by_use(self, facts: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+    def attach_by_use(
+        self, facts: DataFrame, keys: Sequence[str], stored: DataFrame, weight: str | None = None
+    ) -> DataFrame:
         """An inner join that shuffles only the facts with seldom used keys.
 
         Of a lookup that is too large to broadcast, the most used rows still are, as many as the limit allows. Uses
-        are counted in ``stored``, a table with the facts' keys. They decide which way a fact goes, never the result.
+        are counted in ``stored``, a table with the facts' keys, or summed from its column ``weight``. They decide
+        which way a fact goes, never the result.
         """
-        common = None if self.is_small else self._most_used(stored, keys)
+        common = None if self.is_small else self._most_used(stored, keys, weight)
         if common is None:
-            return self.attach(facts, keys, "inner", salting=Salting(stored, keys))
-        salting = Salting(common.attach(stored, keys, "anti"), keys)
+            return self.attach(facts, keys, "inner", salting=Salting(stored, keys, weight))
+        salting = Salting(common.attach(stored, keys, "anti"), keys, weight)
         seldom = self.attach(common.attach(facts, keys, "anti"), keys, "inner", salting=salting)
         return common.attach(facts, keys, "inner").union(seldom)
 
-    def _most_used(self, facts: DataFrame, keys: Sequence[str]) -> "Lookup | None":
+    def _most_used(self, facts: DataFrame, keys: Sequence[str], weight: str | None) -> "Lookup | None":
         """The most used rows that fit a broadcast, if any. The driver sees one row per different number of uses."""
         if not self._broadcast_bytes:
             return None
         key_hash = F.xxhash64(*keys).alias("_key_hash")
-        uses = facts.groupBy(key_hash).agg(F.count("*").alias("_uses"))
+        uses = facts.groupBy(key_hash).agg((F.sum(weight) if weight else F.count("*")).alias("_uses"))
         used = materialize(self.frame.select("*", key_hash).join(uses, "_key_hash").drop("_key_hash"))
         size = F.count("*") * len(self.frame.columns) * _BYTES_PER_FIELD + _variable_bytes(self.frame.schema)
         levels = sorted(used.groupBy("_uses").agg(size).collect(), reverse=True)

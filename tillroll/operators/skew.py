@@ -40,16 +40,20 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance") if frame.rdd.getNumPartitions() < cores else frame
 
 
-def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int) -> DataFrame:
+def commonest_values(frame: DataFrame, value: Column, n: int, tracked: int, weight: str | None = None) -> DataFrame:
     """The ``n`` commonest ``value`` rows with their ``estimate`` of occurrences and the exact ``total`` of rows.
 
     It takes one pass and ``tracked`` counters per task. An estimate is off by less than ``4 / tracked`` of
-    the total.
+    the total. If the column ``weight`` says for how many rows each one stands, those counts are summed exactly.
     """
-    sketches = frame.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
-        F.count("*").alias("rows"),
-        F.call_function("approx_top_k", value, F.lit(tracked), F.lit(tracked)).alias("counters"),
-    )
+    if weight:
+        counter = F.struct(value.alias("item"), F.col(weight).alias("count"))
+        sketches = frame.select(F.col(weight).alias("rows"), F.array(counter).alias("counters"))
+    else:
+        sketches = frame.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k", value, F.lit(tracked), F.lit(tracked)).alias("counters"),
+        )
     # The total travels along as one more counter, so that the input is read only once.
     total = f"struct(CAST(NULL AS {frame.select(value).dtypes[0][1]}) AS item, rows AS count)"
     above_error = f"filter(counters, counter -> counter.count >= 4 * rows / {tracked})"
@@ -69,10 +73,12 @@ class Salting:
 
     The keys are found on first use, in one pass, and enter both sides of a join as literals, so the sides agree
     whatever is retried. There are never more of them than parts in the whole table, ``PARTS_PER_TASK`` per task.
+    In place of the table, ``facts`` may be its counts per key, in the column ``weight``.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], weight: str | None = None):
         self._facts = facts
+        self._weight = weight
         # Equal values of different types hash differently, so a lookup's keys take the types of the facts'.
         typed = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in facts.select(*keys).dtypes)
         self._key_hash = f"xxhash64({typed})"
@@ -99,7 +105,7 @@ class Salting:
     def _parts(self) -> dict[int, int]:
         all_parts = PARTS_PER_TASK * shuffle_partitions(self._facts.sparkSession)
         tracked = min(max(_COUNTERS_PER_PART * all_parts, _FEWEST_COUNTERS), _MOST_COUNTERS)
-        commonest = commonest_values(self._facts, F.expr(self._key_hash), all_parts, tracked).collect()
+        commonest = commonest_values(self._facts, F.expr(self._key_hash), all_parts, tracked, self._weight).collect()
         parts = {row.value: min(math.ceil(all_parts * row.estimate / row.total), row.estimate) for row in commonest}
         return {key: count for key, count in parts.items() if count > 1}
 

@@ -2,7 +2,8 @@
 
 A surrogate key is a hash of the cleaned natural key. It is therefore the same on every run, and the facts get their
 keys in the scan that writes them, without a join or a shuffle. Dimensions and audits are sums that each task forms
-over its own rows first, so a customer or product with a third of all sales costs no more than any other.
+over its own rows first, so a customer or product with a third of all sales costs no more than any other. One scan of
+the sales serves all three dimensions, and one of the stored facts all three audits.
 """
 
 import uuid
@@ -40,6 +41,9 @@ FACT_TABLE = "fact_sales"
 # Each dimension's table, and the key by which the facts refer to it.
 DIMENSION_KEYS = {"dim_country": "country_key", "dim_product": "product_key", "dim_customer": "customer_key"}
 
+# How many facts have each key: statistics that every build keeps beside the star, outside the catalog.
+_USES_TABLE = "fact_sales_key_uses"
+
 # Customers come first, while the lines of an invoice still lie together and compress well. The wide texts of
 # products and countries come last, so that no later shuffle has to carry them.
 _JOIN_ORDER = ("dim_customer", "dim_product", "dim_country")
@@ -82,11 +86,10 @@ def star_tables(channels: Mapping[str, DataFrame], tiers: DataFrame) -> dict[str
         surrogate_key(natural).alias(key)
         for natural, key in (("country", "country_key"), ("stock_code", "product_key"), ("customer_id", "customer_key"))
     ]
-    names = sales.groupBy("stock_code", "description").count()
+    countries, names, customers = _summaries(sales)
     products = names.groupBy("stock_code").agg(F.expr("min(struct(-count, description)).description AS product_name"))
-    customers = sales.groupBy("customer_id").agg(F.min("sold_at").alias("first_purchase"))
     return {
-        "dim_country": attach_tiers(sales.select("country").distinct().select(country, "*"), tiers, "normalized"),
+        "dim_country": attach_tiers(countries.select(country, "*"), tiers, "normalized"),
         "dim_product": products.select(product, "*"),
         "dim_customer": customers.select(customer, "*"),
         FACT_TABLE: sales.select("channel", "invoice_no", "sold_at", *keys, "quantity", "unit_price", "amount"),
@@ -100,11 +103,16 @@ def publish_star(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     with session_settings(spark, _DENSE_FILES):
         folders = dict(zip(tables, side_by_side(spark, *writes)))
     staged = {name: versions[name].read_folders([folders[name]], tables[name].schema) for name in tables}
+    statistics, counts = warehouse.versions(_USES_TABLE), _count_uses(staged[FACT_TABLE])
+    counts_folder = statistics.stage(counts)
+    uses = statistics.read_folders([counts_folder], counts.schema)
     audits = (
-        partial(check_references, staged[FACT_TABLE], staged[name], key, name) for name, key in DIMENSION_KEYS.items()
+        partial(check_references, _uses_of(uses, key), staged[name], key, name, weight="uses")
+        for name, key in DIMENSION_KEYS.items()
     )
     side_by_side(spark, *audits)
     build = uuid.uuid4().hex
+    statistics.commit([counts_folder], counts.schema, build=build)
     for name, table in versions.items():
         table.commit([folders[name]], tables[name].schema, build=build)
     for name in tables:
@@ -123,14 +131,45 @@ def read_sales(warehouse: Warehouse) -> DataFrame:
         if warehouse.versions(name).notes.get("build") != build:
             raise DataQualityError(f"{name} and {FACT_TABLE} are of different builds; build the star again")
     dimensions = {name: warehouse.table(name) for name in DIMENSION_KEYS}
-    sales = packed = facts.withColumns({key: F.unhex(key) for key in keys})
+    statistics = warehouse.versions(_USES_TABLE)
+    uses = statistics.read() if statistics.notes == {"build": build} else _count_uses(facts)
+    sales = facts.withColumns({key: F.unhex(key) for key in keys})
     for name in _JOIN_ORDER:
         key = DIMENSION_KEYS[name]
-        sales = Lookup(dimensions[name].withColumn(key, F.unhex(key))).attach_by_use(sales, [key], packed)
+        dimension, counts = (table.withColumn(key, F.unhex(key)) for table in (dimensions[name], _uses_of(uses, key)))
+        sales = Lookup(dimension).attach_by_use(sales, [key], counts, weight="uses")
     described = [column for dimension in dimensions.values() for column in dimension.columns if column not in keys]
     return sales.withColumns({key: F.lower(F.hex(key)) for key in keys}).select(*facts.columns, *described)
 
 
+def _summaries(sales: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From one scan: the countries, the number of sales per code and name, and each customer's first purchase."""
+    groups = [["country"], ["stock_code", "description"], ["customer_id"]]
+    totals = materialize(
+        sales.groupingSets(groups, "country", "stock_code", "description", "customer_id").agg(
+            F.count("*").alias("count"),
+            F.min("sold_at").alias("first_purchase"),
+            (F.grouping("country") == 0).alias("per_country"),
+            (F.grouping("description") == 0).alias("per_name"),
+            (F.grouping("customer_id") == 0).alias("per_customer"),
+        )
+    )
+    return (
+        totals.where("per_country").select("country"),
+        totals.where("per_name").select("stock_code", "description", "count"),
+        totals.where("per_customer").select("customer_id", "first_purchase"),
+    )
+
+
+def _count_uses(facts: DataFrame) -> DataFrame:
+    keys = facts.unpivot([], list(DIMENSION_KEYS.values()), "key_column", "key")
+    return keys.groupBy("key_column", "key").agg(F.count("*").alias("uses"))
+
+
+def _uses_of(uses: DataFrame, key: str) -> DataFrame:
+    return uses.where(F.col("key_column") == key).select(F.col("key").alias(key), "uses")
+
+
 def _cleaned_sales(channel: str, lines: DataFrame) -> DataFrame:
     return clean_strict(lines).select(
         F.lit(channel).alias("channel"),

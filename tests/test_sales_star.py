@@ -111,3 +111,21 @@ def test_large_dimensions_shuffle_only_the_sales_of_seldom_used_rows(spark):
         sales = read_sales(warehouse)
         assert rows_of(sales) == expected
         assert 0 < shuffled_rows(sales._jdf.queryExecution().executedPlan()) < len(regular) / 3
+
+
+def test_each_large_dimension_adds_only_one_scan_of_the_facts(spark, capsys):
+    regular = [line(invoice_no=str(n), customer_id=n % 5, stock_code=f"P{n % 7}") for n in range(300)]
+    reseller = [line(customer_id=1, stock_code=f"S{n}") for n in range(200)]
+    seldom = [line(customer_id=100 + n, stock_code=f"{'PS'[n % 2]}{n % 7}", country=f"C{n}") for n in range(100)]
+    odd = [line(customer_id=n, invoice_no=None, stock_code=None, invoice_date=None, country=None) for n in (1, 999)]
+    lines = [*regular, *reseller, *seldom, *odd, *odd, line(customer_id=998, stock_code="P1"), *[line()] * 300]
+    warehouse = Warehouse.temporary(spark)
+    publish_star(warehouse, tables_of(spark, *lines))
+    expected = rows_of(read_sales(warehouse))
+    assert len(expected) == len(lines)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        sales = read_sales(warehouse)
+        sales.explain()
+        assert capsys.readouterr().out.count(f".{FACT_TABLE}[") == 1 + len(DIMENSION_KEYS)
+        assert rows_of(sales) == expected

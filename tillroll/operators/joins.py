Divide the star's facts once instead of at every dimension

Symptom: sales_star_build read the stored facts four times to return them once; every dimension too large to broadcast doubled the scans.
Evidence: on 0.07 GB, four stages each scanned all 5,525,074 facts, half of the 44,026,596 rows read, because each join split the union that the one before had made.
Fix: attach_by_use takes the lookups together and divides the facts ahead of all joins, so a large dimension adds one scan. Sales of seldom sold products pass the customer shuffle whole, with hot customers spread by product.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1951 -> 1669 s, shuffle 0.87 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 4.40 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 229 -> 229 MB; at 6 GB of input CPU 9634 -> 8864 s, shuffle 18.10 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 48.59 -> 32.67 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 489 -> 388 MB; with hot keys, at 1 GB of input CPU 1730 -> 1607 s, shuffle 0.88 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.37 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 229 -> 229 MB.

@@ -83,20 +83,41 @@ class Lookup:
         return joined.drop(SALT, *theirs.values())
 
     def attach_by_use(
-        self, facts: DataFrame, keys: Sequence[str], stored: DataFrame, weight: str | None = None
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        stored: DataFrame,
+        weight: str | None = None,
+        after: Sequence[tuple["Lookup", Sequence[str], DataFrame]] = (),
     ) -> DataFrame:
         """An inner join that shuffles only the facts with seldom used keys.
 
         Of a lookup that is too large to broadcast, the most used rows still are, as many as the limit allows. Uses
         are counted in ``stored``, a table with the facts' keys, or summed from its column ``weight``. They decide
         which way a fact goes, never the result.
+
+        ``after`` lists lookups to attach first, each with its own ``keys`` and ``stored``. The facts are divided
+        ahead of all joins, so each large lookup adds one scan of them. A call of its own would double the scans.
         """
+
+        def with_earlier(rows: DataFrame) -> DataFrame:
+            if not after:
+                return rows
+            lookup, its_keys, its_uses = after[-1]
+            return lookup.attach_by_use(rows, its_keys, its_uses, weight, after[:-1])
+
         common = None if self.is_small else self._most_used(stored, keys, weight)
         if common is None:
-            return self.attach(facts, keys, "inner", salting=Salting(stored, keys, weight))
-        salting = Salting(common.attach(stored, keys, "anti"), keys, weight)
-        seldom = self.attach(common.attach(facts, keys, "anti"), keys, "inner", salting=salting)
-        return common.attach(facts, keys, "inner").union(seldom)
+            return self.attach(with_earlier(facts), keys, "inner", salting=Salting(stored, keys, weight))
+        usual = with_earlier(common.attach(facts, keys, "semi")) if after else facts
+        seldom = common.attach(facts, keys, "anti")
+        for lookup, its_keys, its_uses in after:
+            # Few of these facts agree in ``keys``, so those spread the other lookups' hot keys without a further scan.
+            salting = Salting(its_uses, its_keys, weight)
+            spread = seldom if lookup.is_small else salting.split_by(seldom, keys)
+            seldom = lookup.attach(spread, its_keys, "inner", salting=salting)
+        seldom = self.attach(seldom, keys, "inner", salting=Salting(common.attach(stored, keys, "anti"), keys, weight))
+        return common.attach(usual, keys, "inner").union(seldom)
 
     def _most_used(self, facts: DataFrame, keys: Sequence[str], weight: str | None) -> "Lookup | None":
         """The most used rows that fit a broadcast, if any. The driver sees one row per different number of uses."""

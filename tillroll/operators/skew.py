@@ -97,6 +97,10 @@ class Salting:
         dealt = in_order.withColumn(SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._part_count()))
         return unsplit.where(~is_hot).union(dealt)
 
+    def split_by(self, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Like :meth:`split`, but in one scan and without a sort. Rows that are equal in ``columns`` stay together."""
+        return facts.withColumn(SALT, F.pmod(F.xxhash64(*columns), self._part_count()))
+
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy every row to each of its key's parts."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._part_count() - 1)))

@@ -123,7 +123,7 @@ def read_sales(warehouse: Warehouse) -> DataFrame:
     """Every fact with the columns of its three dimensions. Fails if a build stopped between two of its commits.
 
     Once a dimension outgrows a broadcast, only the sales of its seldom used rows are shuffled, with their keys as
-    16 bytes instead of 32 digits.
+    16 bytes instead of 32 digits. The facts are scanned once, and once more for each such dimension.
     """
     facts, keys = warehouse.table(FACT_TABLE), DIMENSION_KEYS.values()
     build = warehouse.versions(FACT_TABLE).notes.get("build")
@@ -133,11 +133,14 @@ def read_sales(warehouse: Warehouse) -> DataFrame:
     dimensions = {name: warehouse.table(name) for name in DIMENSION_KEYS}
     statistics = warehouse.versions(_USES_TABLE)
     uses = statistics.read() if statistics.notes == {"build": build} else _count_uses(facts)
-    sales = facts.withColumns({key: F.unhex(key) for key in keys})
+    joins = []
     for name in _JOIN_ORDER:
         key = DIMENSION_KEYS[name]
         dimension, counts = (table.withColumn(key, F.unhex(key)) for table in (dimensions[name], _uses_of(uses, key)))
-        sales = Lookup(dimension).attach_by_use(sales, [key], counts, weight="uses")
+        joins.append((Lookup(dimension), [key], counts))
+    last, its_keys, its_uses = joins.pop()
+    sales = facts.withColumns({key: F.unhex(key) for key in keys})
+    sales = last.attach_by_use(sales, its_keys, its_uses, weight="uses", after=joins)
     described = [column for dimension in dimensions.values() for column in dimension.columns if column not in keys]
     return sales.withColumns({key: F.lower(F.hex(key)) for key in keys}).select(*facts.columns, *described)
 

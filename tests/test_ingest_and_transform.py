@@ -5,9 +5,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ORDERS_CSV, line, rows_of, write_csv, write_parquet
+from tests.support import AS_IF_LARGE, ORDERS_CSV, line, rows_of, write_csv, write_parquet
 from tillroll.errors import DataQualityError
 from tillroll.plans import ingest, transform
+from tillroll.session import session_settings
 from tillroll.sources.nanoseconds import NANOSECONDS_AS_INTEGERS
 
 HEADER = ORDERS_CSV.splitlines(keepends=True)[0]
@@ -64,6 +65,33 @@ def test_columns_are_found_by_name_and_unknown_ones_kept(spark, tmp_path, output
     assert rows_of(spark.read.parquet(f"{outputs[1]}/files")) == [("b.csv", 1, "CustomerID,InvoiceDate")]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_each_odd_file_is_read_by_its_own_header(spark, tmp_path, outputs, settings):
+    # Made up for the test, with headers and records that are broken on purpose.
+    twice = 'NA,NA,2,7,"a,""b""",x'
+    files = {
+        "odd.csv": [',InvoiceDate,"Quantity",CustomerID,Note,Note', twice, twice, "", ",NA,2,7,a", ',NA,2,7,a",b'],
+        "guests.csv": ["Country,CustomerID,Quantity,InvoiceDate", "Peru,NULL,1,", ",8,1,", "Peru,8,1,,"],
+        "empty.csv": ["CustomerID,Quantity,InvoiceDate"],
+        "quoted.csv": ['CustomerID,Quantity,InvoiceDate,"', "7,1,NA,x"],
+    }
+    records = [(name, at, text.encode()) for name, texts in files.items() for at, text in enumerate(texts)]
+    records += [("headless.csv", 1, b"7,1,NA"), ("guests.csv", 4, None)]
+    with session_settings(spark, settings):
+        result = ingest.ingest_by_header(spark, write_parquet(tmp_path / "raw.parquet", "order_csv", records), *outputs)
+    others = [("", "NA"), ("Note", 'a,"b"'), ("Note", "x")]
+    assert (result.records, result.rejected, result.kept) == (9, 5, 3)
+    assert rows_of(result.lines, "file_name", "record_no", "customer_id", "quantity", "country", "other_columns") == [
+        ("guests.csv", 2, 8, 1, None, []),
+        ("odd.csv", 1, 7, 2, None, others),
+        ("odd.csv", 2, 7, 2, None, others),
+    ]
+    assert rows_of(spark.read.parquet(f"{outputs[1]}/records"), "reason") == [("fields",)] * 5
+    assert rows_of(spark.read.parquet(f"{outputs[1]}/files")) == [
+        (name, 1, "CustomerID,Quantity,InvoiceDate") for name in ("headless.csv", "quoted.csv")
+    ]
+
+
 def test_strict_ingestion_warns_about_nulls(spark, tmp_path, outputs, caplog):
     ingest.ingest_strict(spark, write_csv(tmp_path / "orders.csv", HEADER + "1,A,MUG,1,NA,2.5,1,USA\n"), *outputs)
     assert "null values {'invoice_date': 1}" in caplog.text

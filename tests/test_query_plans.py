@@ -5,11 +5,12 @@ import pytest
 from tillroll.analytics import queries as analytics
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.metrics import top_products
+from tillroll.plans import ingest
 from tillroll.plans import queries as plans
 from tillroll.plans.staging import stage_customers
 from tillroll.quality import queries as quality
 from tillroll.session import session_settings
-from tillroll.sources.order_records import parse_records, read_records
+from tillroll.sources.order_records import parse_records, parse_records_by_header, read_records
 from tillroll.sources.tables import read_table, table_path
 
 # The JVM does not compile longer methods, which makes them several times slower.
@@ -81,3 +82,20 @@ def test_the_csv_parser_is_small_enough_to_be_compiled(spark, small_tables, plan
         code = plan_of(parse_records(read_records(spark, table_path(small_tables, "order_csv"))), "codegen")
     sizes = [int(part.split(";")[0]) for part in code.split("maxMethodCodeSize:")[1:]]
     assert 0 < max(sizes) < LARGEST_COMPILED_METHOD
+
+
+def test_headers_are_searched_once_per_file_and_their_parser_is_compiled(spark, small_tables, plan_of, monkeypatch):
+    explained = []
+
+    def parse_and_explain(records):
+        parsed = parse_records_by_header(records)
+        explained.append(plan_of(parsed, "codegen"))
+        return parsed
+
+    monkeypatch.setattr(ingest, "parse_records_by_header", parse_and_explain)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans.ingest_by_header(spark, small_tables)
+    (code,) = explained
+    sizes = [int(part.split(";")[0]) for part in code.split("maxMethodCodeSize:")[1:]]
+    assert 0 < max(sizes) < LARGEST_COMPILED_METHOD
+    assert "array_position" not in code

@@ -49,17 +49,32 @@ def parse_records(records: DataFrame) -> DataFrame:
     return _parse(records, [F.lit(at) for at in range(len(LINE_TYPES))], str(len(LINE_TYPES)))
 
 
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Replace a header's ``names`` by its ``width``, the ``places`` of the eight fields and the ``other_places``.
+
+    The first of a repeated name counts, and a missing one has the place -1.
+    """
+    listed = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    placed = headers.withColumns(
+        {
+            "width": F.size("names"),
+            "places": F.array(*((F.array_position("names", name) - 1).cast("int") for name in LINE_HEADER)),
+        }
+    )
+    others = F.filter(listed, lambda column: ~F.array_contains("places", column["at"]))
+    return placed.withColumn("other_places", others).drop("names")
+
+
 def parse_records_by_header(records: DataFrame) -> DataFrame:
     """Like :func:`parse_records`, but find the fields by the ``names`` of each record's header.
 
     The first of a repeated name counts, and a missing one gives null. All further fields are kept, with their
-    names, in ``other_columns``.
+    names, in ``other_columns``. To search each header only once, apply :func:`with_layout` before attaching it.
     """
-    known = ", ".join(f"'{name}'" for name in LINE_HEADER)
-    others = f"""filter(zip_with(names, fields, (name, value) -> named_struct('name', name, 'value', value)),
-                        (field, at) -> field.name NOT IN ({known}) OR array_position(names, field.name) <= at)"""
-    places = [(F.array_position("names", name) - 1).cast("int") for name in LINE_HEADER]
-    return _parse(records, places, "size(names)", f"{others} AS other_columns")
+    records = records if "places" in records.columns else with_layout(records)
+    others = "transform(other_places, other -> named_struct('name', other.name, 'value', get(fields, other.at)))"
+    places = [F.get("places", at) for at in range(len(LINE_HEADER))]
+    return _parse(records, places, "width", f"IF(fields IS NULL, NULL, {others}) AS other_columns")
 
 
 def _parse(records: DataFrame, places: Sequence[Column], width: str, *further: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of, sql_rows
 from tillroll.analytics.queries import product_centrality
 from tillroll.operators import baskets as baskets_module
-from tillroll.operators import graphs, scans, skew
+from tillroll.operators import graphs, repeats, scans, skew
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.joins import Lookup
 from tillroll.session import session_settings
@@ -116,6 +116,18 @@ def test_salting_does_not_depend_on_the_order_in_which_a_task_gets_its_rows(spar
     assert rows_of(salting.split(first_try).repartition(skew.SALT)) == rows_of(salting.split(retry))
 
 
+def test_neither_a_large_day_nor_the_copies_of_one_row_pile_up_in_a_task(spark, monkeypatch):
+    rows = spark.range(900_000, numPartitions=3).selectExpr("nullif(greatest(id - 299999, 0), 0) AS key")
+    rows = rows.withColumn("day", F.expr("IF(key % 10 = 0, DATE'2024-05-01' + int(key % 300), NULL)"))
+    kept = repeats.keep_one_by_day(rows, "day", ["key"], [F.asc("key")])
+    files = kept.groupBy("day", F.spark_partition_id()).count().collect()
+    assert sum(file["count"] for file in files) == 600_001 and len(files) < 45
+
+    monkeypatch.setattr(repeats, "keep_best_row", lambda gathered, *_: gathered)
+    received = repeats.keep_one_by_day(rows, "day", ["key"], []).groupBy(F.spark_partition_id()).count()
+    assert received.agg(F.max("count")).first()[0] < 110_000
+
+
 def test_rows_are_repeated_and_numbered(spark):
     repeated = skew.repeat_rows(frame(spark, "key string, n bigint", [("a", 1), ("b", 6), ("c", 7)]), "n", 3)
     assert rows_of(repeated) == [(key, n) for key, last in zip("abc", (1, 6, 7)) for n in range(1, last + 1)]

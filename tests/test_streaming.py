@@ -1,5 +1,6 @@
 """Every stream must equal its batch statement whatever the arrival order, batch sizes, restarts and crashes."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -8,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_lines
-from tests.support import assert_matches_sql, line, rows_of, write_parquet
+from tests.support import assert_matches_sql, frame, line, rows_of, write_parquet
 from tillroll.functions.money import reported
 from tillroll.session import session_settings
 from tillroll.sinks.keyed import read_stored
 from tillroll.sinks.versioned import VersionedTable
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import LINE_TYPES, read_table
 from tillroll.specs import load_sql
 from tillroll.streaming import cancellations, ingest, sessions, totals
 from tillroll.streaming.landing import Landing
@@ -127,6 +128,23 @@ def test_a_batch_reads_only_the_days_that_it_can_affect(land, tmp_path, name, st
     assert originals and result.where(f"day({stored_by}) = 13").count() == rows
 
 
+def test_each_batch_of_distinct_lines_is_shuffled_once(land, monkeypatch, capsys):
+    stage, shuffles = VersionedTable.stage, []
+
+    def explain_and_stage(table, rows, *arguments):
+        rows.explain()
+        # The running sum over one row per day does not count.
+        shuffles.append(len(re.findall(r"- Exchange (?!SinglePartition, ENSURE)", capsys.readouterr().out)))
+        return stage(table, rows, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "stage", explain_and_stage)
+    early = [line(), line(**dict.fromkeys(LINE_TYPES)), *(line(**{name: None}) for name in LINE_TYPES)]
+    late = [line(description=name) for name in ("", "mug", "MUG ")] + [line(invoice_date=None, country=None)]
+    passed = ingest.pass_distinct_lines(*land(early * 2, early[:7] + late * 2))
+    assert shuffles == [1, 1]
+    assert rows_of(passed) == rows_of(frame(passed.sparkSession, "order_lines", early + late), *LINE_TYPES)
+
+
 def test_many_batches_leave_few_folders(spark, land):
     days = [f"2024-05-{day:02d}" for day in range(1, 20)]
     arguments = land(*([line(invoice_date=day), line(invoice_date=days[0])] for day in days))

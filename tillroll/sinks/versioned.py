Drop repeated lines in the shuffle that gathers them by day

Symptom: stream_distinct_lines wrote and read 617 MB of shuffle for 0.05 GB of input.
Evidence: nearly every line was shuffled twice, 312 MB to find its copies and 305 MB to gather its day for writing. Later batches added a third shuffle for the join to the stored lines.
Fix: count the batch by day, cut the days into equal tasks, and drop copies and stored lines in that one shuffle. A large day spans several tasks, a hot line loses its copies beforehand, and the new broadcast has one row per calendar day.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 814 -> 839 s, shuffle 6.72 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 3684 -> 4005 s, shuffle 41.12 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 13.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 185 MB; with hot keys, at 1 GB of input CPU 841 -> 851 s, shuffle 6.68 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.02 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 75 MB.

@@ -76,13 +76,16 @@ class VersionedTable:
         """Replace the rows and schema. ``frame`` may itself be computed from this table."""
         self.commit([self.stage(frame, partition_by)], frame.schema, **notes)
 
-    def append(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Add rows. Earlier folders are merged eight at a time, so that a million appends leave under fifty."""
+    def append(self, frame: DataFrame, partition_by: Sequence[str] = (), *, gather: bool = True, **notes: Any) -> None:
+        """Add rows. Earlier folders are merged eight at a time, so that a million appends leave under fifty.
+
+        The rows are shuffled so that each partition gets few files. Turn ``gather`` off if they lie together already.
+        """
         folders = list(self.version.folders)
         while len(folders) >= _MERGED_AT_ONCE and _generation(folders[-_MERGED_AT_ONCE]) == _generation(folders[-1]):
             rows = self.read_folders(folders[-_MERGED_AT_ONCE:], self.version.schema).hint("rebalance", *partition_by)
             folders[-_MERGED_AT_ONCE:] = [self.stage(rows, partition_by, _generation(folders[-1]) + 1)]
-        gathered = frame.hint("rebalance", *partition_by) if partition_by else frame
+        gathered = frame.hint("rebalance", *partition_by) if partition_by and gather else frame
         self.commit([*folders, self.stage(gathered, partition_by)], frame.schema, **notes)
 
     def stage(self, frame: DataFrame, partition_by: Sequence[str] = (), generation: int = 0) -> str:

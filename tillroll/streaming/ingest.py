@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.operators.calendar import days_of, on_days
 from tillroll.operators.cleaning import clean_strict
 from tillroll.operators.joins import Lookup
+from tillroll.operators.repeats import keep_one_by_day
 from tillroll.sinks.versioned import VersionedTable
 from tillroll.sources.tables import LINE_TYPES
 from tillroll.streaming.landing import Landing
+from tillroll.workspace import materialize
 
 
 def clean_on_arrival(landing: Landing, output: str) -> DataFrame:
@@ -22,19 +24,21 @@ def pass_distinct_lines(landing: Landing, output: str) -> DataFrame:
     """Append each different line once, however late it is repeated, and return the table.
 
     The table itself is the memory of what has been seen. Streaming ``dropDuplicates`` would hold a second
-    copy of every line in state for ever, and would send all copies of one line to a single task.
+    copy of every line in state for ever, and would send all copies of one line to a single task. A batch is
+    shuffled once: that brings together its repeats, the stored lines that it may repeat, and the lines of each day.
     """
     table = VersionedTable(landing.spark, output)
 
     def append_unseen(rows: DataFrame, batch: int) -> None:
-        unseen, stored = rows.distinct(), table.read_if_present()
+        known, stored = rows.withColumn("is_new", F.lit(True)), table.read_if_present()
         if stored is not None:
-            landed = Lookup(unseen)
+            landed = Lookup(known)
             same_days = stored.where(on_days("sale_date", days_of(landed.frame, F.col("sale_date"))))
             seen, _ = landed.sieve(same_days, list(LINE_TYPES))
-            same_line = F.expr(" AND ".join(f"landed.{name} <=> seen.{name}" for name in LINE_TYPES))
-            unseen = landed.frame.alias("landed").join(seen.alias("seen"), same_line, "anti")
-        table.append(unseen, ["sale_date"], batch=batch)
+            known = landed.frame.unionByName(materialize(seen).withColumn("is_new", F.lit(False)))
+        # A stored line wins over its new copies.
+        first = keep_one_by_day(known, "sale_date", list(LINE_TYPES), [F.asc("is_new")])
+        table.append(first.where("is_new").drop("is_new"), ["sale_date"], gather=False, batch=batch)
 
     lines = landing.lines().select(*LINE_TYPES, F.to_date("invoice_date").alias("sale_date"))
     landing.feed(lines, table, append_unseen)

@@ -1,11 +1,14 @@
 from datetime import datetime
 from decimal import Decimal
 from hashlib import md5
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows_of, write_csv, write_tables
 from tillroll.errors import DataQualityError
+from tillroll.operators.gates import check_references
 from tillroll.plans.sales_star import (
     DIMENSION_KEYS,
     FACT_TABLE,
@@ -86,6 +89,25 @@ def test_a_broken_star_is_neither_published_nor_read(spark):
         read_sales(warehouse)
 
 
+def test_one_audit_finds_the_null_repeated_and_missing_keys_of_all_dimensions(spark):
+    warehouse, tables = Warehouse.temporary(spark), tables_of(spark, *[line(stock_code="1", country=None)] * 2)
+    # Product "1" has the key of customer 1, and must not stand in for that customer.
+    broken = {
+        FACT_TABLE: tables[FACT_TABLE].withColumn("country_key", F.lit(None).cast("string")),
+        "dim_customer": tables["dim_customer"].limit(0),
+        "dim_product": tables["dim_product"].union(tables["dim_product"]),
+    }
+    with patch("tillroll.plans.sales_star.check_references", wraps=check_references) as audit:
+        with pytest.raises(DataQualityError) as failure:
+            publish_star(warehouse, tables | broken)
+    assert audit.call_count == 1 and not warehouse.versions(FACT_TABLE).version.number
+    assert str(failure.value).split("; ") == [
+        "dim_country: 2 facts have no row",
+        "dim_customer: 2 facts have no row",
+        "dim_product: 1 keys are repeated",
+    ]
+
+
 def test_facts_get_their_keys_without_a_shuffle(spark, capsys):
     tables_of(spark, line())[FACT_TABLE].explain()
     assert "Exchange" not in capsys.readouterr().out

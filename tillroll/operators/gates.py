Audit all dimensions of the star in one pass

Symptom: sales_star_build ran the same three audit stages once for each dimension.
Evidence: on 0.07 GB, the three audits each scanned the stored counts of the facts' keys, in nine stages that read 570,082 rows.
Fix: check_references takes stacked keys with a column that names their dimension, so one call audits the stored facts against all three. Its error now lists every faulty dimension.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1951 -> 1669 s, shuffle 0.87 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 4.40 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 229 -> 229 MB; at 6 GB of input CPU 9634 -> 8864 s, shuffle 18.10 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 48.59 -> 32.67 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 489 -> 388 MB; with hot keys, at 1 GB of input CPU 1730 -> 1607 s, shuffle 0.88 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.37 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 229 -> 229 MB.

@@ -36,21 +36,28 @@ def check_row_count(rows: int, stage: str, expected: int = 1) -> None:
         logger.warning("%s: only %d rows, expected at least %d", stage, rows, expected)
 
 
-def check_references(facts: DataFrame, dimension: DataFrame, key: str, stage: str, weight: str | None = None) -> None:
+def check_references(
+    facts: DataFrame, dimension: DataFrame, key: str, stage: str | Column, weight: str | None = None
+) -> None:
     """Fail unless a dimension's keys are unique and every fact has one of them. A null key refers to nothing.
 
     Both sides are counted per key instead of being joined, so a hot key leaves each task as a single row. If the
     facts have been counted already, ``weight`` names the column that says for how many of them a row stands.
+    To check several dimensions in one pass, stack their keys and give the column that names them as ``stage``.
     """
-    referring = facts.select(key, (F.col(weight) if weight else F.lit(1)).alias("facts"), F.lit(0).alias("entries"))
-    sides = referring.union(dimension.select(key, F.lit(0), F.lit(1)))
-    counts = sides.groupBy(key).agg(F.sum("facts").alias("facts"), F.sum("entries").alias("entries"))
+    name, uses = F.lit(stage).alias("_stage"), F.col(weight) if weight else F.lit(1)
+    referring = facts.select(name, key, uses.alias("facts"), F.lit(0).alias("entries"))
+    sides = referring.union(dimension.select(name, key, F.lit(0), F.lit(1)))
+    counts = sides.groupBy("_stage", key).agg(F.sum("facts").alias("facts"), F.sum("entries").alias("entries"))
     is_unknown = (F.col("entries") == 0) | F.isnull(key)
-    repeated, orphans = counts.agg(F.expr("count_if(entries > 1)"), F.sum(F.when(is_unknown, F.col("facts")))).first()
-    if repeated:
-        raise DataQualityError(f"{stage}: {repeated} keys are repeated")
-    if orphans:
-        raise DataQualityError(f"{stage}: {orphans} facts have no row")
+    totals = counts.groupBy("_stage").agg(F.expr("count_if(entries > 1)"), F.sum(F.when(is_unknown, F.col("facts"))))
+    faults = [
+        f"{table}: {repeated} keys are repeated" if repeated else f"{table}: {orphans} facts have no row"
+        for table, repeated, orphans in totals.collect()
+        if repeated or orphans
+    ]
+    if faults:
+        raise DataQualityError("; ".join(sorted(faults)))
 
 
 def line_gate_counts(among: Column) -> list[Column]:

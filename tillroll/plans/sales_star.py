@@ -106,11 +106,7 @@ def publish_star(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     statistics, counts = warehouse.versions(_USES_TABLE), _count_uses(staged[FACT_TABLE])
     counts_folder = statistics.stage(counts)
     uses = statistics.read_folders([counts_folder], counts.schema)
-    audits = (
-        partial(check_references, _uses_of(uses, key), staged[name], key, name, weight="uses")
-        for name, key in DIMENSION_KEYS.items()
-    )
-    side_by_side(spark, *audits)
+    _audit(uses, staged)
     build = uuid.uuid4().hex
     statistics.commit([counts_folder], counts.schema, build=build)
     for name, table in versions.items():
@@ -169,6 +165,14 @@ def _count_uses(facts: DataFrame) -> DataFrame:
     return keys.groupBy("key_column", "key").agg(F.count("*").alias("uses"))
 
 
+def _audit(uses: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    """Hold the facts' keys against all dimensions in one pass."""
+    table_of = {key: name for name, key in DIMENSION_KEYS.items()}
+    referring = uses.replace(table_of, subset=["key_column"]).withColumnRenamed("key_column", "dimension")
+    entries = reduce(DataFrame.union, (tables[name].select(F.lit(name), key) for key, name in table_of.items()))
+    check_references(referring, entries.toDF("dimension", "key"), "key", F.col("dimension"), weight="uses")
+
+
 def _uses_of(uses: DataFrame, key: str) -> DataFrame:
     return uses.where(F.col("key_column") == key).select(F.col("key").alias(key), "uses")
 

@@ -10,6 +10,7 @@ from tillroll.plans import queries as plans
 from tillroll.plans.staging import stage_customers
 from tillroll.quality import queries as quality
 from tillroll.session import session_settings
+from tillroll.sinks.parquet import replace_parquet
 from tillroll.sources.order_records import parse_records, parse_records_by_header, read_records
 from tillroll.sources.tables import read_table, table_path
 
@@ -99,3 +100,15 @@ def test_headers_are_searched_once_per_file_and_their_parser_is_compiled(spark,
     sizes = [int(part.split(";")[0]) for part in code.split("maxMethodCodeSize:")[1:]]
     assert 0 < max(sizes) < LARGEST_COMPILED_METHOD
     assert "array_position" not in code
+
+
+def test_the_outputs_of_ingestion_by_header_share_one_parse(spark, small_tables, plan_of, monkeypatch):
+    explained = []
+
+    def explain_and_replace(frame, path):
+        explained.append(plan_of(frame))
+        return replace_parquet(frame, path)
+
+    monkeypatch.setattr(ingest, "replace_parquet", explain_and_replace)
+    assert plans.ingest_by_header(spark, small_tables).count() > 0
+    assert len(explained) == 3 and not any("raw_record" in plan for plan in explained)

Parse records once when ingesting by header

Symptom: ingest_by_header still took 1517 CPU seconds a GB.
Evidence: the quarantine and the stored lines each decoded, joined and parsed the records, at 12 and 13 of the run's 28 JVM seconds on 0.02 GB.
Fix: keep the parsed records in the job's scratch folder and write both outputs from them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1194 -> 349 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7479 -> 1122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 5.44 GB, longest task 189 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1289 -> 384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.88 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -29,7 +29,7 @@ from tillroll.sources.order_records import (
     with_layout,
 )
 from tillroll.sources.tables import LINE_HEADER, LINE_TYPES
-from tillroll.workspace import observed, scratch
+from tillroll.workspace import materialize, observed, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def ingest_by_header(
     _report_headers(files.measured, bad_headers)
     refused = files.frame.where(is_refused).select("file_name", "data_records", "missing_columns")
     replace_parquet(refused, f"{quarantine}/files")
-    parsed = parse_records_by_header(files.attach(records, ["file_name"], "inner").where(~is_refused))
+    parsed = materialize(parse_records_by_header(files.attach(records, ["file_name"], "inner").where(~is_refused)))
     counts = _quarantine_and_count(parsed, f"{quarantine}/records", is_basic_line())
     lines = parsed.where("reason IS NULL").select("file_name", "record_no", *LINE_TYPES, "other_columns")
     return _store(clean_basic(lines), output, counts)

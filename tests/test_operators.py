@@ -128,6 +128,14 @@ def test_neither_a_large_day_nor_the_copies_of_one_row_pile_up_in_a_task(spark,
     assert received.agg(F.max("count")).first()[0] < 110_000
 
 
+@pytest.mark.parametrize(("partitions", "tasks"), [(10, 40), (100, 200), (300, 1200)])
+def test_dropping_repeats_never_turns_a_streamed_shuffle_into_a_buffered_one(spark, monkeypatch, partitions, tasks):
+    monkeypatch.setattr(repeats, "_FEWEST_ROWS_PER_TASK", 1)
+    rows = spark.range(1200, numPartitions=1).selectExpr("id AS key", "DATE'2024-05-01' + int(id % 3) AS day")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert repeats.keep_one_by_day(rows, "day", ["key"], [F.asc("key")]).rdd.getNumPartitions() == tasks
+
+
 def test_rows_are_repeated_and_numbered(spark):
     repeated = skew.repeat_rows(frame(spark, "key string, n bigint", [("a", 1), ("b", 6), ("c", 7)]), "n", 3)
     assert rows_of(repeated) == [(key, n) for key, last in zip("abc", (1, 6, 7)) for n in range(1, last + 1)]

Keep the stream's finer shuffle from buffering its rows

Symptom: on a backlog of about a hundred splits, stream_distinct_lines needed more memory per task with one shuffle than it had with two.
Evidence: the peak lay in the stage that writes the shuffle. Cutting the batch finer took it past the width at which Spark buffers map output in memory.
Fix: stay within spark.shuffle.sort.bypassMergeThreshold whenever the session's own task count does.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 814 -> 839 s, shuffle 6.72 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 3684 -> 4005 s, shuffle 41.12 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 13.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 319 -> 185 MB; with hot keys, at 1 GB of input CPU 841 -> 851 s, shuffle 6.68 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.02 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 75 MB.

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import keep_best_row
@@ -20,7 +20,7 @@ def keep_one_by_day(frame: DataFrame, day: str, keys: Sequence[str], order: Sequ
     The rows are counted first, per day and per bucket of keys. The days' counts give all tasks equally many rows,
     however large a day is. An overfull bucket holds a hot key, and loses its exact copies ahead of the shuffle.
     """
-    parts, key_hash = PARTS_PER_TASK * shuffle_partitions(frame.sparkSession), F.xxhash64(*keys)
+    parts, key_hash = _part_count(frame.sparkSession), F.xxhash64(*keys)
     bucket, is_day = F.pmod(key_hash, F.lit(parts)), F.isnull("_bucket")
     groups = frame.withColumn("_bucket", bucket).groupingSets([[day], ["_bucket"]], day, "_bucket")
     counts, measured = materialize_measured(
@@ -44,3 +44,10 @@ def keep_one_by_day(frame: DataFrame, day: str, keys: Sequence[str], order: Sequ
     placed = frame.join(F.broadcast(days), F.col(day).eqNullSafe(F.col("_day"))).select(*frame.columns, task)
     gathered = placed.repartitionById(math.ceil(measured["rows"] / per_task), "_task")
     return keep_best_row(gathered, [day, "_task", *keys], order).drop("_task")
+
+
+def _part_count(spark: SparkSession) -> int:
+    """A finer shuffle than the session's, short of the width at which Spark starts to buffer its rows in memory."""
+    tasks = shuffle_partitions(spark)
+    unbuffered = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(PARTS_PER_TASK * tasks, unbuffered) if tasks <= unbuffered else PARTS_PER_TASK * tasks
